@@ -5,9 +5,10 @@ leading or trailing spaces, and empty strings must stay distinct from NULL.
 
 * ``escape='"'`` writes and reads quotes inside fields as doubled quotes, so JSON is
   never split across columns.
-* ``quoteAll`` quotes every non-NULL field; an empty string is then ``""`` while NULL is
-  an empty, unquoted field, and codes such as ``007`` stay text.
-* ``emptyValue=""`` keeps quoted empty fields as empty strings on read.
+* The writer puts an empty string as ``""`` and NULL as an empty, unquoted field.
+* The reader maps only unquoted empty fields to NULL: its ``nullValue`` is a NUL
+  character that never occurs in the data, and quoted empty fields stay empty strings.
+  Columns are read as declared, so codes such as ``007`` stay text.
 * ``ignoreLeading/TrailingWhiteSpace=false`` keeps padding spaces.
 """
 
@@ -30,7 +31,6 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as one headered CSV folder, replacing any earlier export."""
     (df.write.mode("overwrite")
        .options(**_COMMON)
-       .option("quoteAll", "true")
        .option("emptyValue", '""')
        .option("nullValue", "")
        .csv(path))
@@ -41,7 +41,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return (spark.read.options(**_COMMON)
             .option("multiLine", "true")
             .option("emptyValue", "")
-            .option("nullValue", None)
+            .option("nullValue", "\u0000")
             .option("mode", "FAILFAST")
             .schema(schema)
             .csv(path))
