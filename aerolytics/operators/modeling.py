@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,22 +37,34 @@ def delay_features(flights: DataFrame) -> DataFrame:
     ).where(F.col("scheduled_departure").isNotNull())
 
 
-def fit_delay_model(features: DataFrame, reg_param: float = 1.0) -> PipelineModel:
+def fit_delay_model(features: DataFrame, strengths: tuple[float, ...] = (1.0, 10.0, 100.0, 1e3, 1e4, 1e5),
+                    seed: int = 42) -> PipelineModel:
     """Fit a ridge regression of delay on one-hot categories of flown flights.
 
-    Categories unseen in training map to an extra "unknown" slot, so new services or
-    routes still get a prediction (the average effects of their other inputs). The
-    normal equations are accumulated across the cluster, one small matrix per task.
+    The ridge penalty is chosen on a held-out fifth of the flown flights from
+    ``strengths``, each the number of pseudo-observations a category's effect is
+    shrunk towards the overall mean with; when the inputs carry no signal the chosen
+    model stays close to the mean delay instead of fitting noise. Categories unseen in
+    training map to an extra slot. The normal equations are accumulated across the
+    cluster, one small matrix per task.
     """
+    train = features.where(F.col("delay").isNotNull())
+    stats = train.agg(F.count("*").alias("n"), F.stddev("delay").alias("sd")).first()
+    n, sd = max(stats.n, 1), (stats.sd or 1.0)
     cats = list(DELAY_CATEGORIES)
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in cats], outputCol="features")
     regression = LinearRegression(featuresCol="features", labelCol="delay", predictionCol="prediction",
-                                  regParam=reg_param, elasticNetParam=0.0, solver="normal")
-    train = features.where(F.col("delay").isNotNull())
-    return Pipeline(stages=[*indexers, encoder, assembler, regression]).fit(train)
+                                  elasticNetParam=0.0, solver="normal", standardization=False)
+    pipeline = Pipeline(stages=[*indexers, encoder, assembler, regression])
+    # Spark divides regParam by the label's standard deviation and averages the loss
+    # over rows, so a shrinkage of k rows per category is regParam = k * sd / n.
+    grid = ParamGridBuilder().addGrid(regression.regParam, [k * sd / n for k in strengths]).build()
+    search = TrainValidationSplit(estimator=pipeline, estimatorParamMaps=grid, trainRatio=0.8, seed=seed,
+                                  evaluator=RegressionEvaluator(labelCol="delay", metricName="rmse"))
+    return search.fit(train).bestModel
 
 
 def predict_delays(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -60,13 +74,13 @@ def predict_delays(model: PipelineModel, features: DataFrame) -> DataFrame:
                     "scheduled_departure", F.col("prediction").alias("predicted_delay_minutes")))
 
 
-def delay_prediction(flights: DataFrame, reg_param: float = 1.0) -> DataFrame:
+def delay_prediction(flights: DataFrame) -> DataFrame:
     """Learn delays from flown flights and predict them for flights not yet flown.
 
     Flights not yet flown are those without an actual departure that are not cancelled.
     """
     features = delay_features(flights)
-    model = fit_delay_model(features, reg_param)
+    model = fit_delay_model(features)
     pending = features.where(F.col("delay").isNull() & (F.col("status") != "Cancelled"))
     return predict_delays(model, pending).orderBy("scheduled_departure", "flight_id")
 

@@ -32,9 +32,11 @@ def aircraft_revenue(aircrafts: DataFrame, flights: DataFrame, legs: DataFrame)
     """Revenue of each aircraft type over its flights that sold at least one leg.
 
     ``total_flights`` counts flights with a leg, so ``revenue_per_flight`` (truncated) is
-    revenue per *sold* flight.
+    revenue per *sold* flight. Cancelled flights earn nothing and are left out, even
+    when legs were sold on them.
     """
-    per_flight = flight_leg_totals(legs).join(flights.select("flight_id", "aircraft_code"), "flight_id")
+    flown = flights.where(~F.col("status").eqNullSafe("Cancelled")).select("flight_id", "aircraft_code")
+    per_flight = flight_leg_totals(legs).join(flown, "flight_id")
     return (per_flight
             .join(aircrafts.select("aircraft_code", english_name("model").alias("english_flight_model")),
                   "aircraft_code")
