@@ -138,8 +138,10 @@ def referential_integrity(tables: Mapping[str, DataFrame],
                           references: Sequence[tuple[str, Sequence[str], str, Sequence[str]]]) -> DataFrame:
     """Child rows, rows with a NULL reference and orphan rows, per reference.
 
-    Each child is left-joined once to the distinct parent keys and counted in a single
-    aggregate; distinct keys keep the join from multiplying child rows.
+    Child rows are first counted per distinct reference value (a partial aggregation,
+    so a value held by a large share of the rows, like the busiest flight, collapses
+    to one row per task). Those counts are left-joined to the distinct parent keys and
+    summed in a single aggregate; distinct keys keep the join from multiplying rows.
     """
     parts = []
     for child, ccols, parent, pcols in references:
@@ -148,11 +150,14 @@ def referential_integrity(tables: Mapping[str, DataFrame],
                        .distinct()
                        .withColumn("_found", F.lit(1)))
         any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in ccols])
-        joined = tables[child].select(*ccols).join(parent_keys, list(ccols), "left")
+        per_value = tables[child].groupBy(*ccols).agg(F.count("*").alias("_n"))
+        joined = per_value.join(parent_keys, list(ccols), "left")
+        n = F.col("_n")
         parts.append(joined.agg(
-            F.count("*").alias("child_rows"),
-            F.count_if(any_null).alias("null_rows"),
-            F.count_if(~any_null & F.col("_found").isNull()).alias("orphan_rows"),
+            F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("child_rows"),
+            F.coalesce(F.sum(F.when(any_null, n)), F.lit(0)).cast("bigint").alias("null_rows"),
+            F.coalesce(F.sum(F.when(~any_null & F.col("_found").isNull(), n)), F.lit(0)).cast("bigint")
+            .alias("orphan_rows"),
         ).select(F.lit(child).alias("child_table"), F.lit(",".join(ccols)).alias("child_columns"),
                  F.lit(parent).alias("parent_table"), "child_rows", "null_rows", "orphan_rows"))
     return reduce(DataFrame.unionByName, parts)
