@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolytics.functions.expressions import int_div, seconds_between, wall_clock, weekday_name
@@ -80,3 +80,35 @@ def frequent_passengers(tickets: DataFrame, legs: DataFrame, k: int = 100) -> Da
                           F.coalesce(F.sum("legs"), F.lit(0)).cast("bigint").alias("legs"),
                           F.coalesce(F.sum("spend"), F.lit(0)).cast("bigint").alias("spend")))
     return (per_passenger.orderBy(F.desc("legs"), F.desc("spend"), "passenger_id").limit(k))
+
+
+def connection_times(tickets: DataFrame, legs: DataFrame, flights: DataFrame) -> DataFrame:
+    """Ground time between consecutive legs of a ticket, per connecting airport.
+
+    Within each ticket (a handful of legs) legs are ordered by scheduled departure; a
+    connection is a leg and the one before it. ``ground_minutes`` runs from the earlier
+    leg's scheduled arrival to the next departure. A connection is broken when the next
+    leg does not leave from where the earlier one arrived, and tight when the ground
+    time is under 60 minutes.
+    """
+    f = flights.select("flight_id", "departure_airport", "arrival_airport",
+                       wall_clock("scheduled_departure").alias("dep"),
+                       wall_clock("scheduled_arrival").alias("arr"))
+    per_leg = (distinct_legs(legs).select("ticket_no", "flight_id").distinct()
+               .join(f, "flight_id")
+               .where(F.col("dep").isNotNull()))
+    w = Window.partitionBy("ticket_no").orderBy("dep", "flight_id")
+    pairs = (per_leg.withColumn("prev_arrival_airport", F.lag("arrival_airport").over(w))
+             .withColumn("prev_arr", F.lag("arr").over(w))
+             .where(F.col("prev_arrival_airport").isNotNull()))
+    ground = int_div(seconds_between("prev_arr", "dep"), F.lit(60))
+    return (pairs.select(F.col("prev_arrival_airport").alias("airport_code"),
+                         ground.alias("ground"),
+                         (F.col("prev_arrival_airport") != F.col("departure_airport")).alias("broken"))
+            .groupBy("airport_code")
+            .agg(F.count("*").alias("connections"),
+                 F.count_if("broken").alias("broken_connections"),
+                 F.count_if(~F.col("broken") & (F.col("ground") < 60)).alias("tight_connections"),
+                 F.avg(F.when(~F.col("broken"), F.col("ground"))).alias("avg_ground_minutes"),
+                 F.min(F.when(~F.col("broken"), F.col("ground"))).alias("min_ground_minutes"))
+            .orderBy(F.desc("connections"), "airport_code"))

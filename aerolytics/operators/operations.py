@@ -118,3 +118,22 @@ def class_mismatch_legs(legs: DataFrame, flights: DataFrame, seats: DataFrame) -
             .agg(F.sum("legs").cast("bigint").alias("legs"),
                  F.sum("revenue").cast("bigint").alias("revenue"))
             .orderBy("aircraft_code", "booking_class"))
+
+
+def seat_map_coverage(flights: DataFrame, seats: DataFrame, passes: DataFrame) -> DataFrame:
+    """Boarding passes whose seat is not on the flight's aircraft seat map.
+
+    Passes are first counted per flight and seat, so the join to flights is at most one
+    row per seat; only aircraft with a seat map are checked.
+    """
+    per_seat = (distinct_passes(passes)
+                .groupBy("flight_id", "seat_no").agg(F.count("*").alias("passes")))
+    mapped = seats.select("aircraft_code").distinct()
+    off_map = (per_seat.join(flights.select("flight_id", "aircraft_code"), "flight_id")
+               .join(mapped, "aircraft_code", "left_semi")
+               .join(seats.select("aircraft_code", "seat_no").distinct(), ["aircraft_code", "seat_no"],
+                     "left_anti"))
+    return (off_map.groupBy("flight_id", "aircraft_code")
+            .agg(F.sum("passes").cast("bigint").alias("passes_off_map"),
+                 F.count("*").alias("seats_off_map"))
+            .orderBy(F.desc("passes_off_map"), "flight_id"))

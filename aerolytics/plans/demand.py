@@ -85,3 +85,30 @@ FROM tickets t LEFT JOIN {LEGS} tf ON tf.ticket_no = t.ticket_no
 WHERE t.passenger_id IS NOT NULL
 GROUP BY 1 ORDER BY legs DESC, spend DESC, passenger_id LIMIT 100
 """
+
+
+def connection_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ground time, tight and broken connections per connecting airport."""
+    tickets, legs, flights = read_tables(spark, data_dir, "tickets", "ticket_flights", "flights")
+    return ops.connection_times(tickets, legs, flights)
+
+
+CONNECTION_TIMES_SQL = f"""
+WITH l AS (
+  SELECT DISTINCT tf.ticket_no, tf.flight_id, f.departure_airport, f.arrival_airport,
+         {ts('f.scheduled_departure')} AS dep, {ts('f.scheduled_arrival')} AS arr
+  FROM ticket_flights tf JOIN flights f ON f.flight_id = tf.flight_id
+  WHERE {ts('f.scheduled_departure')} IS NOT NULL),
+p AS (
+  SELECT *, lag(arrival_airport) OVER w AS prev_airport, lag(arr) OVER w AS prev_arr
+  FROM l WINDOW w AS (PARTITION BY ticket_no ORDER BY dep, flight_id)),
+c AS (
+  SELECT prev_airport AS airport_code, date_diff('second', prev_arr, dep) // 60 AS ground,
+         prev_airport <> departure_airport AS broken
+  FROM p WHERE prev_airport IS NOT NULL)
+SELECT airport_code, count(*) AS connections, count(*) FILTER (WHERE broken) AS broken_connections,
+       count(*) FILTER (WHERE NOT broken AND ground < 60) AS tight_connections,
+       avg(ground) FILTER (WHERE NOT broken) AS avg_ground_minutes,
+       CAST(min(ground) FILTER (WHERE NOT broken) AS BIGINT) AS min_ground_minutes
+FROM c GROUP BY 1
+"""

@@ -116,3 +116,18 @@ WHERE f.aircraft_code IN (SELECT aircraft_code FROM seats)
                   AND s.fare_conditions = tf.fare_conditions)
 GROUP BY 1, 2
 """
+
+
+def seat_map_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boarding passes whose seat is not on the aircraft's seat map, per flight."""
+    flights, seats, passes = read_tables(spark, data_dir, "flights", "seats", "boarding_passes")
+    return ops.seat_map_coverage(flights, seats, passes)
+
+
+SEAT_MAP_COVERAGE_SQL = f"""
+SELECT bp.flight_id, f.aircraft_code, count(*) AS passes_off_map, count(DISTINCT bp.seat_no) AS seats_off_map
+FROM {_PASSES} bp JOIN flights f ON f.flight_id = bp.flight_id
+WHERE f.aircraft_code IN (SELECT aircraft_code FROM seats)
+  AND NOT EXISTS (SELECT 1 FROM seats s WHERE s.aircraft_code = f.aircraft_code AND s.seat_no = bp.seat_no)
+GROUP BY 1, 2
+"""

@@ -1,6 +1,6 @@
 """Jobs paired with the reference SQL that states their result."""
 
-from aerolytics.plans import audit, cleaning, demand, graph, network, operations, revenue
+from aerolytics.plans import audit, cleaning, demand, graph, network, operations, revenue, tables
 from aerolytics.streaming import jobs as streams
 
 CHECKED = {
@@ -67,6 +67,10 @@ CHECKED = {
     "stream_dedup_boarding_passes": (streams.dedup_boarding_passes, streams.DEDUP_BOARDING_PASSES_SQL),
     "stream_airport_daily_traffic": (streams.airport_daily_traffic, streams.AIRPORT_DAILY_TRAFFIC_SQL),
     "route_network_components": (graph.route_network_components, graph.ROUTE_NETWORK_COMPONENTS_SQL),
+    "table_scan": (tables.table_scan, tables.TABLE_SCAN_SQL),
+    "csv_export": (tables.csv_export, tables.CSV_EXPORT_SQL),
+    "seat_map_coverage": (operations.seat_map_coverage, operations.SEAT_MAP_COVERAGE_SQL),
+    "connection_times": (demand.connection_times, demand.CONNECTION_TIMES_SQL),
 }
 
 # Reports whose row order is part of the result: (name, sort columns, descending flags).

@@ -165,3 +165,27 @@ def test_no_self_loop_or_unknown_code_in_orientation(spark):
                                        flight(5, dep="AAA", arr="DDD"), flight(6, dep="EEE", arr="FFF")])
     got = {r.orientation: (r.routes, r.flights) for r in network.route_orientation(airports, flights).collect()}
     assert got == {"east-west": (2, 3), "north-south": (1, 1)}
+
+
+def test_seat_map_coverage_finds_off_map_seats(spark):
+    seats = table(spark, "seats", [("C01", "1A", "Economy"), ("C01", "1B", "Economy")])
+    flights = table(spark, "flights", [flight(1), flight(2, craft="NOSEATS")])
+    passes = table(spark, "boarding_passes", [("T1", 1, 1, "1A"), ("T2", 1, 2, "9Z"), ("T3", 1, 3, "9Z"),
+                                              ("T3", 1, 3, "9Z"), ("T4", 2, 1, "5C")])
+    rows = [tuple(r) for r in operations.seat_map_coverage(flights, seats, passes).collect()]
+    assert rows == [(1, "C01", 2, 1)]
+
+
+def test_connection_times(spark):
+    flights = table(spark, "flights", [
+        flight(1, dep="AAA", arr="BBB", sched="2026-07-01 08:00:00+03", sched_arr="2026-07-01 10:00:00+03"),
+        flight(2, dep="BBB", arr="CCC", sched="2026-07-01 10:45:00+03", sched_arr="2026-07-01 12:00:00+03"),
+        flight(3, dep="DDD", arr="EEE", sched="2026-07-02 09:00:00+03", sched_arr="2026-07-02 11:00:00+03"),
+    ])
+    legs = table(spark, "ticket_flights", [("T1", 2, "Economy", 10), ("T1", 1, "Economy", 10),
+                                           ("T1", 3, "Economy", 10), ("T2", 1, "Economy", 10)])
+    tickets = table(spark, "tickets", [("T1", "B1", "0001 000001"), ("T2", "B1", None)])
+    rows = {r.airport_code: r for r in demand.connection_times(tickets, legs, flights).collect()}
+    b, c = rows["BBB"], rows["CCC"]
+    assert (b.connections, b.broken_connections, b.tight_connections, b.min_ground_minutes) == (1, 0, 1, 45)
+    assert (c.connections, c.broken_connections, c.avg_ground_minutes) == (1, 1, None)
