@@ -64,8 +64,7 @@ def ticket_itineraries(tickets: DataFrame, legs: DataFrame, flights: DataFrame)
                            F.col("flight_id").alias("k2"), F.col("hop").alias("hop")))).alias("_hops")))
     return (per_ticket.join(tickets.select("ticket_no", "book_ref"), "ticket_no", "left")
             .select("ticket_no", "book_ref", "legs", "first_departure", "total_amount",
-                    F.col("_hops.hop").alias("route"))
-            .orderBy("ticket_no"))
+                    F.col("_hops.hop").alias("route")))
 
 
 def frequent_passengers(tickets: DataFrame, legs: DataFrame, k: int = 100) -> DataFrame:

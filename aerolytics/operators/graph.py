@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolytics.operators.facts import known_route
+from aerolytics.session import work_root
 
 
 def route_edges(flights: DataFrame, airports: DataFrame) -> DataFrame:
@@ -24,7 +25,8 @@ def route_edges(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def _freeze(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the checkpoint folder and cut its lineage."""
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage."""
+    work_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -47,3 +47,19 @@ walk(node, root) AS (
 comp AS (SELECT node AS airport_code, min(root) AS component_id FROM walk GROUP BY 1)
 SELECT airport_code, component_id, count(*) OVER (PARTITION BY component_id) AS component_size FROM comp
 """
+
+# Breadth-first search as a keyed recursive query: each round extends only the pairs
+# found in the previous round and keeps pairs not reached before.
+AIRPORT_REACHABILITY_SQL = f"""
+WITH RECURSIVE e AS ({_EDGES}),
+reach(origin_airport, destination_airport, min_hops) USING KEY (origin_airport, destination_airport) AS (
+  SELECT src, dst, 1 FROM e
+  UNION
+  SELECT r.origin_airport, e.dst, min(r.min_hops) + 1
+  FROM reach r JOIN e ON e.src = r.destination_airport
+  WHERE r.origin_airport <> e.dst
+    AND NOT EXISTS (SELECT 1 FROM recurring.reach x
+                    WHERE x.origin_airport = r.origin_airport AND x.destination_airport = e.dst)
+  GROUP BY 1, 2)
+SELECT origin_airport, destination_airport, CAST(min_hops AS INTEGER) AS min_hops FROM reach
+"""

@@ -67,6 +67,7 @@ CHECKED = {
     "stream_dedup_boarding_passes": (streams.dedup_boarding_passes, streams.DEDUP_BOARDING_PASSES_SQL),
     "stream_airport_daily_traffic": (streams.airport_daily_traffic, streams.AIRPORT_DAILY_TRAFFIC_SQL),
     "route_network_components": (graph.route_network_components, graph.ROUTE_NETWORK_COMPONENTS_SQL),
+    "airport_reachability": (graph.airport_reachability, graph.AIRPORT_REACHABILITY_SQL),
     "table_scan": (tables.table_scan, tables.TABLE_SCAN_SQL),
     "csv_export": (tables.csv_export, tables.CSV_EXPORT_SQL),
     "seat_map_coverage": (operations.seat_map_coverage, operations.SEAT_MAP_COVERAGE_SQL),
