@@ -60,7 +60,7 @@ def reachability(flights: DataFrame, airports: DataFrame, max_hops: int | None =
 
 
 def hub_rank(flights: DataFrame, airports: DataFrame, damping: float = 0.85,
-             tol: float = 1e-11, max_iter: int = 400, check_every: int = 20) -> DataFrame:
+             tol: float = 1e-11, max_iter: int = 400, check_every: int = 6) -> DataFrame:
     """``airport_code, hub_rank``: PageRank of the flight-weighted route graph.
 
     Edge ``u -> v`` carries ``w(u, v) / W(u)`` of ``u``'s rank; an airport without
