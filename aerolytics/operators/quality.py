@@ -9,11 +9,12 @@ from __future__ import annotations
 from functools import reduce
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolytics.functions.expressions import ANY_SENTINEL
+from aerolytics.operators.windows import balanced_row_number
 
 
 # Values the audit treats as placeholders for a missing ticket number; matched exactly.
@@ -99,10 +100,12 @@ def duplicate_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def duplicate_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """The surplus rows of each key group, numbered within the group as ``row_num``."""
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    return (df.withColumn("row_num", F.row_number().over(w))
-            .where(F.col("row_num") > 1))
+    """The surplus rows of each key group, numbered within the group as ``row_num``.
+
+    Numbering uses ``balanced_row_number``, so a key value held by a large share of the
+    rows (a placeholder ticket number, say) is spread over many tasks.
+    """
+    return balanced_row_number(df, keys, order_by).where(F.col("row_num") > 1)
 
 
 def key_uniqueness_audit(tables: Mapping[str, DataFrame],
