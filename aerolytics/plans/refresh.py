@@ -4,11 +4,19 @@ Each step writes its result as a Parquet table under the run folder and finishes
 Spark's ``_SUCCESS`` marker. A rerun skips every step whose marker exists, so a run
 stopped half-way resumes with the first unfinished step and never writes a report
 twice.
+
+Audits and cleaning read the raw tables, repeats included. Before the reports, the
+sold legs and boarding passes are deduplicated once and written as tables bucketed on
+all their columns; every report then reads those, and its own deduplication finds the
+rows already clustered, so the largest table is shuffled once per run instead of once
+per report.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +32,14 @@ from aerolytics.plans import (
     operations,
     revenue,
 )
+from aerolytics.operators.facts import LEG_COLUMNS, PASS_COLUMNS
 from aerolytics.session import job_dir, path_tag
+from aerolytics.sources.tables import read_table, substituted
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 # Steps in run order: audits first, then cleaning and export, then the reports.
-STEPS: tuple[tuple[str, Job], ...] = (
+RAW_STEPS: tuple[tuple[str, Job], ...] = (
     ("audit_data_quality", audit.audit_data_quality),
     ("key_uniqueness_audit", audit.key_uniqueness_audit),
     ("referential_integrity", audit.referential_integrity),
@@ -38,6 +48,9 @@ STEPS: tuple[tuple[str, Job], ...] = (
     ("clean_flights", cleaning.clean_flights),
     ("ingest_fact_tables", cleaning.ingest_fact_tables),
     ("export_cleaned_tables", cleaning.export_cleaned_tables),
+)
+
+REPORT_STEPS: tuple[tuple[str, Job], ...] = (
     ("total_revenue", revenue.total_revenue),
     ("revenue_reconciliation", revenue.revenue_reconciliation),
     ("headline_kpis", revenue.headline_kpis),
@@ -75,11 +88,13 @@ STEPS: tuple[tuple[str, Job], ...] = (
     ("no_show_by_service", operations.no_show_by_service),
     ("seat_double_assignment", operations.seat_double_assignment),
     ("class_mismatch_legs", operations.class_mismatch_legs),
+    ("seat_map_coverage", operations.seat_map_coverage),
     ("tickets_by_weekday", demand.tickets_by_weekday),
     ("booking_size_distribution", demand.booking_size_distribution),
     ("booking_lead_time", demand.booking_lead_time),
     ("ticket_itineraries", demand.ticket_itineraries),
     ("frequent_passengers", demand.frequent_passengers),
+    ("connection_times", demand.connection_times),
     ("airport_reachability", graph.airport_reachability),
     ("airport_hub_rank", graph.airport_hub_rank),
     ("route_network_components", graph.route_network_components),
@@ -90,6 +105,11 @@ STEPS: tuple[tuple[str, Job], ...] = (
     ("booking_demand_forecast", models.booking_demand_forecast),
 )
 
+STEPS: tuple[tuple[str, Job], ...] = RAW_STEPS + REPORT_STEPS
+
+# Fact tables the reports read deduplicated: name and the columns of a row.
+SHARED = {"ticket_flights": LEG_COLUMNS, "boarding_passes": PASS_COLUMNS}
+
 
 def _done(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -98,18 +118,35 @@ def _done(spark: SparkSession, path: str) -> bool:
     return fs.exists(marker)
 
 
+def _shared_tables(spark: SparkSession, data_dir: str, base: str) -> dict[str, DataFrame]:
+    """Write the deduplicated, bucketed fact tables of this run and return them."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    run = hashlib.sha1(base.encode()).hexdigest()[:10]
+    out = {}
+    for name, cols in SHARED.items():
+        table = f"aerolytics_shared_{name}_{run}"
+        (read_table(spark, data_dir, name).select(*cols).distinct()
+         .write.mode("overwrite").bucketBy(buckets, *cols)
+         .option("path", f"{base}/_shared/{name}").saveAsTable(table))
+        out[name] = spark.table(table)
+    return out
+
+
 def analysis_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      steps: tuple[tuple[str, Job], ...] = STEPS) -> DataFrame:
     """Run every step not yet finished and return ``step, path, rows`` for all of them."""
     base = out_dir.rstrip("/") if out_dir else job_dir(spark, "refresh", path_tag(data_dir))
-    summaries = []
-    for name, job in steps:
-        path = f"{base}/{name}"
-        if not _done(spark, path):
-            job(spark, data_dir).write.mode("overwrite").parquet(path)
-        summaries.append(spark.read.parquet(path).agg(F.count("*").alias("rows"))
-                         .select(F.lit(name).alias("step"), F.lit(path).alias("path"), "rows"))
-    result = summaries[0]
-    for s in summaries[1:]:
-        result = result.unionByName(s)
-    return result
+    raw_names = {name for name, _ in RAW_STEPS}
+    pending = [(name, job) for name, job in steps if not _done(spark, f"{base}/{name}")]
+    for name, job in pending:
+        if name in raw_names:
+            job(spark, data_dir).write.mode("overwrite").parquet(f"{base}/{name}")
+    reports = [(name, job) for name, job in pending if name not in raw_names]
+    if reports:
+        with substituted(data_dir, _shared_tables(spark, data_dir, base)):
+            for name, job in reports:
+                job(spark, data_dir).write.mode("overwrite").parquet(f"{base}/{name}")
+    summaries = [spark.read.parquet(f"{base}/{name}").agg(F.count("*").alias("rows"))
+                 .select(F.lit(name).alias("step"), F.lit(f"{base}/{name}").alias("path"), "rows")
+                 for name, _ in steps]
+    return reduce(DataFrame.unionByName, summaries)

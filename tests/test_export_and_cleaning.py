@@ -38,3 +38,16 @@ def test_ingest_summary_adds_up(spark, odd, scratch):
         assert r.rows_read == r.rows_kept + r.rows_quarantined + r.repeats_dropped
     kept = spark.read.parquet(f"{scratch}/ingest/ticket_flights")
     assert kept.count() == kept.distinct().count()
+
+
+def test_refresh_resumes_and_matches_direct_runs(spark, odd, scratch):
+    from aerolytics.plans import refresh, revenue
+
+    steps = (refresh.RAW_STEPS[0], ("total_revenue", revenue.total_revenue),
+             ("airport_summary", revenue.airport_summary))
+    first = {r.step: r.rows for r in refresh.analysis_refresh(spark, odd, scratch, steps=steps).collect()}
+    again = {r.step: r.rows for r in refresh.analysis_refresh(spark, odd, scratch, steps=steps).collect()}
+    assert first == again == {"audit_data_quality": 35, "total_revenue": 1, "airport_summary": 240}
+    stored = spark.read.parquet(f"{scratch}/airport_summary").collect()
+    assert sorted(map(tuple, stored), key=str) == sorted(map(tuple, revenue.airport_summary(spark, odd).collect()),
+                                                         key=str)
