@@ -111,3 +111,20 @@ def connection_times(tickets: DataFrame, legs: DataFrame, flights: DataFrame) ->
                  F.avg(F.when(~F.col("broken"), F.col("ground"))).alias("avg_ground_minutes"),
                  F.min(F.when(~F.col("broken"), F.col("ground"))).alias("min_ground_minutes"))
             .orderBy(F.desc("connections"), "airport_code"))
+
+
+def passenger_repeat_routes(tickets: DataFrame, legs: DataFrame, flights: DataFrame) -> DataFrame:
+    """Passengers who flew the same route on more than one leg, with legs and spend.
+
+    Routes are origin-destination pairs as stored; tickets without a passenger_id are
+    ignored. Legs are deduplicated and joined to flights for the route, then to
+    tickets for the passenger.
+    """
+    per_leg = (distinct_legs(legs).select("ticket_no", "flight_id", "amount")
+               .join(flights.select("flight_id", "departure_airport", "arrival_airport"), "flight_id")
+               .join(tickets.where(F.col("passenger_id").isNotNull()).select("ticket_no", "passenger_id"),
+                     "ticket_no"))
+    return (per_leg.groupBy("passenger_id", "departure_airport", "arrival_airport")
+            .agg(F.count("*").alias("legs"), F.sum("amount").cast("bigint").alias("spend"))
+            .where(F.col("legs") > 1)
+            .orderBy(F.desc("legs"), "passenger_id", "departure_airport", "arrival_airport"))

@@ -137,3 +137,22 @@ def seat_map_coverage(flights: DataFrame, seats: DataFrame, passes: DataFrame) -
             .agg(F.sum("passes").cast("bigint").alias("passes_off_map"),
                  F.count("*").alias("seats_off_map"))
             .orderBy(F.desc("passes_off_map"), "flight_id"))
+
+
+def route_load_factor(flights: DataFrame, seats: DataFrame, passes: DataFrame) -> DataFrame:
+    """Boarded passengers against seats offered on departed flights, per route.
+
+    Departed flights are those with a parsed actual departure whose aircraft has a seat
+    map; boarded counts distinct boarding passes with a ticket number. The load factor
+    is a ratio of sums, rounded half up to two decimals.
+    """
+    departed = (flights.where(wall_clock("actual_departure").isNotNull())
+                .select("flight_id", "departure_airport", "arrival_airport", "aircraft_code")
+                .join(seat_capacity(seats), "aircraft_code")
+                .join(boarded_per_flight(passes), "flight_id", "left"))
+    return (departed.groupBy("departure_airport", "arrival_airport")
+            .agg(F.count("*").alias("flights"),
+                 F.sum("total_seats").cast("bigint").alias("seats_offered"),
+                 F.coalesce(F.sum("boarded"), F.lit(0)).cast("bigint").alias("boarded"))
+            .withColumn("load_factor_pct", ratio_round("boarded", "seats_offered", factor=100))
+            .orderBy(F.desc("load_factor_pct"), "departure_airport", "arrival_airport"))

@@ -112,3 +112,19 @@ SELECT airport_code, count(*) AS connections, count(*) FILTER (WHERE broken) AS
        CAST(min(ground) FILTER (WHERE NOT broken) AS BIGINT) AS min_ground_minutes
 FROM c GROUP BY 1
 """
+
+
+def passenger_repeat_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passengers flying the same route more than once."""
+    tickets, legs, flights = read_tables(spark, data_dir, "tickets", "ticket_flights", "flights")
+    return ops.passenger_repeat_routes(tickets, legs, flights)
+
+
+PASSENGER_REPEAT_ROUTES_SQL = f"""
+SELECT t.passenger_id, f.departure_airport, f.arrival_airport, count(*) AS legs,
+       CAST(sum(tf.amount) AS BIGINT) AS spend
+FROM {LEGS} tf JOIN flights f ON f.flight_id = tf.flight_id
+JOIN tickets t ON t.ticket_no = tf.ticket_no
+WHERE t.passenger_id IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""

@@ -131,3 +131,20 @@ WHERE f.aircraft_code IN (SELECT aircraft_code FROM seats)
   AND NOT EXISTS (SELECT 1 FROM seats s WHERE s.aircraft_code = f.aircraft_code AND s.seat_no = bp.seat_no)
 GROUP BY 1, 2
 """
+
+
+def route_load_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boarded passengers against seats offered on departed flights, per route."""
+    flights, seats, passes = read_tables(spark, data_dir, "flights", "seats", "boarding_passes")
+    return ops.route_load_factor(flights, seats, passes)
+
+
+ROUTE_LOAD_FACTOR_SQL = f"""
+SELECT f.departure_airport, f.arrival_airport, count(*) AS flights,
+       CAST(sum(s.total_seats) AS BIGINT) AS seats_offered, CAST(coalesce(sum(b.boarded), 0) AS BIGINT) AS boarded,
+       {half_up('coalesce(sum(b.boarded), 0)', 'sum(s.total_seats)', 100)} AS load_factor_pct
+FROM flights f JOIN {_SEATS} s ON s.aircraft_code = f.aircraft_code
+LEFT JOIN {_BOARDED} b ON b.flight_id = f.flight_id
+WHERE {ts('f.actual_departure')} IS NOT NULL
+GROUP BY 1, 2
+"""

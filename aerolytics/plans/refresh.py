@@ -89,12 +89,14 @@ REPORT_STEPS: tuple[tuple[str, Job], ...] = (
     ("seat_double_assignment", operations.seat_double_assignment),
     ("class_mismatch_legs", operations.class_mismatch_legs),
     ("seat_map_coverage", operations.seat_map_coverage),
+    ("route_load_factor", operations.route_load_factor),
     ("tickets_by_weekday", demand.tickets_by_weekday),
     ("booking_size_distribution", demand.booking_size_distribution),
     ("booking_lead_time", demand.booking_lead_time),
     ("ticket_itineraries", demand.ticket_itineraries),
     ("frequent_passengers", demand.frequent_passengers),
     ("connection_times", demand.connection_times),
+    ("passenger_repeat_routes", demand.passenger_repeat_routes),
     ("airport_reachability", graph.airport_reachability),
     ("airport_hub_rank", graph.airport_hub_rank),
     ("route_network_components", graph.route_network_components),

@@ -72,6 +72,8 @@ CHECKED = {
     "csv_export": (tables.csv_export, tables.CSV_EXPORT_SQL),
     "seat_map_coverage": (operations.seat_map_coverage, operations.SEAT_MAP_COVERAGE_SQL),
     "connection_times": (demand.connection_times, demand.CONNECTION_TIMES_SQL),
+    "passenger_repeat_routes": (demand.passenger_repeat_routes, demand.PASSENGER_REPEAT_ROUTES_SQL),
+    "route_load_factor": (operations.route_load_factor, operations.ROUTE_LOAD_FACTOR_SQL),
 }
 
 # Reports whose row order is part of the result: (name, sort columns, descending flags).

@@ -22,3 +22,22 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<ticket_no:string,flight_id:bigint,fare_conditions:string,amount:bigint>" in plan
     plan = _plan(CHECKED["route_delays"][0](spark, sf001))
     assert "status" not in plan.split("ReadSchema:")[1].split(">")[0]
+
+
+def test_legs_are_reduced_per_flight_before_joining_flights(spark, sf001):
+    plan = _plan(CHECKED["aircraft_revenue"][0](spark, sf001))
+    # The per-flight aggregate sits below the first join: its keys are flight_id only.
+    first_join = plan.find("Join")
+    assert first_join > 0
+    assert "HashAggregate(keys=[flight_id" in plan[first_join:]
+
+
+def test_filters_reach_the_scan(spark, sf001):
+    plan = _plan(CHECKED["aircraft_revenue"][0](spark, sf001))
+    flights_scan = [line for line in plan.split("\n") if "FileScan" in line and "status" in line]
+    assert flights_scan and "Cancelled" in flights_scan[0].split("DataFilters:")[1]
+
+
+def test_duplicate_rows_range_partitions_hot_groups(spark, sf001):
+    plan = _plan(CHECKED["duplicate_rows"][0](spark, sf001))
+    assert "rangepartitioning" in plan
