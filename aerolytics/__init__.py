@@ -12,4 +12,4 @@ The package is organised by role:
 * ``streaming`` - Structured Streaming versions of the incremental reports.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -32,6 +32,7 @@ from aerolytics.plans import (
     operations,
     revenue,
 )
+from aerolytics import __version__
 from aerolytics.operators.facts import LEG_COLUMNS, PASS_COLUMNS
 from aerolytics.session import job_dir, path_tag
 from aerolytics.sources.tables import read_table, substituted
@@ -137,7 +138,7 @@ def _shared_tables(spark: SparkSession, data_dir: str, base: str) -> dict[str, D
 def analysis_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      steps: tuple[tuple[str, Job], ...] = STEPS) -> DataFrame:
     """Run every step not yet finished and return ``step, path, rows`` for all of them."""
-    base = out_dir.rstrip("/") if out_dir else job_dir(spark, "refresh", path_tag(data_dir))
+    base = out_dir.rstrip("/") if out_dir else job_dir(spark, "refresh", f"v{__version__}", path_tag(data_dir))
     raw_names = {name for name, _ in RAW_STEPS}
     pending = [(name, job) for name, job in steps if not _done(spark, f"{base}/{name}")]
     for name, job in pending:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolytics import __version__
 from aerolytics.schemas import SCHEMAS
 from aerolytics.session import job_dir, path_tag
 
@@ -37,8 +38,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
 
 
 def stream_dirs(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
-    """``(checkpoint, output)`` folders of a streaming job over ``data_dir``."""
-    base = job_dir(spark, "streams", path_tag(data_dir), job)
+    """``(checkpoint, output)`` folders of a streaming job over ``data_dir``.
+
+    The folders carry the library version: a changed query never resumes from state
+    written by an earlier version of itself.
+    """
+    base = job_dir(spark, "streams", f"v{__version__}", path_tag(data_dir), job)
     return base + "/checkpoint", base + "/output"
 
 
@@ -77,6 +82,8 @@ def latest_per_key(spark: SparkSession, output: str, keys: Sequence[str],
                    values: Sequence[str], schema: str) -> DataFrame:
     """The current result of a changelog: the newest row of each key."""
     path = f"{output}/changes"
+    if not _is_dir(spark, path):
+        return spark.createDataFrame([], schema)
     changes = spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
     latest = changes.groupBy(*keys).agg(
         F.max_by(F.struct(*values), "batch_id").alias("v"))

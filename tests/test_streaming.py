@@ -71,3 +71,15 @@ def test_hourly_delays_count_late_rows(spark, sf001, scratch):
         "FROM flights", f"FROM '{sf001}/flights.parquet'")).fetchall()
     assert got.count() == len(expected)
     assert got.agg({"departed_flights": "sum"}).first()[0] == sum(r[2] for r in expected)
+
+
+def test_airport_traffic_resumes_and_empty_stream(spark, sf001, scratch):
+    folder = _split_copy(spark, sf001, scratch, "flights", 2)
+    assert jobs.airport_daily_traffic(spark, scratch).count() == 0
+    _stage(folder, 0)
+    jobs.airport_daily_traffic(spark, scratch)
+    _stage(folder, 1)
+    got = jobs.airport_daily_traffic(spark, scratch).collect()
+    expected = duckdb.connect().execute(jobs.AIRPORT_DAILY_TRAFFIC_SQL.replace(
+        "FROM flights", f"FROM '{sf001}/flights.parquet'")).fetchall()
+    assert sorted(tuple(r) for r in got) == sorted(expected)
