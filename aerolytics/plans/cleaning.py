@@ -90,12 +90,14 @@ def ingest_fact_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
     summaries = []
     for name, keys in FACT_KEYS.items():
         raw = read_table(spark, data_dir, name)
-        if name == "flights":
-            raw = standardize_timestamps(raw)
         usable, quarantined = split_unusable(raw, keys)
+        # Repeats are judged on the raw text; flight times are typed afterwards.
+        kept = usable.distinct()
+        if name == "flights":
+            kept = standardize_timestamps(kept)
         kept_path = _out(spark, data_dir, out_dir, "ingest", name)
         bad_path = _out(spark, data_dir, out_dir, "ingest", "quarantine", name)
-        _write_parquet(usable.distinct(), kept_path)
+        _write_parquet(kept, kept_path)
         _write_parquet(quarantined.withColumn("table_name", F.lit(name)), bad_path)
         read = read_table(spark, data_dir, name).agg(F.count("*").alias("rows_read"))
         kept = spark.read.parquet(kept_path).agg(F.count("*").alias("rows_kept"))
