@@ -126,5 +126,4 @@ def passenger_repeat_routes(tickets: DataFrame, legs: DataFrame, flights: DataFr
                      "ticket_no"))
     return (per_leg.groupBy("passenger_id", "departure_airport", "arrival_airport")
             .agg(F.count("*").alias("legs"), F.sum("amount").cast("bigint").alias("spend"))
-            .where(F.col("legs") > 1)
-            .orderBy(F.desc("legs"), "passenger_id", "departure_airport", "arrival_airport"))
+            .where(F.col("legs") > 1))

@@ -72,6 +72,8 @@ def hub_rank(flights: DataFrame, airports: DataFrame, damping: float = 0.85,
     """
     nodes = _freeze(airports.select(F.col("airport_code").alias("node")).distinct())
     n = nodes.count()
+    if n == 0:
+        return nodes.select(F.col("node").alias("airport_code"), F.lit(None).cast("double").alias("hub_rank"))
     edges = route_edges(flights, airports)
     out_w = edges.groupBy("src").agg(F.sum("flights").alias("w_out"))
     transition = _freeze(edges.join(out_w, "src")

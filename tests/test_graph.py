@@ -82,3 +82,14 @@ def test_components_match_union_find(spark, sf001, network):
     expected = {v: (min(m), len(m)) for m in members.values() for v in m}
     got = {r[0]: (r[1], r[2]) for r in graph.route_network_components(spark, sf001).collect()}
     assert got == expected
+
+
+def test_graph_jobs_on_empty_tables(spark):
+    from aerolytics.operators import graph as ops
+    from aerolytics.schemas import AIRPORTS, FLIGHTS
+
+    airports = spark.createDataFrame([], AIRPORTS)
+    flights = spark.createDataFrame([], FLIGHTS)
+    assert ops.hub_rank(flights, airports).count() == 0
+    assert ops.reachability(flights, airports).count() == 0
+    assert ops.connected_components(flights, airports).count() == 0
