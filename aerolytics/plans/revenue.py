@@ -25,14 +25,13 @@ def aircraft_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AIRCRAFT_REVENUE_SQL = f"""
-SELECT ac.aircraft_code, {en('ac.model')} AS english_flight_model,
-       count(DISTINCT f.flight_id) AS total_flights,
-       CAST(sum(tf.amount) AS BIGINT) AS total_revenue,
-       CAST(sum(tf.amount) // count(DISTINCT f.flight_id) AS BIGINT) AS revenue_per_flight
-FROM aircrafts_data ac JOIN flights f ON ac.aircraft_code = f.aircraft_code
-JOIN {LEGS} tf ON f.flight_id = tf.flight_id
-WHERE f.status IS DISTINCT FROM 'Cancelled'
-GROUP BY ac.aircraft_code, ac.model
+WITH sold AS (SELECT flight_id, sum(amount) AS rev FROM {LEGS} GROUP BY flight_id),
+     flown AS (SELECT flight_id, aircraft_code FROM flights WHERE status IS DISTINCT FROM 'Cancelled')
+SELECT craft.aircraft_code, {en('craft.model')} AS english_flight_model, count(*) AS total_flights,
+       CAST(sum(sold.rev) AS BIGINT) AS total_revenue,
+       CAST(sum(sold.rev) // count(*) AS BIGINT) AS revenue_per_flight
+FROM sold JOIN flown USING (flight_id) JOIN aircrafts_data craft USING (aircraft_code)
+GROUP BY craft.aircraft_code, craft.model
 ORDER BY total_revenue DESC
 """
 
@@ -71,19 +70,19 @@ def monthly_class_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MONTHLY_CLASS_OVERVIEW_SQL = f"""
-SELECT strftime({ts('b.book_date')}, '%m') AS month,
-       CASE strftime({ts('b.book_date')}, '%m') WHEN '06' THEN 'June' WHEN '07' THEN 'July'
-            WHEN '08' THEN 'August' END AS month_name,
-       tf.fare_conditions AS booking_class,
-       count(DISTINCT b.book_ref) AS bookings_count,
-       count(*) AS tickets_count,
-       CAST(sum(b.total_amount) AS BIGINT) AS total_sales,
-       {half_up('sum(b.total_amount)', 'count(*)')} AS average_booking_amount,
-       CAST(sum(b.total_amount) // count(*) AS BIGINT) AS average_ticket_price
-FROM bookings b JOIN tickets t ON b.book_ref = t.book_ref
-JOIN {LEGS} tf ON t.ticket_no = tf.ticket_no
-GROUP BY 1, 2, 3
-ORDER BY 1, 3
+WITH joined AS (
+  SELECT lpad(CAST(month({ts('bk.book_date')}) AS VARCHAR), 2, '0') AS month, bk.book_ref, bk.total_amount,
+         leg.fare_conditions AS booking_class
+  FROM {LEGS} leg JOIN tickets tk USING (ticket_no) JOIN bookings bk USING (book_ref))
+SELECT month,
+       CASE WHEN month = '06' THEN 'June' WHEN month = '07' THEN 'July' WHEN month = '08' THEN 'August' END
+         AS month_name,
+       booking_class, count(DISTINCT book_ref) AS bookings_count, count(*) AS tickets_count,
+       CAST(sum(total_amount) AS BIGINT) AS total_sales,
+       {half_up('sum(total_amount)', 'count(*)')} AS average_booking_amount,
+       CAST(sum(total_amount) // count(*) AS BIGINT) AS average_ticket_price
+FROM joined GROUP BY month, booking_class
+ORDER BY month NULLS FIRST, booking_class
 """
 
 
@@ -116,12 +115,13 @@ def model_class_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MODEL_CLASS_POPULARITY_SQL = f"""
-SELECT ac.aircraft_code, {en('ac.model')} AS english_flight_model, tf.fare_conditions AS booking_class,
-       count(*) AS number_of_flights, CAST(min(tf.amount) AS BIGINT) AS revenue
-FROM {LEGS} tf JOIN flights f ON tf.flight_id = f.flight_id
-JOIN aircrafts_data ac ON f.aircraft_code = ac.aircraft_code
-GROUP BY ac.aircraft_code, ac.model, tf.fare_conditions
-ORDER BY number_of_flights DESC
+WITH leg_craft AS (
+  SELECT leg.fare_conditions, leg.amount, leg.flight_id, fl.aircraft_code
+  FROM {LEGS} leg JOIN flights fl USING (flight_id))
+SELECT craft.aircraft_code, {en('craft.model')} AS english_flight_model, lc.fare_conditions AS booking_class,
+       count(*) AS number_of_flights, CAST(min(lc.amount) AS BIGINT) AS revenue
+FROM leg_craft lc JOIN aircrafts_data craft USING (aircraft_code)
+GROUP BY ALL ORDER BY number_of_flights DESC
 """
 
 
@@ -132,11 +132,13 @@ def model_class_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MODEL_CLASS_REVENUE_SQL = f"""
-SELECT ac.aircraft_code, {en('ac.model')} AS english_flight_model, tf.fare_conditions AS booking_class,
-       count(DISTINCT tf.flight_id) AS flights, count(*) AS legs, CAST(sum(tf.amount) AS BIGINT) AS revenue
-FROM {LEGS} tf JOIN flights f ON tf.flight_id = f.flight_id
-JOIN aircrafts_data ac ON f.aircraft_code = ac.aircraft_code
-GROUP BY ac.aircraft_code, ac.model, tf.fare_conditions
+WITH leg_craft AS (
+  SELECT leg.fare_conditions, leg.amount, leg.flight_id, fl.aircraft_code
+  FROM {LEGS} leg JOIN flights fl USING (flight_id))
+SELECT craft.aircraft_code, {en('craft.model')} AS english_flight_model, lc.fare_conditions AS booking_class,
+       count(DISTINCT lc.flight_id) AS flights, count(*) AS legs, CAST(sum(lc.amount) AS BIGINT) AS revenue
+FROM leg_craft lc JOIN aircrafts_data craft USING (aircraft_code)
+GROUP BY ALL
 """
 
 
@@ -163,11 +165,13 @@ def class_revenue_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLASS_REVENUE_BY_RANGE_SQL = f"""
-SELECT CASE WHEN ac.range >= 6000 THEN 'long' ELSE 'short' END AS haul, tf.fare_conditions AS booking_class,
-       count(*) AS legs, CAST(sum(tf.amount) AS BIGINT) AS revenue
-FROM {LEGS} tf JOIN flights f ON tf.flight_id = f.flight_id
-JOIN aircrafts_data ac ON f.aircraft_code = ac.aircraft_code
-GROUP BY 1, 2
+WITH leg_craft AS (
+  SELECT leg.fare_conditions, leg.amount, fl.aircraft_code
+  FROM {LEGS} leg JOIN flights fl USING (flight_id))
+SELECT CASE WHEN craft.range >= 6000 THEN 'long' ELSE 'short' END AS haul, lc.fare_conditions AS booking_class,
+       count(*) AS legs, CAST(sum(lc.amount) AS BIGINT) AS revenue
+FROM leg_craft lc JOIN aircrafts_data craft USING (aircraft_code)
+GROUP BY ALL
 """
 
 
