@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolytics.functions.expressions import delay_minutes, english_name, wall_clock
+from aerolytics.functions.expressions import ANY_SENTINEL, delay_minutes, english_name, wall_clock
 
 LEG_COLUMNS = ("ticket_no", "flight_id", "fare_conditions", "amount")
 PASS_COLUMNS = ("ticket_no", "flight_id", "boarding_no", "seat_no")
@@ -102,6 +102,20 @@ def flight_times(flights: DataFrame) -> DataFrame:
     return out
 
 
+def recorded(col: str) -> Column:
+    """A time column holds something other than NULL or the ``\\N`` sentinel.
+
+    A necessary condition for the time to parse, written so the Parquet scan can apply
+    it (and skip row groups by their statistics) before any parsing happens.
+    """
+    return F.col(col).isNotNull() & (F.col(col) != ANY_SENTINEL)
+
+
+def departed(flights: DataFrame) -> DataFrame:
+    """Flights whose actual departure parses as a wall-clock time."""
+    return flights.where(recorded("actual_departure") & wall_clock("actual_departure").isNotNull())
+
+
 def departure_delays(flights: DataFrame, *cols: str) -> DataFrame:
     """Flights with ``delay_in_minutes`` (NULL unless both departure times parse)."""
     return flights.select(

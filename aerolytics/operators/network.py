@@ -16,9 +16,11 @@ from aerolytics.functions.expressions import (
 )
 from aerolytics.operators.facts import (
     credit_endpoints,
+    departed,
     departure_delays,
     flights_with_totals,
     known_route,
+    recorded,
 )
 
 
@@ -81,7 +83,7 @@ def _delay_measures() -> list:
 
 def route_delays(flights: DataFrame) -> DataFrame:
     """Delay measures per stored origin-destination pair, over departed flights."""
-    return (departure_delays(flights, "departure_airport", "arrival_airport")
+    return (departure_delays(departed(flights), "departure_airport", "arrival_airport")
             .where(F.col("delay_in_minutes").isNotNull())
             .groupBy("departure_airport", "arrival_airport")
             .agg(*_delay_measures())
@@ -92,7 +94,7 @@ def airport_delays(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Delay measures per known origin airport, over departed flights."""
     names = airports.select(F.col("airport_code").alias("departure_airport"),
                             english_name("airport_name").alias("english_airport_name"))
-    return (departure_delays(flights, "departure_airport")
+    return (departure_delays(departed(flights), "departure_airport")
             .where(F.col("delay_in_minutes").isNotNull())
             .groupBy("departure_airport")
             .agg(*_delay_measures())
@@ -197,7 +199,8 @@ def fleet_utilization(aircrafts: DataFrame, flights: DataFrame, legs: DataFrame)
 
 def route_block_times(flights: DataFrame) -> DataFrame:
     """Average scheduled, actual and overrun minutes per route, over fully timed flights."""
-    t = flights.select("departure_airport", "arrival_airport",
+    t = flights.where(recorded("actual_departure") & recorded("actual_arrival")).select(
+                       "departure_airport", "arrival_airport",
                        wall_clock("scheduled_departure").alias("sd"),
                        wall_clock("scheduled_arrival").alias("sa"),
                        wall_clock("actual_departure").alias("ad"),

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolytics.functions.expressions import ratio_round, wall_clock
+from aerolytics.functions.expressions import ratio_round
 from aerolytics.operators.facts import (
     boarded_per_flight,
+    departed,
     distinct_legs,
     distinct_passes,
     flight_class_totals,
@@ -85,9 +86,8 @@ def no_show_by_service(flights: DataFrame, legs: DataFrame, passes: DataFrame) -
                   .groupBy("flight_id")
                   .agg(F.count("*").alias("sold_legs"),
                        F.count("_boarded").alias("boarded_legs")))
-    departed = (flights.where(wall_clock("actual_departure").isNotNull())
-                .select("flight_id", "flight_no"))
-    return (departed.join(per_flight, "flight_id")
+    flown = departed(flights).select("flight_id", "flight_no")
+    return (flown.join(per_flight, "flight_id")
             .groupBy("flight_no")
             .agg(F.sum("sold_legs").cast("bigint").alias("sold_legs"),
                  F.sum("boarded_legs").cast("bigint").alias("boarded_legs"))
@@ -146,11 +146,11 @@ def route_load_factor(flights: DataFrame, seats: DataFrame, passes: DataFrame) -
     map; boarded counts distinct boarding passes with a ticket number. The load factor
     is a ratio of sums, rounded half up to two decimals.
     """
-    departed = (flights.where(wall_clock("actual_departure").isNotNull())
-                .select("flight_id", "departure_airport", "arrival_airport", "aircraft_code")
-                .join(seat_capacity(seats), "aircraft_code")
-                .join(boarded_per_flight(passes), "flight_id", "left"))
-    return (departed.groupBy("departure_airport", "arrival_airport")
+    flown = (departed(flights)
+             .select("flight_id", "departure_airport", "arrival_airport", "aircraft_code")
+             .join(seat_capacity(seats), "aircraft_code")
+             .join(boarded_per_flight(passes), "flight_id", "left"))
+    return (flown.groupBy("departure_airport", "arrival_airport")
             .agg(F.count("*").alias("flights"),
                  F.sum("total_seats").cast("bigint").alias("seats_offered"),
                  F.coalesce(F.sum("boarded"), F.lit(0)).cast("bigint").alias("boarded"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolytics.operators.facts import departure_delays, distinct_legs
+from aerolytics.operators.facts import departed, departure_delays, distinct_legs
 
 
 def approx_distinct_passengers_by_airport(flights: DataFrame, legs: DataFrame, tickets: DataFrame,
@@ -35,7 +35,7 @@ def approx_delay_quantiles_by_route(flights: DataFrame, accuracy: int = 10000) -
     ``percentile_approx`` returns an observed delay whose rank is within ``1/accuracy``
     of the requested quantile.
     """
-    delays = (departure_delays(flights, "departure_airport", "arrival_airport")
+    delays = (departure_delays(departed(flights), "departure_airport", "arrival_airport")
               .where(F.col("delay_in_minutes").isNotNull()))
     q = F.percentile_approx("delay_in_minutes", [0.5, 0.9], accuracy)
     return (delays.groupBy("departure_airport", "arrival_airport")

@@ -41,3 +41,9 @@ def test_filters_reach_the_scan(spark, sf001):
 def test_duplicate_rows_range_partitions_hot_groups(spark, sf001):
     plan = _plan(CHECKED["duplicate_rows"][0](spark, sf001))
     assert "rangepartitioning" in plan
+
+
+def test_departed_filter_is_pushed_to_the_scan(spark, sf001):
+    plan = CHECKED["route_delays"][0](spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    pushed = [line for line in plan.split("\n") if "PushedFilters" in line][0]
+    assert "IsNotNull(actual_departure)" in pushed and "Not(EqualTo(actual_departure" in pushed
