@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import sys
 
+from aerolytics.plans import intermediates
 from aerolytics.plans.refresh import STEPS, analysis_refresh
 from aerolytics.session import build_session
 from aerolytics.streaming import jobs as streams
@@ -21,6 +22,18 @@ JOBS.update({
     "stream_hourly_departure_delays": streams.hourly_departure_delays,
     "stream_dedup_boarding_passes": streams.dedup_boarding_passes,
     "stream_airport_daily_traffic": streams.airport_daily_traffic,
+    "outbound_movements": intermediates.outbound_movements,
+    "airport_movements": intermediates.airport_movements,
+    "airports_with_english_names": intermediates.airports_with_english_names,
+    "aircraft_english_models": intermediates.aircraft_english_models,
+    "flight_sales": intermediates.flight_sales,
+    "booking_legs": intermediates.booking_legs,
+    "flight_boardings": intermediates.flight_boardings,
+    "flight_endpoint_cities": intermediates.flight_endpoint_cities,
+    "airport_endpoint_sales": intermediates.airport_endpoint_sales,
+    "aircraft_seat_counts": intermediates.aircraft_seat_counts,
+    "numbered_boarding_passes": intermediates.numbered_boarding_passes,
+    "bookings_glance": intermediates.bookings_glance,
 })
 
 

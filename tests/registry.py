@@ -1,6 +1,16 @@
 """Jobs paired with the reference SQL that states their result."""
 
-from aerolytics.plans import audit, cleaning, demand, graph, network, operations, revenue, tables
+from aerolytics.plans import (
+    audit,
+    cleaning,
+    demand,
+    graph,
+    intermediates,
+    network,
+    operations,
+    revenue,
+    tables,
+)
 from aerolytics.streaming import jobs as streams
 
 CHECKED = {
@@ -74,6 +84,19 @@ CHECKED = {
     "connection_times": (demand.connection_times, demand.CONNECTION_TIMES_SQL),
     "passenger_repeat_routes": (demand.passenger_repeat_routes, demand.PASSENGER_REPEAT_ROUTES_SQL),
     "route_load_factor": (operations.route_load_factor, operations.ROUTE_LOAD_FACTOR_SQL),
+    "outbound_movements": (intermediates.outbound_movements, intermediates.OUTBOUND_MOVEMENTS_SQL),
+    "airport_movements": (intermediates.airport_movements, intermediates.AIRPORT_MOVEMENTS_SQL),
+    "airports_with_english_names": (intermediates.airports_with_english_names,
+                                    intermediates.AIRPORTS_WITH_ENGLISH_NAMES_SQL),
+    "aircraft_english_models": (intermediates.aircraft_english_models, intermediates.AIRCRAFT_ENGLISH_MODELS_SQL),
+    "flight_sales": (intermediates.flight_sales, intermediates.FLIGHT_SALES_SQL),
+    "booking_legs": (intermediates.booking_legs, intermediates.BOOKING_LEGS_SQL),
+    "flight_boardings": (intermediates.flight_boardings, intermediates.FLIGHT_BOARDINGS_SQL),
+    "flight_endpoint_cities": (intermediates.flight_endpoint_cities, intermediates.FLIGHT_ENDPOINT_CITIES_SQL),
+    "airport_endpoint_sales": (intermediates.airport_endpoint_sales, intermediates.AIRPORT_ENDPOINT_SALES_SQL),
+    "aircraft_seat_counts": (intermediates.aircraft_seat_counts, intermediates.AIRCRAFT_SEAT_COUNTS_SQL),
+    "numbered_boarding_passes": (intermediates.numbered_boarding_passes,
+                                 intermediates.NUMBERED_BOARDING_PASSES_SQL),
 }
 
 # Reports whose row order is part of the result: (name, sort columns, descending flags).
