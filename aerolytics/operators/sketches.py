@@ -18,11 +18,13 @@ def approx_distinct_passengers_by_airport(flights: DataFrame, legs: DataFrame, t
     """Estimated distinct passengers departing from each airport (HyperLogLog++).
 
     ``rsd`` is the target relative standard deviation; 0.01 keeps estimates well inside
-    a 5% error. Legs are first reduced to distinct (ticket, origin) pairs.
+    a 5% error. A sketch counts each value once however often it is added, so repeated
+    legs need no deduplication shuffle: legs are joined to their flight's origin and
+    their ticket's passenger and fed straight into per-airport sketches, which are
+    partially aggregated before the only shuffle of the aggregation.
     """
-    per_leg = (legs.select("ticket_no", "flight_id").distinct()
+    per_leg = (legs.select("ticket_no", "flight_id")
                .join(flights.select("flight_id", "departure_airport"), "flight_id")
-               .select("ticket_no", "departure_airport").distinct()
                .join(tickets.select("ticket_no", "passenger_id"), "ticket_no"))
     return (per_leg.groupBy("departure_airport")
             .agg(F.approx_count_distinct("passenger_id", rsd).cast("double").alias("passengers"))

@@ -1,18 +1,23 @@
 """Approximate aggregates stay inside their stated error against exact answers."""
 
 import math
+import os
 
 import duckdb
+import pytest
 
 from aerolytics.plans import approx
 
 
-def test_distinct_passengers_within_five_percent(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_distinct_passengers_within_five_percent(spark, data_root, folder):
+    # The odd tables repeat legs and keys; a sketch must count a passenger once anyway.
+    d = os.path.join(data_root, folder)
     exact = dict(duckdb.connect().execute(f"""
         SELECT f.departure_airport, count(DISTINCT t.passenger_id)
-        FROM '{sf001}/ticket_flights.parquet' tf JOIN '{sf001}/flights.parquet' f USING (flight_id)
-        JOIN '{sf001}/tickets.parquet' t USING (ticket_no) GROUP BY 1""").fetchall())
-    got = {r[0]: r[1] for r in approx.approx_distinct_passengers_by_airport(spark, sf001).collect()}
+        FROM '{d}/ticket_flights.parquet' tf JOIN '{d}/flights.parquet' f USING (flight_id)
+        JOIN '{d}/tickets.parquet' t USING (ticket_no) GROUP BY 1""").fetchall())
+    got = {r[0]: r[1] for r in approx.approx_distinct_passengers_by_airport(spark, d).collect()}
     assert set(got) == set(exact)
     for k, v in exact.items():
         assert abs(got[k] - v) <= 0.05 * v, (k, got[k], v)
