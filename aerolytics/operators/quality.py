@@ -137,30 +137,56 @@ def sentinel_presence(df: DataFrame, cols: Sequence[str], sentinel: str = ANY_SE
     return df.agg(F.count_if(present).alias("present_rows"))
 
 
+def _stacked_keys(tables: Mapping[str, DataFrame],
+                  uses: Sequence[tuple[int, str, Sequence[str]]]) -> DataFrame:
+    """``ref, key``: for each use ``(ref, table, columns)``, the table's rows as text keys.
+
+    Uses of the same table are stacked by one ``inline`` over that table, so a table
+    referenced several times (flights holds three references) is scanned once. Keys are
+    arrays of the columns cast to text; the cast is exact, so matching stays exact.
+    """
+    by_table: dict[str, list[tuple[int, Sequence[str]]]] = {}
+    for ref, table, cols in uses:
+        by_table.setdefault(table, []).append((ref, cols))
+    parts = [
+        tables[table].select(F.inline(F.array(*[
+            F.struct(F.lit(ref).alias("ref"), F.array(*[F.col(c).cast("string") for c in cols]).alias("key"))
+            for ref, cols in entries
+        ])))
+        for table, entries in by_table.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def referential_integrity(tables: Mapping[str, DataFrame],
                           references: Sequence[tuple[str, Sequence[str], str, Sequence[str]]]) -> DataFrame:
     """Child rows, rows with a NULL reference and orphan rows, per reference.
 
-    Child rows are first counted per distinct reference value (a partial aggregation,
-    so a value held by a large share of the rows, like the busiest flight, collapses
-    to one row per task). Those counts are left-joined to the distinct parent keys and
-    summed in a single aggregate; distinct keys keep the join from multiplying rows.
+    All references are checked in one pass: every child table is scanned once and
+    yields a ``(reference, key)`` row per reference it holds; these are counted per
+    distinct key (a partial aggregation, so a key held by a large share of the rows,
+    like the busiest flight, collapses to one row per task), left-joined to the
+    distinct parent keys stacked the same way, and summed per reference.
     """
-    parts = []
-    for child, ccols, parent, pcols in references:
-        parent_keys = (tables[parent].select(*[F.col(p).alias(c) for p, c in zip(pcols, ccols)])
-                       .where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ccols]))
-                       .distinct()
-                       .withColumn("_found", F.lit(1)))
-        any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in ccols])
-        per_value = tables[child].groupBy(*ccols).agg(F.count("*").alias("_n"))
-        joined = per_value.join(parent_keys, list(ccols), "left")
-        n = F.col("_n")
-        parts.append(joined.agg(
-            F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("child_rows"),
-            F.coalesce(F.sum(F.when(any_null, n)), F.lit(0)).cast("bigint").alias("null_rows"),
-            F.coalesce(F.sum(F.when(~any_null & F.col("_found").isNull(), n)), F.lit(0)).cast("bigint")
-            .alias("orphan_rows"),
-        ).select(F.lit(child).alias("child_table"), F.lit(",".join(ccols)).alias("child_columns"),
-                 F.lit(parent).alias("parent_table"), "child_rows", "null_rows", "orphan_rows"))
-    return reduce(DataFrame.unionByName, parts)
+    refs = list(references)
+    spark = next(iter(tables.values())).sparkSession
+    has_null = F.exists("key", lambda v: v.isNull())
+    per_value = (_stacked_keys(tables, [(i, child, ccols) for i, (child, ccols, _, _) in enumerate(refs)])
+                 .groupBy("ref", "key").agg(F.count("*").alias("_n")))
+    parent_keys = (_stacked_keys(tables, [(i, parent, pcols) for i, (_, _, parent, pcols) in enumerate(refs)])
+                   .where(~has_null).distinct().withColumn("_found", F.lit(True)))
+    n = F.col("_n")
+    counts = (per_value.join(parent_keys, ["ref", "key"], "left")
+              .groupBy("ref")
+              .agg(F.sum(n).alias("child_rows"),
+                   F.sum(F.when(has_null, n)).alias("null_rows"),
+                   F.sum(F.when(~has_null & F.col("_found").isNull(), n)).alias("orphan_rows")))
+    labels = spark.createDataFrame(
+        [(i, child, ",".join(ccols), parent) for i, (child, ccols, parent, _) in enumerate(refs)],
+        "ref int, child_table string, child_columns string, parent_table string")
+    zero = F.lit(0).cast("bigint")
+    return (labels.join(counts, "ref", "left")
+            .orderBy("ref")
+            .select("child_table", "child_columns", "parent_table",
+                    *[F.coalesce(F.col(c).cast("bigint"), zero).alias(c)
+                      for c in ("child_rows", "null_rows", "orphan_rows")]))
