@@ -80,16 +80,20 @@ def hub_rank(flights: DataFrame, airports: DataFrame, damping: float = 0.85,
                          .select("src", "dst", (F.col("flights") / F.col("w_out")).alias("p")))
     ranks = _freeze(nodes.select("node", F.lit(1.0 / n).alias("rank")))
     base = (1.0 - damping) / n
+    zeros = nodes.select("node", F.lit(0.0).alias("flow"))
+    # The sum runs over one row per airport, a set bounded by the airport table.
     everything = Window.partitionBy()
     done = 0
     while done < max_iter:
         current = ranks
         for _ in range(check_every):
-            inflow = (ranks.join(transition, ranks["node"] == transition["src"])
-                      .groupBy(F.col("dst").alias("node"))
-                      .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
-            ranks = (nodes.join(inflow, "node", "left")
-                     .withColumn("inflow", F.coalesce("inflow", F.lit(0.0)))
+            # Flow along edges plus a zero for every airport, summed per airport in
+            # one aggregate: airports nobody flies to still get a row.
+            flow = (ranks.join(transition, ranks["node"] == transition["src"])
+                    .select(F.col("dst").alias("node"), (F.col("rank") * F.col("p")).alias("flow"))
+                    .unionByName(zeros))
+            inflow = flow.groupBy("node").agg(F.sum("flow").alias("inflow"))
+            ranks = (inflow
                      .withColumn("stranded", F.lit(1.0) - F.sum("inflow").over(everything))
                      .select("node", (F.lit(base) + F.lit(damping) * (F.col("inflow") + F.col("stranded") / n))
                              .alias("rank")))
