@@ -2,7 +2,7 @@
 
 import pytest
 
-from aerolytics.plans import audit, demand, revenue
+from aerolytics.plans import audit, demand, intermediates, revenue
 
 
 @pytest.fixture(scope="module")
@@ -42,3 +42,17 @@ def test_sorted_reports_are_sorted(spark, sf001):
     assert rev == sorted(rev, reverse=True)
     sizes = [r.ticket_count for r in demand.booking_size_distribution(spark, sf001).collect()]
     assert sizes == sorted(sizes)
+
+
+def test_intermediate_tables_add_up(spark, sf001, totals):
+    flights = spark.read.parquet(f"{sf001}/flights.parquet")
+    moves = intermediates.airport_movements(spark, sf001)
+    assert moves.groupBy().sum("flight_count").first()[0] == 2 * flights.count()
+    outbound = intermediates.outbound_movements(spark, sf001).groupBy().sum("flight_count").first()[0]
+    assert outbound == flights.count()
+    sales = intermediates.flight_sales(spark, sf001).groupBy().sum("flight_revenue").first()[0]
+    assert sales <= totals
+    chain = intermediates.booking_legs(spark, sf001).groupBy().sum("amount").first()[0]
+    assert chain <= totals
+    boarded = intermediates.flight_boardings(spark, sf001)
+    assert boarded.count() == flights.count()
