@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolytics.functions.expressions import int_div, seconds_between, wall_clock, weekday_name
 from aerolytics.operators.facts import distinct_legs
+from aerolytics.operators.windows import balanced_lag
 
 
 
@@ -96,9 +97,9 @@ def connection_times(tickets: DataFrame, legs: DataFrame, flights: DataFrame) ->
     per_leg = (distinct_legs(legs).select("ticket_no", "flight_id").distinct()
                .join(f, "flight_id")
                .where(F.col("dep").isNotNull()))
-    w = Window.partitionBy("ticket_no").orderBy("dep", "flight_id")
-    pairs = (per_leg.withColumn("prev_arrival_airport", F.lag("arrival_airport").over(w))
-             .withColumn("prev_arr", F.lag("arr").over(w))
+    # Consecutive legs of a ticket; a ticket number holding a large share of the legs
+    # is still split over many tasks.
+    pairs = (balanced_lag(per_leg, ["ticket_no"], ["dep", "flight_id"], ["arrival_airport", "arr"])
              .where(F.col("prev_arrival_airport").isNotNull()))
     ground = int_div(seconds_between("prev_arr", "dep"), F.lit(60))
     return (pairs.select(F.col("prev_arrival_airport").alias("airport_code"),

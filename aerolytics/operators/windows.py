@@ -14,9 +14,53 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerolytics.session import work_root
+
+
+def _ranged(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int) -> DataFrame:
+    """``df`` range-partitioned on ``keys`` then ``order`` into ``n`` parts, with ``_pid``.
+
+    The split points come from a random sample that is drawn again on every evaluation,
+    so two reads of an unmaterialized range partitioning can disagree on where a group
+    is cut. The partitioned rows are therefore checkpointed once to the shared folder and
+    every later step reads the same ``_pid``; a lost executor re-reads them rather than
+    re-sampling.
+    """
+    work_root(df.sparkSession)
+    sort_cols = [F.asc_nulls_first(c) for c in (*keys, *order)]
+    return (df.repartitionByRange(n, *sort_cols)
+            .withColumn("_pid", F.spark_partition_id())
+            .checkpoint(eager=True))
+
+
+def _join_on_group(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on ``_pid`` and ``keys``, matching NULL keys to NULL keys (NULLs form a group).
+
+    ``right`` is small (bounded by the partition count) and is broadcast.
+    """
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in right.columns])
+    cond = F.col("_pid") == F.col("_r__pid")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+    joined = left.join(F.broadcast(renamed), cond, how)
+    if how in ("left_semi", "left_anti"):
+        return joined
+    extra = [c for c in right.columns if c != "_pid" and c not in keys]
+    return joined.select(*left.columns, *[F.col(f"_r_{c}").alias(c) for c in extra])
+
+
+def _semi_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``left`` whose ``keys`` occur in ``right``, NULL matching NULL."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, "left_semi")
+
 
 def balanced_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                         name: str = "row_num", partitions: int | None = None) -> DataFrame:
@@ -25,17 +69,55 @@ def balanced_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str]
     any order among themselves."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols: list[Column] = [F.asc_nulls_first(c) for c in (*keys, *order)]
-    ranged = df.repartitionByRange(n, *sort_cols).withColumn("_pid", F.spark_partition_id())
+    ranged = _ranged(df, keys, order, n)
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy(*[F.asc_nulls_first(c) for c in order])))
     counts = ranged.groupBy("_pid", *keys).agg(F.count("*").alias("_n"))
     # Groups present in more than one partition: at most one per partition boundary.
     spanning = counts.groupBy(*keys).agg(F.count("*").alias("_parts")).where(F.col("_parts") > 1)
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (counts.join(spanning.drop("_parts"), list(keys), "left_semi")
+    offsets = (_semi_on_keys(counts, spanning.drop("_parts"), keys)
                .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
                .select("_pid", *keys, "_offset"))
-    joined = local.join(F.broadcast(offsets), ["_pid", *keys], "left") if keys else local
+    joined = _join_on_group(local, offsets, keys, "left") if keys else local
     return (joined.withColumn(name, (F.col("_local") + F.coalesce("_offset", F.lit(0))).cast("int"))
             .drop("_pid", "_local", "_offset"))
+
+
+def balanced_lag(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str],
+                 prefix: str = "prev_", partitions: int | None = None) -> DataFrame:
+    """``df`` plus ``prefix + c`` for each of ``cols``: that column of the previous row in
+    the same ``keys`` group, in ``order`` (ascending, NULL first); NULL on a group's
+    first row. ``order`` should make rows of a group distinct, or ties are broken
+    arbitrarily.
+
+    Like ``balanced_row_number``, the rows are range-partitioned on the grouping and
+    ordering columns together, so one huge group is split over many tasks in its sort
+    order. Each partition takes the previous row locally; the first row of a group in a
+    partition takes the group's last row from the nearest earlier partition holding it.
+    Only groups that span a partition boundary need that, at most one per boundary, so
+    the table of such tails is bounded by the partition count and is broadcast.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order_cols = [F.asc_nulls_first(c) for c in order]
+    ranged = _ranged(df, keys, order, n)
+    local_w = Window.partitionBy("_pid", *keys).orderBy(*order_cols)
+    local = ranged.withColumn("_first", F.row_number().over(local_w) == 1)
+    for c in cols:
+        local = local.withColumn(prefix + c, F.lag(c).over(local_w))
+    tails = (ranged.groupBy("_pid", *keys)
+             .agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_tail")))
+    spanning = (tails.groupBy(*keys).agg(F.count("*").alias("_parts"))
+                .where(F.col("_parts") > 1).drop("_parts"))
+    before = Window.partitionBy(*keys).orderBy("_pid")
+    carried = (_semi_on_keys(tails, spanning, keys)
+               .withColumn("_carried", F.lag("_tail").over(before))
+               .where(F.col("_carried").isNotNull())
+               .select("_pid", *keys, "_carried"))
+    joined = _join_on_group(local, carried, keys, "left")
+    for c in cols:
+        joined = joined.withColumn(
+            prefix + c,
+            F.when(F.col("_first"), F.col("_carried")[c]).otherwise(F.col(prefix + c)))
+    return joined.drop("_pid", "_first", "_carried")

@@ -39,8 +39,13 @@ def test_filters_reach_the_scan(spark, sf001):
 
 
 def test_duplicate_rows_range_partitions_hot_groups(spark, sf001):
+    # The rows are range-partitioned once and stored with their part number; numbering
+    # then runs per (part, key), so one key's rows are spread over many tasks.
     plan = _plan(CHECKED["duplicate_rows"][0](spark, sf001))
-    assert "rangepartitioning" in plan
+    assert "Scan ExistingRDD" in plan and "_pid" in plan.split("Scan ExistingRDD")[1].split("\n")[0]
+    windows = [line for line in plan.split("\n") if "Window [" in line]
+    numbering = [line for line in windows if "row_number" in line]
+    assert numbering and all("], [_pid" in line for line in numbering)
 
 
 def test_departed_filter_is_pushed_to_the_scan(spark, sf001):

@@ -6,7 +6,7 @@ The rows are made up for the tests.
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from aerolytics.operators.windows import balanced_row_number
+from aerolytics.operators.windows import balanced_lag, balanced_row_number
 
 
 def _plain(df, keys, order):
@@ -34,3 +34,18 @@ def test_empty_and_single_partition(spark):
     assert balanced_row_number(df.where("false"), ["k"], ["v"]).count() == 0
     got = {(r.k, r.v): r.row_num for r in balanced_row_number(df, ["k"], ["v"], partitions=1).collect()}
     assert got == {("a", 1): 1, ("a", 2): 2, ("b", 1): 1}
+
+
+def test_balanced_lag_equals_the_plain_window(spark):
+    hot = [("HOT", i, f"A{i % 7}") for i in range(4000)]
+    cold = [(f"T{i % 900}", i, f"B{i % 5}") for i in range(3000)]
+    nulls = [(None, i, None) for i in range(40)]
+    df = spark.createDataFrame(hot + cold + nulls, "k string, v bigint, x string")
+    w = Window.partitionBy("k").orderBy("v")
+    want = {(r.k, r.v): (r.prev_v, r.prev_x) for r in
+            df.withColumn("prev_v", F.lag("v").over(w)).withColumn("prev_x", F.lag("x").over(w)).collect()}
+    for parts in (1, 16, 64):
+        got = {(r.k, r.v): (r.prev_v, r.prev_x) for r in
+               balanced_lag(df, ["k"], ["v"], ["v", "x"], partitions=parts).collect()}
+        assert got == want
+    assert balanced_lag(df.where("false"), ["k"], ["v"], ["v"]).count() == 0
