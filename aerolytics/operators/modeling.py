@@ -45,8 +45,9 @@ def fit_delay_model(features: DataFrame, strengths: tuple[float, ...] = (1.0, 10
     ``strengths``, each the number of pseudo-observations a category's effect is
     shrunk towards the overall mean with; when the inputs carry no signal the chosen
     model stays close to the mean delay instead of fitting noise. Categories unseen in
-    training map to an extra slot. The normal equations are accumulated across the
-    cluster, one small matrix per task.
+    training map to an extra slot. Up to 4096 one-hot columns the normal equations are
+    accumulated across the cluster, one small matrix per task; a network with more
+    services or routes than that is fitted by L-BFGS instead, also distributed.
     """
     train = features.where(F.col("delay").isNotNull())
     stats = train.agg(F.count("*").alias("n"), F.stddev("delay").alias("sd")).first()
@@ -57,7 +58,7 @@ def fit_delay_model(features: DataFrame, strengths: tuple[float, ...] = (1.0, 10
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in cats], outputCol="features")
     regression = LinearRegression(featuresCol="features", labelCol="delay", predictionCol="prediction",
-                                  elasticNetParam=0.0, solver="normal", standardization=False)
+                                  elasticNetParam=0.0, solver="auto", standardization=False)
     pipeline = Pipeline(stages=[*indexers, encoder, assembler, regression])
     # Spark divides regParam by the label's standard deviation and averages the loss
     # over rows, so a shrinkage of k rows per category is regParam = k * sd / n.
