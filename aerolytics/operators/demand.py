@@ -51,21 +51,32 @@ def booking_lead_time(bookings: DataFrame, tickets: DataFrame, legs: DataFrame,
 
 
 def ticket_itineraries(tickets: DataFrame, legs: DataFrame, flights: DataFrame) -> DataFrame:
-    """Each ticket's legs in time order, with first departure and fare total."""
+    """Each ticket's legs in time order, with first departure and fare total.
+
+    Repeated identical legs are dropped inside the per-ticket aggregate: each ticket
+    collects the set of its distinct legs (partially, per task, before the shuffle), so
+    the leg table is shuffled once, on ticket_no, rather than once more for a separate
+    deduplication. The set is what the route needs anyway.
+    """
     f = flights.select("flight_id", wall_clock("scheduled_departure").alias("dep"),
                        F.concat_ws("-", "departure_airport", "arrival_airport").alias("hop"))
-    per_leg = distinct_legs(legs).select("ticket_no", "flight_id", "amount").join(f, "flight_id")
+    per_leg = legs.select("ticket_no", "flight_id", "fare_conditions", "amount").join(f, "flight_id")
     per_ticket = (per_leg.groupBy("ticket_no")
-                  .agg(F.count("*").alias("legs"),
-                       F.min("dep").alias("first_departure"),
-                       F.sum("amount").cast("bigint").alias("total_amount"),
-                       # Sort key: departure with NULL last, then flight_id.
-                       F.sort_array(F.collect_list(F.struct(
+                  .agg(F.min("dep").alias("first_departure"),
+                       # Sort key: departure with NULL last, then flight_id; the fare
+                       # columns keep legs that differ only in fare apart.
+                       F.sort_array(F.collect_set(F.struct(
                            F.col("dep").isNull().alias("k0"), F.col("dep").alias("k1"),
-                           F.col("flight_id").alias("k2"), F.col("hop").alias("hop")))).alias("_hops")))
+                           F.col("flight_id").alias("k2"), F.col("hop").alias("hop"),
+                           F.col("fare_conditions").alias("k3"), F.col("amount").alias("amount"))))
+                       .alias("_legs")))
     return (per_ticket.join(tickets.select("ticket_no", "book_ref"), "ticket_no", "left")
-            .select("ticket_no", "book_ref", "legs", "first_departure", "total_amount",
-                    F.col("_hops.hop").alias("route")))
+            .select("ticket_no", "book_ref",
+                    F.size("_legs").cast("bigint").alias("legs"),
+                    "first_departure",
+                    F.aggregate("_legs", F.lit(0).cast("bigint"),
+                                lambda acc, x: acc + x["amount"]).alias("total_amount"),
+                    F.col("_legs.hop").alias("route")))
 
 
 def frequent_passengers(tickets: DataFrame, legs: DataFrame, k: int = 100) -> DataFrame:
