@@ -87,7 +87,10 @@ def frequent_passengers(tickets: DataFrame, legs: DataFrame, k: int = 100) -> Da
                      .select("ticket_no", "passenger_id")
                      .join(per_ticket, "ticket_no", "left")
                      .groupBy("passenger_id")
-                     .agg(F.count_distinct("ticket_no").alias("tickets"),
+                     # A ticket number names one ticket, and the join keeps one row per
+                     # ticket, so counting rows counts distinct tickets without the extra
+                     # aggregation level a distinct count plans.
+                     .agg(F.count("*").alias("tickets"),
                           F.coalesce(F.sum("legs"), F.lit(0)).cast("bigint").alias("legs"),
                           F.coalesce(F.sum("spend"), F.lit(0)).cast("bigint").alias("spend")))
     return (per_passenger.orderBy(F.desc("legs"), F.desc("spend"), "passenger_id").limit(k))
