@@ -9,6 +9,8 @@ and lets a lost executor recompute only the current step.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,12 +40,15 @@ def reachability(flights: DataFrame, airports: DataFrame, max_hops: int | None =
     not seen before, so every pair is produced once, at its shortest distance.
     """
     edges = _freeze(route_edges(flights, airports).select("src", "dst"))
-    reach = _freeze(edges.select(F.col("src").alias("origin_airport"),
-                                 F.col("dst").alias("destination_airport"),
-                                 F.lit(1).alias("min_hops")))
-    frontier = reach
+    frontier = _freeze(edges.select(F.col("src").alias("origin_airport"),
+                                    F.col("dst").alias("destination_airport"),
+                                    F.lit(1).alias("min_hops")))
+    # Every round's new pairs are stored once; the pairs reached so far are the union
+    # of those stored rounds, read back rather than written again.
+    rounds = [frontier]
     hops = 1
     while max_hops is None or hops < max_hops:
+        reach = reduce(DataFrame.unionByName, rounds)
         step = (frontier.join(edges, frontier["destination_airport"] == edges["src"])
                 .select("origin_airport", F.col("dst").alias("destination_airport"))
                 .where(F.col("origin_airport") != F.col("destination_airport"))
@@ -53,10 +58,10 @@ def reachability(flights: DataFrame, airports: DataFrame, max_hops: int | None =
         step = _freeze(step)
         if step.isEmpty():
             break
-        reach = _freeze(reach.unionByName(step))
+        rounds.append(step)
         frontier = step
         hops += 1
-    return reach
+    return reduce(DataFrame.unionByName, rounds)
 
 
 def hub_rank(flights: DataFrame, airports: DataFrame, damping: float = 0.85,

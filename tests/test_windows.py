@@ -49,3 +49,14 @@ def test_balanced_lag_equals_the_plain_window(spark):
                balanced_lag(df, ["k"], ["v"], ["v", "x"], partitions=parts).collect()}
         assert got == want
     assert balanced_lag(df.where("false"), ["k"], ["v"], ["v"]).count() == 0
+
+
+def test_row_numbers_agree_across_many_parts_and_null_groups(spark):
+    hot = [("HOT", i) for i in range(4000)]
+    cold = [(f"T{i % 900}", i) for i in range(3000)]
+    nulls = [(None, i) for i in range(400)]
+    df = spark.createDataFrame(hot + cold + nulls, "k string, v bigint")
+    want = {(r.k, r.v): r.row_num for r in _plain(df, ["k"], ["v"]).collect()}
+    for parts in (16, 64):
+        got = {(r.k, r.v): r.row_num for r in balanced_row_number(df, ["k"], ["v"], partitions=parts).collect()}
+        assert got == want
