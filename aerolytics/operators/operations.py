@@ -156,3 +156,33 @@ def route_load_factor(flights: DataFrame, seats: DataFrame, passes: DataFrame) -
                  F.coalesce(F.sum("boarded"), F.lit(0)).cast("bigint").alias("boarded"))
             .withColumn("load_factor_pct", ratio_round("boarded", "seats_offered", factor=100))
             .orderBy(F.desc("load_factor_pct"), "departure_airport", "arrival_airport"))
+
+
+def route_class_capacity(flights: DataFrame, seats: DataFrame, legs: DataFrame) -> DataFrame:
+    """Seats offered against legs sold per route and booking class.
+
+    Operating flights are those not cancelled. Seats offered are the seats of the
+    class on each such flight's aircraft seat map; legs sold are the distinct legs of
+    the class on those flights. A class with sold legs but no seats on the route
+    (a class the aircraft does not have) keeps its legs with zero seats and a NULL
+    share. Legs are reduced per flight and class, and seat maps per aircraft and class,
+    before either meets the flights, so both joins are flight-sized.
+    """
+    operating = (flights.where(F.col("status") != "Cancelled")
+                 .select("flight_id", "departure_airport", "arrival_airport", "aircraft_code"))
+    class_seats = (seats.groupBy("aircraft_code", F.col("fare_conditions").alias("booking_class"))
+                   .agg(F.count("*").alias("seats")))
+    route = ["departure_airport", "arrival_airport", "booking_class"]
+    offered = (operating.join(class_seats, "aircraft_code")
+               .groupBy(*route)
+               .agg(F.count("*").alias("flights"), F.sum("seats").alias("seats_offered")))
+    sold = (flight_class_totals(legs).join(operating, "flight_id")
+            .groupBy(*route).agg(F.sum("legs").alias("legs_sold")))
+    zero = F.lit(0).cast("bigint")
+    return (offered.join(sold, route, "full_outer")
+            .select(*route,
+                    F.coalesce(F.col("flights").cast("bigint"), zero).alias("flights"),
+                    F.coalesce(F.col("seats_offered").cast("bigint"), zero).alias("seats_offered"),
+                    F.coalesce(F.col("legs_sold").cast("bigint"), zero).alias("legs_sold"))
+            .withColumn("sold_pct", ratio_round("legs_sold", "seats_offered", factor=100))
+            .orderBy(*route))

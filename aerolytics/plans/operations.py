@@ -148,3 +148,35 @@ LEFT JOIN {_BOARDED} b ON b.flight_id = f.flight_id
 WHERE {ts('f.actual_departure')} IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def route_class_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seats offered against legs sold per route and booking class."""
+    flights, seats, legs = read_tables(spark, data_dir, "flights", "seats", "ticket_flights")
+    return ops.route_class_capacity(flights, seats, legs)
+
+
+ROUTE_CLASS_CAPACITY_SQL = f"""
+WITH operating AS (SELECT * FROM flights WHERE status <> 'Cancelled'),
+offered AS (
+  SELECT f.departure_airport, f.arrival_airport, s.fare_conditions AS booking_class,
+         count(*) AS flights, sum(s.seats) AS seats_offered
+  FROM operating f
+  JOIN (SELECT aircraft_code, fare_conditions, count(*) AS seats FROM seats GROUP BY 1, 2) s
+    ON s.aircraft_code = f.aircraft_code
+  GROUP BY 1, 2, 3),
+sold AS (
+  SELECT f.departure_airport, f.arrival_airport, l.fare_conditions AS booking_class, count(*) AS legs_sold
+  FROM {LEGS} l JOIN operating f ON f.flight_id = l.flight_id
+  GROUP BY 1, 2, 3)
+SELECT coalesce(o.departure_airport, s.departure_airport) AS departure_airport,
+       coalesce(o.arrival_airport, s.arrival_airport) AS arrival_airport,
+       coalesce(o.booking_class, s.booking_class) AS booking_class,
+       CAST(coalesce(o.flights, 0) AS BIGINT) AS flights,
+       CAST(coalesce(o.seats_offered, 0) AS BIGINT) AS seats_offered,
+       CAST(coalesce(s.legs_sold, 0) AS BIGINT) AS legs_sold,
+       {half_up('coalesce(s.legs_sold, 0)', 'coalesce(o.seats_offered, 0)', 100)} AS sold_pct
+FROM offered o FULL OUTER JOIN sold s
+  ON o.departure_airport = s.departure_airport AND o.arrival_airport = s.arrival_airport
+ AND o.booking_class = s.booking_class
+"""

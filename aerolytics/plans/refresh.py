@@ -91,6 +91,7 @@ REPORT_STEPS: tuple[tuple[str, Job], ...] = (
     ("class_mismatch_legs", operations.class_mismatch_legs),
     ("seat_map_coverage", operations.seat_map_coverage),
     ("route_load_factor", operations.route_load_factor),
+    ("route_class_capacity", operations.route_class_capacity),
     ("tickets_by_weekday", demand.tickets_by_weekday),
     ("booking_size_distribution", demand.booking_size_distribution),
     ("booking_lead_time", demand.booking_lead_time),

@@ -84,6 +84,7 @@ CHECKED = {
     "connection_times": (demand.connection_times, demand.CONNECTION_TIMES_SQL),
     "passenger_repeat_routes": (demand.passenger_repeat_routes, demand.PASSENGER_REPEAT_ROUTES_SQL),
     "route_load_factor": (operations.route_load_factor, operations.ROUTE_LOAD_FACTOR_SQL),
+    "route_class_capacity": (operations.route_class_capacity, operations.ROUTE_CLASS_CAPACITY_SQL),
     "outbound_movements": (intermediates.outbound_movements, intermediates.OUTBOUND_MOVEMENTS_SQL),
     "airport_movements": (intermediates.airport_movements, intermediates.AIRPORT_MOVEMENTS_SQL),
     "airports_with_english_names": (intermediates.airports_with_english_names,

@@ -189,3 +189,13 @@ def test_connection_times(spark):
     b, c = rows["BBB"], rows["CCC"]
     assert (b.connections, b.broken_connections, b.tight_connections, b.min_ground_minutes) == (1, 0, 1, 45)
     assert (c.connections, c.broken_connections, c.avg_ground_minutes) == (1, 1, None)
+
+
+def test_route_class_capacity_skips_cancelled_flights_and_keeps_seatless_classes(spark):
+    flights = table(spark, "flights", [flight(1, craft="C01"), flight(2, craft="C01", status="Cancelled")])
+    seats = table(spark, "seats", [("C01", "1A", "Business"), ("C01", "2A", "Economy"), ("C01", "2B", "Economy")])
+    legs = table(spark, "ticket_flights", [("T1", 1, "Economy", 10), ("T1", 1, "Economy", 10),
+                                           ("T2", 1, "Comfort", 20), ("T3", 2, "Economy", 30)])
+    got = {r.booking_class: (r.flights, r.seats_offered, r.legs_sold, r.sold_pct)
+           for r in operations.route_class_capacity(flights, seats, legs).collect()}
+    assert got == {"Business": (1, 1, 0, 0.0), "Economy": (1, 2, 1, 50.0), "Comfort": (0, 0, 1, None)}
