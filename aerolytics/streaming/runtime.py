@@ -78,16 +78,65 @@ def run_changelog(updates: DataFrame, checkpoint: str, output: str) -> None:
     query.awaitTermination()
 
 
+# A changelog is folded into a snapshot once this many batches follow the last one.
+SNAPSHOT_EVERY = 50
+
+
+def _child_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly inside ``path`` (a listing, no data is read)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+
+
+def _numbered(names: list[str], prefix: str) -> list[int]:
+    return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit())
+
+
+def _complete_snapshots(spark: SparkSession, output: str) -> list[int]:
+    """Batch numbers of the snapshots whose write finished (Spark's ``_SUCCESS`` marker)."""
+    jvm = spark.sparkContext._jvm
+    done = []
+    for upto in _numbered(_child_dirs(spark, f"{output}/snapshots"), "upto="):
+        p = jvm.org.apache.hadoop.fs.Path(f"{output}/snapshots/upto={upto}/_SUCCESS")
+        if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+            done.append(upto)
+    return done
+
+
 def latest_per_key(spark: SparkSession, output: str, keys: Sequence[str],
-                   values: Sequence[str], schema: str) -> DataFrame:
-    """The current result of a changelog: the newest row of each key."""
+                   values: Sequence[str], schema: str, snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
+    """The current result of a changelog: the newest row of each key.
+
+    The newest complete snapshot holds each key's row as of some batch, with that
+    batch's number; only the batches after it are read (a partition filter on
+    ``batch_id``), so the read does not grow with the life of the stream. When at least
+    ``snapshot_every`` batches follow the last snapshot, the current result is written
+    as a new snapshot in a folder of its own. An interrupted snapshot lacks Spark's
+    ``_SUCCESS`` marker and is never read; nothing is deleted or overwritten.
+    """
     path = f"{output}/changes"
-    if not _is_dir(spark, path):
+    batches = _numbered(_child_dirs(spark, path), "batch_id=")
+    if not batches:
         return spark.createDataFrame([], schema)
-    changes = spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
-    latest = changes.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), "batch_id").alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
+    snapshots = _complete_snapshots(spark, output)
+    upto = snapshots[-1] if snapshots else -1
+    full = f"{schema}, batch_id bigint"
+    rows = spark.read.schema(full).parquet(path).where(F.col("batch_id") > upto)
+    if snapshots:
+        rows = spark.read.schema(full).parquet(f"{output}/snapshots/upto={upto}").unionByName(rows)
+    latest = (rows.groupBy(*keys)
+              .agg(F.max_by(F.struct(*values), "batch_id").alias("v"), F.max("batch_id").alias("batch_id"))
+              .select(*keys, *[F.col(f"v.{v}").alias(v) for v in values], "batch_id"))
+    newer = [b for b in batches if b > upto]
+    target = f"{output}/snapshots/upto={batches[-1]}"
+    if len(newer) >= snapshot_every and not _is_dir(spark, target):
+        latest.write.parquet(target)
+        latest = spark.read.schema(full).parquet(target)
+    return latest.select(*keys, *values)
 
 
 def run_append(rows: DataFrame, checkpoint: str, output: str) -> None:

@@ -83,3 +83,37 @@ def test_airport_traffic_resumes_and_empty_stream(spark, sf001, scratch):
     expected = duckdb.connect().execute(jobs.AIRPORT_DAILY_TRAFFIC_SQL.replace(
         "FROM flights", f"FROM '{sf001}/flights.parquet'")).fetchall()
     assert sorted(tuple(r) for r in got) == sorted(expected)
+
+
+def test_changelog_snapshots_keep_the_newest_row_per_key(spark, scratch):
+    # Made-up changelog: batch b updates keys b % 3 and 5 with value 10 * b.
+    from aerolytics.streaming.runtime import latest_per_key
+
+    schema = "k int, v bigint"
+    out = f"{scratch}/log"
+
+    def write(b):
+        spark.createDataFrame([(b % 3, 10 * b), (5, 10 * b)], schema).write.parquet(
+            f"{out}/changes/batch_id={b}")
+
+    def expected(last):
+        newest = {}
+        for b in range(last + 1):
+            newest[b % 3] = 10 * b
+            newest[5] = 10 * b
+        return newest
+
+    for b in range(5):
+        write(b)
+    got = {r.k: r.v for r in latest_per_key(spark, out, ["k"], ["v"], schema, snapshot_every=3).collect()}
+    assert got == expected(4)
+    assert os.path.exists(f"{out}/snapshots/upto=4/_SUCCESS")
+    for b in range(5, 7):
+        write(b)
+    got = {r.k: r.v for r in latest_per_key(spark, out, ["k"], ["v"], schema, snapshot_every=3).collect()}
+    assert got == expected(6)
+    assert not os.path.exists(f"{out}/snapshots/upto=6")
+    # An interrupted snapshot (no _SUCCESS marker) is ignored.
+    os.makedirs(f"{out}/snapshots/upto=9")
+    got = {r.k: r.v for r in latest_per_key(spark, out, ["k"], ["v"], schema, snapshot_every=3).collect()}
+    assert got == expected(6)
