@@ -1,5 +1,6 @@
 """Laws that tie the reports together."""
 
+import duckdb
 import pytest
 
 from aerolytics.plans import audit, demand, intermediates, revenue
@@ -56,3 +57,27 @@ def test_intermediate_tables_add_up(spark, sf001, totals):
     assert chain <= totals
     boarded = intermediates.flight_boardings(spark, sf001)
     assert boarded.count() == flights.count()
+
+
+def test_airport_credit_adds_up(spark, sf001):
+    # Each flight with sales is credited once to each distinct endpoint that is a known
+    # airport; movements count every flight once at each known end.
+    con = duckdb.connect()
+    known = f"(SELECT airport_code FROM '{sf001}/airports_data.parquet')"
+    legs = f"(SELECT DISTINCT * FROM '{sf001}/ticket_flights.parquet')"
+    credited, outbound, inbound = con.execute(f"""
+        WITH sales AS (SELECT flight_id, sum(amount) AS revenue FROM {legs} GROUP BY 1),
+        f AS (SELECT flight_id, departure_airport IN {known} AS dep_known,
+                     arrival_airport IN {known} AS arr_known,
+                     departure_airport = arrival_airport AS loop
+              FROM '{sf001}/flights.parquet')
+        SELECT (SELECT sum(s.revenue * (CAST(f.dep_known AS INT) + CAST(f.arr_known AND NOT f.loop AS INT)))
+                FROM f JOIN sales s USING (flight_id)),
+               (SELECT count(*) FILTER (WHERE dep_known) FROM f),
+               (SELECT count(*) FILTER (WHERE arr_known) FROM f)""").fetchone()
+    rows = revenue.airport_summary(spark, sf001).collect()
+    assert sum(r.total_revenue or 0 for r in rows) == credited
+    assert sum(r.outbound_flights for r in rows) == outbound
+    assert sum(r.inbound_flights for r in rows) == inbound
+    ends = intermediates.airport_endpoint_sales(spark, sf001).collect()
+    assert sum(r.total_revenue or 0 for r in ends) == credited
