@@ -52,3 +52,26 @@ def test_departed_filter_is_pushed_to_the_scan(spark, sf001):
     plan = CHECKED["route_delays"][0](spark, sf001)._jdf.queryExecution().executedPlan().toString()
     pushed = [line for line in plan.split("\n") if "PushedFilters" in line][0]
     assert "IsNotNull(actual_departure)" in pushed and "Not(EqualTo(actual_departure" in pushed
+
+
+def test_connection_times_splits_hot_tickets(spark, sf001):
+    # The previous leg is taken per (part, ticket): no window gathers a whole ticket.
+    plan = _plan(CHECKED["connection_times"][0](spark, sf001))
+    lags = [line for line in plan.split("\n") if "Window [" in line and "lag(" in line]
+    assert lags and all("], [_pid" in line for line in lags)
+
+
+def test_passenger_sketch_reads_legs_without_deduplicating(spark, sf001):
+    from aerolytics.plans import approx
+
+    plan = _plan(approx.approx_distinct_passengers_by_airport(spark, sf001))
+    aggregates = [line for line in plan.split("\n") if "HashAggregate(" in line]
+    assert aggregates and all("approx_count_distinct" in line for line in aggregates)
+
+
+def test_reference_check_scans_each_table_at_most_twice(spark, sf001):
+    # Once as a child holding references, once as a parent of others.
+    plan = _plan(CHECKED["referential_integrity"][0](spark, sf001))
+    scans = [line for line in plan.split("\n") if "FileScan" in line]
+    for table in ("flights", "ticket_flights", "tickets"):
+        assert 1 <= sum(f"/{table}.parquet" in line for line in scans) <= 2, table
