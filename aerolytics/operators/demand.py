@@ -32,11 +32,12 @@ def booking_lead_time(bookings: DataFrame, tickets: DataFrame, legs: DataFrame,
     """Bookings by whole days between booking and their first scheduled departure.
 
     The earliest departure is reduced per ticket, then per booking, so the join to
-    bookings is booking-sized.
+    bookings is booking-sized. A minimum is unchanged by repeated legs, so the legs need
+    no deduplication shuffle first.
     """
     dep = flights.select("flight_id", wall_clock("scheduled_departure").alias("dep")).where(
         F.col("dep").isNotNull())
-    per_ticket = (distinct_legs(legs).select("ticket_no", "flight_id")
+    per_ticket = (legs.select("ticket_no", "flight_id")
                   .join(dep, "flight_id")
                   .groupBy("ticket_no").agg(F.min("dep").alias("dep")))
     per_booking = (per_ticket.join(tickets.select("ticket_no", "book_ref"), "ticket_no")
@@ -108,7 +109,7 @@ def connection_times(tickets: DataFrame, legs: DataFrame, flights: DataFrame) ->
     f = flights.select("flight_id", "departure_airport", "arrival_airport",
                        wall_clock("scheduled_departure").alias("dep"),
                        wall_clock("scheduled_arrival").alias("arr"))
-    per_leg = (distinct_legs(legs).select("ticket_no", "flight_id").distinct()
+    per_leg = (legs.select("ticket_no", "flight_id").distinct()
                .join(f, "flight_id")
                .where(F.col("dep").isNotNull()))
     # Consecutive legs of a ticket; a ticket number holding a large share of the legs
