@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -21,13 +20,19 @@ RECOMMENDED_CONF: dict[str, str] = {
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "aerolytics") -> SparkSession:
-    """Create or reuse a session with the recommended settings."""
+                  app_name: str = "aerolytics", checkpoint_dir: str | None = None) -> SparkSession:
+    """Create or reuse a session with the recommended settings.
+
+    ``checkpoint_dir`` names the shared folder for checkpoints and intermediate tables.
+    Spark reads it when the session starts, so it has no effect on a running session.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
@@ -38,24 +43,16 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 def work_root(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and written tables.
 
-    The folder is the cluster's ``spark.checkpoint.dir``. Only a local session with no
-    such setting gets a fresh temporary folder of its own; on a cluster a missing
-    setting is an error, because a machine-local folder would not survive the loss of
-    that machine.
+    The folder is the one that ``spark.checkpoint.dir`` names. Where that is unset, a
+    folder inside the session's warehouse serves, which every executor reaches as well;
+    a machine-local temporary folder never does.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = context.getConf().get("spark.checkpoint.dir") or context.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir must name a shared folder for this job to run"
-            )
-        root = tempfile.mkdtemp(prefix="aerolytics-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

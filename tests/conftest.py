@@ -12,10 +12,8 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 def spark():
     from aerolytics.session import build_session
 
-    session = build_session("local[8]", 8, app_name="aerolytics-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="aerolytics-test-"))
-    yield session
+    yield build_session("local[8]", 8, app_name="aerolytics-tests",
+                        checkpoint_dir=tempfile.mkdtemp(prefix="aerolytics-test-"))
 
 
 @pytest.fixture(scope="session")
