@@ -62,14 +62,15 @@ def measured(docs: DataFrame, text_col: str = "text", host_col: str = "source")
     q = F.col("quality")
     failed = (q["n_words"] < MIN_WORDS) | (q["n_repeat_words"] > MAX_REPEATED * q["n_words"])
     return (rows.withColumns({"words": words_of(F.col("text")), "lines": lines})
-            .select("row", "host", F.struct(
+            # Exploding an array of one keeps later filters from repeating this work.
+            .select("row", "host", F.explode(F.array(F.struct(
                 F.size("words").cast("long").alias("n_words"),
                 F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
                 lost("[#*$%&|<>]").cast("long").alias("n_symbols"),
                 (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
                 _repeated_words("words").cast("long").alias("n_repeat_words"),
                 F.size("lines").cast("long").alias("n_lines"),
-                lost(r"\p{Lu}").cast("long").alias("n_capitals")).alias("quality"))
+                lost(r"\p{Lu}").cast("long").alias("n_capitals")))).alias("quality"))
             .withColumn("base_failed", failed))
 
 

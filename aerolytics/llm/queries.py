@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolytics.llm import exact_dedup, licenses, mixing, packing, quality
+from aerolytics.llm import exact_dedup, licenses, lines, mixing, packing, passages, personal_data, quality, urls
+from aerolytics.llm import near_duplicates as duplicates
 from aerolytics.llm.text import stored
 
 
@@ -59,3 +60,47 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.packed(_table(spark, data_dir, "documents")).select(
         F.col("id").alias("doc_id"), "piece", "start", "length", F.col("crc32").alias("ids_crc32"),
         "sequence_id", "offset")
+
+
+#: What is known beforehand about parts of the web; a longer entry overrules a shorter one.
+URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
+             ("block", "net/es/"), ("block", "net/fr/")]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block the URL of every page."""
+    return urls.judged_urls(_table(spark, data_dir, "pages"), URL_RULES).select(
+        "row.page_id", "host", "path", "rule", "verdict", "badness")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data."""
+    found = personal_data.personal_spans(_table(spark, data_dir, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of_kind = lambda kind: F.array_sort(F.filter(F.concat("base", "added"), lambda s: s["kind"] == kind))
+    every = F.concat(*[of_kind(kind) for kind in personal_data.KINDS])
+    return found.select(F.col("id").alias("doc_id"), *map(count, personal_data.KINDS),
+                        F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"), listed(every).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the passages that stand earlier in the corpus."""
+    found = passages.repeated_passages(_table(spark, data_dir, "documents")).withColumn("kept", passages.remaining_words())
+    n = F.size("words").cast("long")
+    return found.select(F.col("id").alias("doc_id"), n.alias("n_words"), (n - F.size("kept")).alias("n_removed"),
+                        F.sha2(F.array_join("kept", " ").cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    return duplicates.near_duplicates(_table(spark, data_dir, "documents")).select(
+        F.col("id").alias("doc_id"), "n_shingles", "component_id")
+
+
+def near_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without lines that nearly repeat an earlier one."""
+    found = lines.near_lines(_table(spark, data_dir, "documents"))
+    return found.select("row.doc_id", F.size(F.split("text", "\n")).cast("long").alias("n_lines"),
+                        F.size("gone").cast("long").alias("n_removed"),
+                        F.sha2(lines.remaining_text().cast("binary"), 256).alias("kept_sha256"))

@@ -1,4 +1,4 @@
-"""Text conventions that the corpus operators share."""
+"""Text conventions and Spark helpers that the corpus operators share."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from aerolytics.session import work_root
 
 #: White space between words: the space and the ASCII control characters tab to carriage return.
 SPACE = r"\x20\x09-\x0D"
+#: Rows of a table that may be sent to every executor.
+SMALL = 3_000_000
 
 
 def text_of(column: str) -> Column:
@@ -25,3 +27,29 @@ def stored(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back from there."""
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def small_or_not(df: DataFrame, size: Column | None = None) -> DataFrame:
+    """The stored table ``df``, marked for broadcast if it is small enough for that.
+
+    ``size`` counts the values of a row that holds arrays. A larger table stays as it is,
+    and Spark joins it by a shuffle.
+    """
+    total = df.agg(F.sum(F.lit(1) if size is None else size)).first()[0] or 0
+    return F.broadcast(df) if total <= SMALL else df
+
+
+def identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``row``, ``id``, ``tag``, ``text``: each row whole, and its id and text once more.
+
+    The tag tells texts of one id apart. It is 0 as long as no id repeats. Rows that repeat
+    both id and text are the same document. A missing id is an id like any other.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), text_of(text_col).alias("text"))
+    unique = rows.groupBy("id").count().where("count > 1").isEmpty()
+    return rows.select("row", "id", (F.lit(0) if unique else F.xxhash64("text")).cast("long").alias("tag"), "text")
+
+
+def same_row(a: str, b: str) -> Column:
+    """Whether the aliased tables ``a`` and ``b`` mean the same document."""
+    return F.col(f"{a}.id").eqNullSafe(F.col(f"{b}.id")) & (F.col(f"{a}.tag") == F.col(f"{b}.tag"))
