@@ -7,8 +7,11 @@ the base. Everything is arithmetic modulo 2**64; a final mix spreads the bits.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _BYTE_BASE, WORD_BASES = 0x9E3779B97F4A7C15, (0xD1342543DE82EF95, 0xA0761D6478BD642F)
 _BYTES = np.random.default_rng(7).integers(1, 2**63, 256, "uint64")
@@ -17,6 +20,22 @@ _SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
 _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
+#: Bytes of text that are hashed at once; the arithmetic takes about fifty times as much memory.
+AT_ONCE = 1 << 20
+
+
+def parts(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in order, as batches with few bytes of text each."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype("int64"))
+        start = 0
+        while start < len(ends):
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + AT_ONCE, "right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """``x`` with every bit spread over all bits; different values stay different."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -49,7 +49,7 @@ def _prefix(n: int, share: float) -> int:
 
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every document's set as a node: its hash, size and bitmap."""
-    for batch in batches:
+    for batch in hashing.parts(batches):
         node, size, bits = [], [], []
         for own in _sets(batch):
             node.append(int(np.bitwise_xor.reduce(hashing.mix(own)).view("int64")) if len(own) else None)
@@ -64,7 +64,7 @@ def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The first three tenths of every set by hash; later common ones make room for them."""
-    for batch in batches:
+    for batch in hashing.parts(batches):
         firsts = [own[:_prefix(len(own), 0.3)] for own in _sets(batch)]
         yield pa.RecordBatch.from_pydict({"shingle": pa.array(np.concatenate(firsts).view("int64"))})
 
@@ -95,7 +95,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     common = np.sort(np.array([r[0] for r in repeated.where(F.col("count") >= least).select("shingle").collect()], "int64").view("uint64"))
 
     def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in hashing.parts(batches):
             node, shingle, size, counted = [], [], [], []
             for name, own in zip(batch.column("node").to_pylist(), _sets(batch), strict=True):
                 at = np.searchsorted(common, own)
@@ -144,7 +144,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The whole set of every text."""
-    for batch in batches:
+    for batch in hashing.parts(batches):
         own = list(_sets(batch))
         ends = np.cumsum([0, *map(len, own)]).astype("int32")
         yield pa.RecordBatch.from_pydict({

@@ -40,7 +40,7 @@ def _anchored(rows: DataFrame, width: int, gram: int, with_windows: bool) -> Dat
     span = width - gram + 1
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in hashing.parts(batches):
             words, bounds = hashing.words(batch.column("text"))
             hashes, starts = hashing.windows(words, bounds, width)
             if not len(starts):

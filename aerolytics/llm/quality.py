@@ -92,7 +92,7 @@ def host_rates(rows: DataFrame) -> DataFrame:
     failed = F.col("base_failed")
     for fails, _ in _rules():
         failed = failed | fails
-    hosts = rows.groupBy("host").agg(F.count("*").alias("n"), F.count_if(failed).alias("failed"))
+    hosts = stored(rows.groupBy("host").agg(F.count("*").alias("n"), F.count_if(failed).alias("failed")))
     share = F.col("failed") / F.col("n")
     chance = F.col("mean") * (1 - F.col("mean"))
     prior = (hosts.agg(F.avg(share).alias("mean"), F.coalesce(F.var_samp(share), F.lit(0.0)).alias("variance"),
@@ -121,4 +121,4 @@ def judged(rows: DataFrame, hosts: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame, text_col: str = "text", host_col: str = "source") -> DataFrame:
     """The rows of ``docs`` that pass, with their columns unchanged."""
     rows = measured(docs, text_col, host_col)
-    return judged(rows, stored(host_rates(rows))).where("kept").select("row.*")
+    return judged(rows, host_rates(rows)).where("kept").select("row.*")
