@@ -11,14 +11,17 @@ the first occurrence in the corpus stays.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolytics.llm.linking import classes
-from aerolytics.llm.text import identified, same_row, small_or_not, stored
+from aerolytics.llm.text import among, identified, same_row, small_or_not, small_set, stored
 
 #: Edits that lines of a class may be apart, and the shortest line that is compared.
 EDITS, SHORTEST = 2, 25
@@ -75,10 +78,6 @@ def segment_keys(line: str, edits: int) -> set[int]:
     return keys
 
 
-def _signed(x: int) -> int:
-    return x - (1 << 64) if x >> 63 else x
-
-
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
@@ -99,15 +98,22 @@ def near_lines(docs: DataFrame, edits: int = EDITS, id_col: str = "doc_id", text
     places = rows.select("id", "tag", F.posexplode(_lines(F.col("text"))).alias("nth", "line")).where(_long_enough(F.col("line")))
     places = places.withColumn("node", F.xxhash64("line"))
 
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = dict(zip(batch.column("node").to_pylist(), batch.column("line").to_pylist(), strict=True))
-            pairs = [(_signed(key), node) for node, line in own.items() for key in segment_keys(line, edits)]
-            yield pa.RecordBatch.from_pydict({"key": pa.array([p[0] for p in pairs], pa.int64()), "node": pa.array([p[1] for p in pairs], pa.int64())})
-
-    keys = places.select("node", "line").mapInArrow(keyed, "key long, node long")
-    shared = keys.groupBy("key").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x <> y").select("key")
-    keys = keys.join(small_or_not(stored(shared)), "key")
+    def keyed(known: Broadcast | None) -> DataFrame:
+        def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                lines = dict(zip(batch.column("node").to_pylist(), batch.column("line").to_pylist(), strict=True))
+                sets = [segment_keys(line, edits) for line in lines.values()]
+                key = np.fromiter(chain.from_iterable(sets), "uint64").view("int64")
+                node = np.repeat(np.fromiter(lines, "int64"), [len(own) for own in sets])
+                stay = among(key, known.value) if known else np.ones(len(key), bool)
+                yield pa.RecordBatch.from_pydict({"key": pa.array(key[stay]), "node": pa.array(node[stay])})
+
+        return places.select("node", "line").mapInArrow(keys_of, "key long, node long")
+
+    # Most keys belong to one line and need no second look.
+    shared = stored(keyed(None).groupBy("key").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x <> y").select("key"))
+    known = small_set(shared)
+    keys = keyed(known) if known else keyed(None).join(shared, "key")
 
     def linked(pairs: DataFrame) -> DataFrame:
         def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -53,7 +53,7 @@ def classes(keys: DataFrame, linked: Callable[[DataFrame], DataFrame]) -> DataFr
     that link.
     """
     keys = stored(keys.distinct())
-    pivots = keys.groupBy("key").agg(F.min("node").alias("a")).alias("p")
+    pivots = keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("z")).where("a <> z").drop("z")
     stars = stored(keys.join(pivots, "key").where("node <> a").select("a", F.col("node").alias("b")).distinct())
     links = stored(linked(stars))
     found = components(links)

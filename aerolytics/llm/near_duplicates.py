@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 
 from aerolytics.llm import hashing
 from aerolytics.llm.linking import classes
-from aerolytics.llm.text import identified, small_or_not, stored
+from aerolytics.llm.text import among, identified, small_or_not, small_set, stored
 
 #: Words of a shingle, and the overlap in percent from which two sets link.
 SHINGLE, PERCENT = 5, 80
 #: A shingle is common from this share of all documents on, and from this many at least.
-COMMON_SHARE, COMMON_LEAST = 0.001, 50
+COMMON_SHARE, COMMON_LEAST = 0.0001, 20
 _BITS = 512
 
 
@@ -92,31 +92,33 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     least = max(COMMON_LEAST, int(COMMON_SHARE * sets.count()))
     counts = texts(picked).select("text").mapInArrow(_first_shingles, "shingle long").groupBy("shingle").count()
     repeated = stored(counts.where("count > 1"))
-    common = np.sort(np.array([r[0] for r in repeated.where(F.col("count") >= least).select("shingle").collect()], "int64").view("uint64"))
+    # Of shingles so common there are a few thousand for each in a text, at any size of the corpus.
+    common = np.sort(repeated.where(F.col("count") >= least).select("shingle").toArrow().column(0).to_numpy())
+    known = small_set(repeated.select("shingle"))
 
     def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in hashing.parts(batches):
             node, shingle, size, counted = [], [], [], []
             for name, own in zip(batch.column("node").to_pylist(), _sets(batch), strict=True):
-                at = np.searchsorted(common, own)
-                often = np.zeros(len(own), bool) if not len(common) else common[np.minimum(at, len(common) - 1)] == own
-                first = np.argsort(often, kind="stable")[:_prefix(len(own), 1 - PERCENT / 100)]
-                shingle.append(own[first])
-                counted.append(first < _prefix(len(own), 0.3))
-                node.append(np.full(len(first), name))
-                size.append(np.full(len(first), len(own)))
+                first = np.argsort(among(own.view("int64"), common), kind="stable")[:_prefix(len(own), 1 - PERCENT / 100)]
+                before, own = first < _prefix(len(own), 0.3), own.view("int64")
+                # What was counted and does not repeat meets nothing.
+                stay = ~before | among(own[first], known.value) if known else np.ones(len(first), bool)
+                shingle.append(own[first][stay])
+                counted.append(before[stay])
+                node.append(np.full(int(stay.sum()), name))
+                size.append(np.full(int(stay.sum()), len(own)))
             yield pa.RecordBatch.from_pydict({
-                "shingle": pa.array(np.concatenate(shingle).view("int64")), "counted": pa.array(np.concatenate(counted)),
+                "shingle": pa.array(np.concatenate(shingle)), "counted": pa.array(np.concatenate(counted)),
                 "node": pa.array(np.concatenate(node).astype("int64")), "n": pa.array(np.concatenate(size).astype("int64"))})
 
     places = texts(picked).mapInArrow(tiles, "shingle long, counted boolean, node long, n long")
-    places = places.join(small_or_not(repeated.select("shingle", F.lit(True).alias("again"))), "shingle", "left").where("again or not counted")
+    if not known:
+        places = places.join(repeated.select("shingle", F.lit(True).alias("again")), "shingle", "left").where("again or not counted")
     # Sets that link differ by one band at most, so each also stands in the next band's tile.
     band = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100.0 / PERCENT)) + 1e-9)
     keys = places.select(F.explode(F.array(band, band + 1)).alias("band"), "shingle", "node").select(
         F.xxhash64("band", "shingle").alias("key"), "node")
-    shared = keys.groupBy("key").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x <> y").select("key")
-    keys = keys.join(small_or_not(stored(shared)), "key")
 
     def linked(pairs: DataFrame) -> DataFrame:
         side = lambda of, name: of.select(*[F.col(c).alias(name if c == "node" else f"{c}_{name}") for c in of.columns])

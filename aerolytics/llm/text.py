@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +41,24 @@ def small_or_not(df: DataFrame, size: Column | None = None) -> DataFrame:
     return F.broadcast(df) if total <= SMALL else df
 
 
+def small_set(df: DataFrame) -> Broadcast | None:
+    """The only column of the stored table ``df``, a long, as a sorted array on every executor.
+
+    None if the table is too large to be sent there; it must be joined then.
+    """
+    if df.count() > SMALL:
+        return None
+    values = df.toArrow().column(0).combine_chunks().to_numpy(zero_copy_only=False).astype("int64")
+    return df.sparkSession.sparkContext.broadcast(np.sort(values))
+
+
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which of ``values`` occur in the sorted array ``known``."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``row``, ``id``, ``tag``, ``text``: each row whole, and its id and text once more.
 
