@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolytics.llm import exact_dedup, licenses, lines, mixing, packing, passages, personal_data, quality, urls
@@ -42,15 +42,19 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
                    F.when(F.size("phrases") > 0, 0.5).otherwise(0.0)).cast("double").alias("score"))
 
 
-#: The hub that most documents come from counts as a domain of its own.
-DOMAIN = F.when(F.col("source") == "src0", "hub").when(F.col("source").isNotNull(), "sites")
 #: Weights of the domains and of the languages within them; 1 where none is given.
 WEIGHTS = {("hub",): 1.0, ("sites",): 3.0, ("hub", "en"): 2.0, ("sites", "en"): 2.0}
 
 
+def source_levels() -> dict[str, Column]:
+    """Domain, language and site; the hub that most documents come from is its own domain."""
+    domain = F.when(F.col("source") == "src0", "hub").when(F.col("source").isNotNull(), "sites")
+    return {"domain": domain, "language": F.col("lang"), "site": F.col("source")}
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every use of a document in a mix with target weights by domain, language and source."""
-    levels = {"domain": DOMAIN, "language": F.col("lang"), "site": F.col("source")}
+    levels = source_levels()
     return mixing.mixed(_table(spark, data_dir, "documents"), levels, WEIGHTS).select(
         "row.doc_id", *levels, "tokens", "epoch")
 

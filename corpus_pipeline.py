@@ -10,10 +10,9 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aerolytics.llm import lines, mixing, near_duplicates, packing, quality
-from aerolytics.llm.queries import DOMAIN, WEIGHTS
+from aerolytics.llm.queries import WEIGHTS, source_levels
 from aerolytics.session import job_dir
 
 
@@ -34,8 +33,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in the proportions wanted; one that is used twice has two rows."""
-    levels = {"domain": DOMAIN, "language": F.col("lang"), "site": F.col("source")}
-    return mixing.mixed(docs, levels, WEIGHTS, max_epochs=2).select("row.*")
+    return mixing.mixed(docs, source_levels(), WEIGHTS, max_epochs=2).select("row.*")
 
 
 def sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
