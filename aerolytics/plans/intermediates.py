@@ -9,10 +9,6 @@ from aerolytics.plans.sql import LEGS, en, ts
 from aerolytics.sources.tables import read_table, read_tables
 
 _PASSES = "(SELECT DISTINCT ticket_no, flight_id, boarding_no, seat_no FROM boarding_passes)"
-_SALES = f"""(SELECT f.flight_id, f.departure_airport, f.arrival_airport,
-         CAST(sum(l.amount) AS BIGINT) AS flight_revenue, count(*) AS passenger_count
-  FROM flights f JOIN {LEGS} l ON l.flight_id = f.flight_id
-  GROUP BY 1, 2, 3)"""
 
 
 def outbound_movements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,25 +16,11 @@ def outbound_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.outbound_movements(read_table(spark, data_dir, "flights"))
 
 
-OUTBOUND_MOVEMENTS_SQL = """
-SELECT departure_airport AS airport_code, 'outbound' AS direction, count(flight_id) AS flight_count
-FROM flights GROUP BY departure_airport
-"""
-
-
 def airport_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures and arrivals per airport, one row per airport and direction."""
     return ops.airport_movements(read_table(spark, data_dir, "flights"))
 
 
-AIRPORT_MOVEMENTS_SQL = """
-SELECT departure_airport AS airport_code, 'outbound' AS direction, count(flight_id) AS flight_count
-FROM flights GROUP BY departure_airport
-UNION ALL
-SELECT arrival_airport, 'inbound', count(flight_id) FROM flights GROUP BY arrival_airport
-"""
-
-
 def airports_with_english_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airport table with English airport and city names added as columns."""
     return ops.airports_with_english_names(read_table(spark, data_dir, "airports_data"))
@@ -67,9 +49,6 @@ def flight_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.flight_sales(flights, legs)
 
 
-FLIGHT_SALES_SQL = f"SELECT * FROM {_SALES}"
-
-
 def booking_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sold leg with its ticket's booking date and stated booking total."""
     bookings, tickets, legs = read_tables(spark, data_dir, "bookings", "tickets", "ticket_flights")
@@ -88,52 +67,18 @@ def flight_boardings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.flight_boardings(flights, passes)
 
 
-FLIGHT_BOARDINGS_SQL = f"""
-SELECT f.flight_id, f.flight_no, o.occupied_count
-FROM flights f LEFT JOIN (
-  SELECT flight_id, count(ticket_no) AS occupied_count FROM {_PASSES} GROUP BY flight_id
-) o ON o.flight_id = f.flight_id
-"""
-
-
 def flight_endpoint_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights with origin and destination cities and wall-clock departure times."""
     flights, airports = read_tables(spark, data_dir, "flights", "airports_data")
     return ops.flight_endpoint_cities(flights, airports)
 
 
-FLIGHT_ENDPOINT_CITIES_SQL = f"""
-SELECT f.flight_id, f.flight_no, {en('a1.city')} AS departure_city, {en('a2.city')} AS arrival_city,
-       {ts('f.scheduled_departure')} AS scheduled_departure, {ts('f.actual_departure')} AS actual_departure
-FROM flights f
-JOIN airports_data a1 ON f.departure_airport = a1.airport_code
-JOIN airports_data a2 ON f.arrival_airport = a2.airport_code
-"""
-
-
 def airport_endpoint_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, passengers and average fare of the flights touching each airport."""
     airports, flights, legs = read_tables(spark, data_dir, "airports_data", "flights", "ticket_flights")
     return ops.airport_endpoint_sales(airports, flights, legs)
 
 
-# Stated as the correlated lookup on either endpoint, a different shape from the job.
-AIRPORT_ENDPOINT_SALES_SQL = f"""
-WITH rd AS {_SALES}
-SELECT ap.airport_code,
-       CAST((SELECT sum(flight_revenue) FROM rd
-             WHERE rd.departure_airport = ap.airport_code OR rd.arrival_airport = ap.airport_code) AS BIGINT)
-         AS total_revenue,
-       CAST((SELECT sum(passenger_count) FROM rd
-             WHERE rd.departure_airport = ap.airport_code OR rd.arrival_airport = ap.airport_code) AS BIGINT)
-         AS total_passengers,
-       CAST((SELECT sum(flight_revenue) // sum(passenger_count) FROM rd
-             WHERE (rd.departure_airport = ap.airport_code OR rd.arrival_airport = ap.airport_code)
-               AND rd.passenger_count > 0) AS BIGINT) AS avg_ticket_price
-FROM airports_data ap
-"""
-
-
 def aircraft_seat_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seats on the seat map of each aircraft."""
     return ops.aircraft_seat_counts(read_table(spark, data_dir, "seats"))

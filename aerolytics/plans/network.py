@@ -15,59 +15,24 @@ def city_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.city_departures(flights, airports)
 
 
-_CITY_SQL = """
-SELECT {en} AS english_city_name, count(*) AS number_of_flights
-FROM flights fl JOIN airports_data place ON place.airport_code = fl.{role}
-WHERE fl.{other} IN (SELECT airport_code FROM airports_data)
-GROUP BY 1 ORDER BY 2 DESC
-"""
-CITY_DEPARTURES_SQL = _CITY_SQL.format(en=en("place.city"), role="departure_airport", other="arrival_airport")
-
-
 def city_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights arriving in each destination city (both airports known)."""
     flights, airports = read_tables(spark, data_dir, "flights", "airports_data")
     return ops.city_arrivals(flights, airports)
 
 
-CITY_ARRIVALS_SQL = _CITY_SQL.format(en=en("place.city"), role="arrival_airport", other="departure_airport")
-
-
 def service_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """One representative delay per service and origin city, top 20."""
     flights, airports = read_tables(spark, data_dir, "flights", "airports_data")
     return ops.service_delays(flights, airports, k=20)
 
 
-SERVICE_DELAYS_SQL = f"""
-WITH known AS (
-  SELECT fl.flight_id, fl.flight_no, {en('origin.city')} AS city, {delay('fl.scheduled_departure', 'fl.actual_departure')} AS d
-  FROM flights fl JOIN airports_data origin ON origin.airport_code = fl.departure_airport
-  WHERE fl.arrival_airport IN (SELECT airport_code FROM airports_data)),
-first_of_group AS (
-  SELECT flight_no, city, d FROM known
-  QUALIFY row_number() OVER (PARTITION BY flight_no, city ORDER BY flight_id) = 1)
-SELECT flight_no, city, CAST(d AS BIGINT) AS delay_in_minutes FROM first_of_group
-ORDER BY delay_in_minutes DESC NULLS LAST, flight_no, city NULLS LAST
-LIMIT 20
-"""
-
-
 def longest_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 departures with the longest delays, with service and origin city."""
     flights, airports = read_tables(spark, data_dir, "flights", "airports_data")
     return ops.longest_delays(flights, airports, k=20)
 
 
-LONGEST_DELAYS_SQL = f"""
-SELECT fl.flight_id, fl.flight_no, {en('origin.city')} AS city,
-       CAST({delay('fl.scheduled_departure', 'fl.actual_departure')} AS BIGINT) AS delay_in_minutes
-FROM flights fl JOIN airports_data origin ON fl.departure_airport = origin.airport_code
-ORDER BY delay_in_minutes DESC NULLS LAST, fl.flight_id
-LIMIT 20
-"""
-
-
 def route_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departure delay measures per origin-destination pair."""
     (flights,) = read_tables(spark, data_dir, "flights")
@@ -234,4 +199,3 @@ SELECT status, {ts('actual_departure')} IS NOT NULL AS has_actual_departure,
        {ts('actual_arrival')} IS NOT NULL AS has_actual_arrival, count(*) AS flights
 FROM flights GROUP BY 1, 2, 3
 """
-

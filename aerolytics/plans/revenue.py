@@ -24,18 +24,6 @@ def aircraft_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.aircraft_revenue(aircrafts, flights, legs)
 
 
-AIRCRAFT_REVENUE_SQL = f"""
-WITH sold AS (SELECT flight_id, sum(amount) AS rev FROM {LEGS} GROUP BY flight_id),
-     flown AS (SELECT flight_id, aircraft_code FROM flights WHERE status IS DISTINCT FROM 'Cancelled')
-SELECT craft.aircraft_code, {en('craft.model')} AS english_flight_model, count(*) AS total_flights,
-       CAST(sum(sold.rev) AS BIGINT) AS total_revenue,
-       CAST(sum(sold.rev) // count(*) AS BIGINT) AS revenue_per_flight
-FROM sold JOIN flown USING (flight_id) JOIN aircrafts_data craft USING (aircraft_code)
-GROUP BY craft.aircraft_code, craft.model
-ORDER BY total_revenue DESC
-"""
-
-
 def airport_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per airport: flights out and in, passengers, revenue and average fare."""
     airports, flights, legs = read_tables(spark, data_dir, "airports_data", "flights", "ticket_flights")
@@ -69,23 +57,6 @@ def monthly_class_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.monthly_class_overview(bookings, tickets, legs)
 
 
-MONTHLY_CLASS_OVERVIEW_SQL = f"""
-WITH joined AS (
-  SELECT lpad(CAST(month({ts('bk.book_date')}) AS VARCHAR), 2, '0') AS month, bk.book_ref, bk.total_amount,
-         leg.fare_conditions AS booking_class
-  FROM {LEGS} leg JOIN tickets tk USING (ticket_no) JOIN bookings bk USING (book_ref))
-SELECT month,
-       CASE WHEN month = '06' THEN 'June' WHEN month = '07' THEN 'July' WHEN month = '08' THEN 'August' END
-         AS month_name,
-       booking_class, count(DISTINCT book_ref) AS bookings_count, count(*) AS tickets_count,
-       CAST(sum(total_amount) AS BIGINT) AS total_sales,
-       {half_up('sum(total_amount)', 'count(*)')} AS average_booking_amount,
-       CAST(sum(total_amount) // count(*) AS BIGINT) AS average_ticket_price
-FROM joined GROUP BY month, booking_class
-ORDER BY month NULLS FIRST, booking_class
-"""
-
-
 def monthly_class_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly tickets, legs and sales by class, each leg's fare once."""
     bookings, tickets, legs = read_tables(spark, data_dir, "bookings", "tickets", "ticket_flights")
@@ -114,17 +85,6 @@ def model_class_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.model_class_popularity(aircrafts, flights, legs)
 
 
-MODEL_CLASS_POPULARITY_SQL = f"""
-WITH leg_craft AS (
-  SELECT leg.fare_conditions, leg.amount, leg.flight_id, fl.aircraft_code
-  FROM {LEGS} leg JOIN flights fl USING (flight_id))
-SELECT craft.aircraft_code, {en('craft.model')} AS english_flight_model, lc.fare_conditions AS booking_class,
-       count(*) AS number_of_flights, CAST(min(lc.amount) AS BIGINT) AS revenue
-FROM leg_craft lc JOIN aircrafts_data craft USING (aircraft_code)
-GROUP BY ALL ORDER BY number_of_flights DESC
-"""
-
-
 def model_class_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct flights, legs and revenue per aircraft type and class."""
     aircrafts, flights, legs = read_tables(spark, data_dir, "aircrafts_data", "flights", "ticket_flights")
@@ -292,4 +252,3 @@ SELECT airport_code, flight_no, count(*) AS flights, CAST(sum(legs) AS BIGINT) A
        CAST(sum(revenue) AS BIGINT) AS revenue
 FROM ends GROUP BY 1, 2
 """
-

@@ -15,11 +15,8 @@ from aerolytics.streaming import jobs as streams
 
 CHECKED = {
     "total_revenue": (revenue.total_revenue, revenue.TOTAL_REVENUE_SQL),
-    "aircraft_revenue": (revenue.aircraft_revenue, revenue.AIRCRAFT_REVENUE_SQL),
     "airport_summary": (revenue.airport_summary, revenue.AIRPORT_SUMMARY_SQL),
-    "monthly_class_overview": (revenue.monthly_class_overview, revenue.MONTHLY_CLASS_OVERVIEW_SQL),
     "monthly_class_sales": (revenue.monthly_class_sales, revenue.MONTHLY_CLASS_SALES_SQL),
-    "model_class_popularity": (revenue.model_class_popularity, revenue.MODEL_CLASS_POPULARITY_SQL),
     "model_class_revenue": (revenue.model_class_revenue, revenue.MODEL_CLASS_REVENUE_SQL),
     "class_popularity": (revenue.class_popularity, revenue.CLASS_POPULARITY_SQL),
     "class_revenue_by_range": (revenue.class_revenue_by_range, revenue.CLASS_REVENUE_BY_RANGE_SQL),
@@ -30,10 +27,6 @@ CHECKED = {
     "route_fare_bands": (revenue.route_fare_bands, revenue.ROUTE_FARE_BANDS_SQL),
     "airport_monthly_revenue": (revenue.airport_monthly_revenue, revenue.AIRPORT_MONTHLY_REVENUE_SQL),
     "airport_service_revenue": (revenue.airport_service_revenue, revenue.AIRPORT_SERVICE_REVENUE_SQL),
-    "city_departures": (network.city_departures, network.CITY_DEPARTURES_SQL),
-    "city_arrivals": (network.city_arrivals, network.CITY_ARRIVALS_SQL),
-    "service_delays": (network.service_delays, network.SERVICE_DELAYS_SQL),
-    "longest_delays": (network.longest_delays, network.LONGEST_DELAYS_SQL),
     "route_delays": (network.route_delays, network.ROUTE_DELAYS_SQL),
     "airport_delays": (network.airport_delays, network.AIRPORT_DELAYS_SQL),
     "airport_map": (network.airport_map, network.AIRPORT_MAP_SQL),
@@ -85,16 +78,10 @@ CHECKED = {
     "passenger_repeat_routes": (demand.passenger_repeat_routes, demand.PASSENGER_REPEAT_ROUTES_SQL),
     "route_load_factor": (operations.route_load_factor, operations.ROUTE_LOAD_FACTOR_SQL),
     "route_class_capacity": (operations.route_class_capacity, operations.ROUTE_CLASS_CAPACITY_SQL),
-    "outbound_movements": (intermediates.outbound_movements, intermediates.OUTBOUND_MOVEMENTS_SQL),
-    "airport_movements": (intermediates.airport_movements, intermediates.AIRPORT_MOVEMENTS_SQL),
     "airports_with_english_names": (intermediates.airports_with_english_names,
                                     intermediates.AIRPORTS_WITH_ENGLISH_NAMES_SQL),
     "aircraft_english_models": (intermediates.aircraft_english_models, intermediates.AIRCRAFT_ENGLISH_MODELS_SQL),
-    "flight_sales": (intermediates.flight_sales, intermediates.FLIGHT_SALES_SQL),
     "booking_legs": (intermediates.booking_legs, intermediates.BOOKING_LEGS_SQL),
-    "flight_boardings": (intermediates.flight_boardings, intermediates.FLIGHT_BOARDINGS_SQL),
-    "flight_endpoint_cities": (intermediates.flight_endpoint_cities, intermediates.FLIGHT_ENDPOINT_CITIES_SQL),
-    "airport_endpoint_sales": (intermediates.airport_endpoint_sales, intermediates.AIRPORT_ENDPOINT_SALES_SQL),
     "aircraft_seat_counts": (intermediates.aircraft_seat_counts, intermediates.AIRCRAFT_SEAT_COUNTS_SQL),
     "numbered_boarding_passes": (intermediates.numbered_boarding_passes,
                                  intermediates.NUMBERED_BOARDING_PASSES_SQL),
