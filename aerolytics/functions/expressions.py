@@ -22,9 +22,10 @@ def wall_clock(col: str | Column) -> Column:
 
     Only the first 19 characters are read; the zone suffix is deliberately not applied,
     so a time just after midnight keeps its calendar date in any session time zone.
-    The sentinel ``\\N``, NULL and unparseable text all give NULL.
+    The sentinel ``\\N``, NULL, a date without a time and unparseable text all give NULL.
     """
-    return F.substring(_c(col), 1, 19).try_cast("timestamp_ntz")
+    text = F.substring(_c(col), 1, 19)
+    return F.when(F.char_length(text) == 19, text.try_cast("timestamp_ntz"))
 
 
 def english_name(col: str | Column, lang: str = "en") -> Column:
@@ -33,7 +34,9 @@ def english_name(col: str | Column, lang: str = "en") -> Column:
     NULL when the key is absent, its value is JSON null, or the JSON is malformed; a bad
     row never fails the job.
     """
-    return F.get_json_object(_c(col), f"$.{lang}")
+    # As the only element of an array, text after the object makes the whole malformed.
+    parsed = F.try_parse_json(F.concat(F.lit("["), _c(col), F.lit("]")))
+    return F.try_variant_get(parsed, f"$[0].{lang}", "string")
 
 
 def int_div(num: str | Column, den: str | Column) -> Column:
@@ -97,6 +100,11 @@ def latitude(coordinates: str | Column) -> Column:
 
 
 def _point_part(coordinates: str | Column, idx: int) -> Column:
+    """One part of a point; half a point is no point, so both parts must be numbers."""
+    return F.when(_number(coordinates, 3 - idx).isNotNull(), _number(coordinates, idx))
+
+
+def _number(coordinates: str | Column, idx: int) -> Column:
     text = F.trim(F.regexp_extract(_c(coordinates), _POINT, idx))
     value = text.try_cast("double")
     # Reject the special spellings Spark accepts for non-finite doubles.

@@ -32,7 +32,7 @@ def _freeze(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def reachability(flights: DataFrame, airports: DataFrame, max_hops: int | None = None) -> DataFrame:
+def reachability(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """``origin_airport, destination_airport, min_hops`` for every reachable ordered pair.
 
     Breadth-first search from all origins at once: each round extends only the pairs
@@ -47,7 +47,7 @@ def reachability(flights: DataFrame, airports: DataFrame, max_hops: int | None =
     # of those stored rounds, read back rather than written again.
     rounds = [frontier]
     hops = 1
-    while max_hops is None or hops < max_hops:
+    while True:
         reach = reduce(DataFrame.unionByName, rounds)
         step = (frontier.join(edges, frontier["destination_airport"] == edges["src"])
                 .select("origin_airport", F.col("dst").alias("destination_airport"))
@@ -65,7 +65,7 @@ def reachability(flights: DataFrame, airports: DataFrame, max_hops: int | None =
 
 
 def hub_rank(flights: DataFrame, airports: DataFrame, damping: float = 0.85,
-             tol: float = 1e-11, max_iter: int = 400, check_every: int = 6) -> DataFrame:
+             tol: float = 1e-10, check_every: int = 6) -> DataFrame:
     """``airport_code, hub_rank``: PageRank of the flight-weighted route graph.
 
     Edge ``u -> v`` carries ``w(u, v) / W(u)`` of ``u``'s rank; an airport without
@@ -88,8 +88,7 @@ def hub_rank(flights: DataFrame, airports: DataFrame, damping: float = 0.85,
     zeros = nodes.select("node", F.lit(0.0).alias("flow"))
     # The sum runs over one row per airport, a set bounded by the airport table.
     everything = Window.partitionBy()
-    done = 0
-    while done < max_iter:
+    while True:
         current = ranks
         for _ in range(check_every):
             # Flow along edges plus a zero for every airport, summed per airport in
@@ -103,7 +102,6 @@ def hub_rank(flights: DataFrame, airports: DataFrame, damping: float = 0.85,
                      .select("node", (F.lit(base) + F.lit(damping) * (F.col("inflow") + F.col("stranded") / n))
                              .alias("rank")))
         ranks = _freeze(ranks)
-        done += check_every
         change = (ranks.join(current.withColumnRenamed("rank", "old"), "node")
                   .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
         if change is None or change < tol:
@@ -111,7 +109,7 @@ def hub_rank(flights: DataFrame, airports: DataFrame, damping: float = 0.85,
     return ranks.select(F.col("node").alias("airport_code"), F.col("rank").alias("hub_rank"))
 
 
-def connected_components(flights: DataFrame, airports: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """``airport_code, component_id, component_size`` of the undirected route graph.
 
     Minimum-label propagation: every airport starts with its own code and repeatedly
@@ -123,7 +121,7 @@ def connected_components(flights: DataFrame, airports: DataFrame, max_iter: int
                          .distinct())
     labels = _freeze(airports.select(F.col("airport_code").alias("node")).distinct()
                      .withColumn("label", F.col("node")))
-    for _ in range(max_iter):
+    while True:
         offered = (labels.join(undirected, labels["node"] == undirected["src"])
                    .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
         updated = _freeze(labels.join(offered, "node", "left")

@@ -104,7 +104,8 @@ def daily_class_demand(bookings: DataFrame, tickets: DataFrame, legs: DataFrame)
     daily = (per_booking.groupBy("booking_class", "day")
              .agg(F.count("*").alias("bookings"), F.sum("sales").alias("sales")))
     spans = (daily.groupBy("booking_class")
-             .agg(F.min("day").alias("first"), F.max("day").alias("last"))
+             .agg(F.min("day").alias("first"))
+             .join(F.broadcast(daily.agg(F.max("day").alias("last"))), F.lit(True))
              .select("booking_class", F.explode(F.sequence("first", "last")).alias("day")))
     return (spans.join(daily, ["booking_class", "day"], "left")
             .select("booking_class", "day",
@@ -112,18 +113,20 @@ def daily_class_demand(bookings: DataFrame, tickets: DataFrame, legs: DataFrame)
                     F.coalesce("sales", F.lit(0)).cast("double").alias("sales")))
 
 
-def seasonal_forecast(daily: DataFrame, horizon_days: int = 28, history_weeks: int = 8) -> DataFrame:
+def seasonal_forecast(daily: DataFrame, horizon_days: int = 28, half_life_weeks: float = 4.0) -> DataFrame:
     """Forecast each class's next ``horizon_days`` from its weekly pattern.
 
-    The forecast for a day is the average of the same weekday over the last
-    ``history_weeks`` weeks of that class's history (a seasonal average). History and
-    horizon are per class, so the whole computation is two group-bys and a join.
+    The forecast for a day is the weighted average of the same weekday over the class's
+    whole history; a week counts half as much as one ``half_life_weeks`` later. Every
+    class's forecast begins after the last day of the table, whichever class that day has.
     """
-    last = daily.groupBy("booking_class").agg(F.max("day").alias("last"))
-    recent = (daily.join(last, "booking_class")
-              .where(F.col("day") > F.date_sub("last", 7 * history_weeks)))
-    profile = (recent.groupBy("booking_class", F.dayofweek("day").alias("dow"))
-               .agg(F.avg("bookings").alias("bookings_forecast"), F.avg("sales").alias("sales_forecast")))
+    # One row joins every class.
+    last = (daily.select("booking_class").distinct()
+            .join(F.broadcast(daily.agg(F.max("day").alias("last"))), F.lit(True)))
+    weight = F.pow(F.lit(0.5), F.floor(F.date_diff("last", "day") / 7) / half_life_weeks)
+    weighted = lambda c: F.round(F.sum(F.col(c) * weight) / F.sum(weight), 6).alias(f"{c}_forecast")
+    profile = (daily.join(last, "booking_class").groupBy("booking_class", F.dayofweek("day").alias("dow"))
+               .agg(weighted("bookings"), weighted("sales")))
     horizon = last.select("booking_class",
                           F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", horizon_days)))
                           .alias("forecast_date"))
@@ -138,6 +141,6 @@ def seasonal_forecast(daily: DataFrame, horizon_days: int = 28, history_weeks: i
 
 
 def booking_demand_forecast(bookings: DataFrame, tickets: DataFrame, legs: DataFrame,
-                            horizon_days: int = 28, history_weeks: int = 8) -> DataFrame:
+                            horizon_days: int = 28, half_life_weeks: float = 4.0) -> DataFrame:
     """Daily bookings and sales per class for the weeks after the history ends."""
-    return seasonal_forecast(daily_class_demand(bookings, tickets, legs), horizon_days, history_weeks)
+    return seasonal_forecast(daily_class_demand(bookings, tickets, legs), horizon_days, half_life_weeks)

@@ -65,13 +65,10 @@ FROM boarding_passes GROUP BY 1
 
 
 def hourly_departure_delays(spark: SparkSession, data_dir: str,
-                            allowed_lateness: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Departure delays per origin airport in one-hour event-time windows.
 
-    By default every late row is accepted; the state is one row per airport and hour. A
-    finite ``allowed_lateness`` (for example ``"2 days"``) sets a watermark that lets old
-    windows be dropped from state, at the price of ignoring rows later than that.
+    Every late row is accepted; the state is one row per airport and hour.
     """
     checkpoint, output = stream_dirs(spark, data_dir, "hourly_departure_delays")
     use_rocksdb_state(spark)
@@ -81,8 +78,6 @@ def hourly_departure_delays(spark: SparkSession, data_dir: str,
                        delay_minutes(wall_clock("scheduled_departure"),
                                      wall_clock("actual_departure")).alias("delay")))
     flights = flights.where(F.col("delay").isNotNull())
-    if allowed_lateness:
-        flights = flights.withWatermark("sched", allowed_lateness)
     updates = (flights.groupBy("departure_airport", F.window("sched", "1 hour").alias("w"))
                .agg(F.count("*").alias("departed_flights"),
                     F.sum("delay").alias("delay_sum"),

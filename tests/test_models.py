@@ -39,7 +39,7 @@ def test_forecast_repeats_an_exact_weekly_pattern(spark):
     rows = [("Economy", start + dt.timedelta(days=i), float((i % 7) + 1), float(100 * ((i % 7) + 1)))
             for i in range(70)]
     daily = spark.createDataFrame(rows, "booking_class string, day date, bookings double, sales double")
-    out = modeling.seasonal_forecast(daily, horizon_days=14, history_weeks=4).collect()
+    out = modeling.seasonal_forecast(daily, horizon_days=14, half_life_weeks=4).collect()
     assert len(out) == 14
     for r in out:
         offset = (r.forecast_date - start).days % 7
