@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,11 +43,6 @@ def _sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield np.unique(own)
 
 
-def _prefix(n: int, share: float) -> int:
-    """How many first shingles of a set of ``n`` must be looked at."""
-    return min(n, int(n * share) + 1)
-
-
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every document's set as a node: its hash, size and bitmap."""
     for batch in hashing.parts(batches):
@@ -62,11 +58,28 @@ def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "n": pa.array(size, pa.int64()), "bits": pa.array(bits, pa.list_(pa.int64()))})
 
 
-def _first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first three tenths of every set by hash; later common ones make room for them."""
-    for batch in hashing.parts(batches):
-        firsts = [own[:_prefix(len(own), 0.3)] for own in _sets(batch)]
-        yield pa.RecordBatch.from_pydict({"shingle": pa.array(np.concatenate(firsts).view("int64"))})
+class Order:
+    """One order of all shingles: by how common they are known to be, then by hash.
+
+    Whatever the order knows, sets that link meet in it. It only decides in how large tiles.
+    """
+
+    def __init__(self) -> None:
+        self.shingles, self.levels = np.zeros(0, "int64"), np.zeros(0, "int64")
+
+    def learn(self, shingles: np.ndarray, counts: np.ndarray) -> None:
+        """Move ``shingles``, which as many sets as ``counts`` have met at, to the end."""
+        shingles, at = np.unique(np.concatenate([shingles, self.shingles]), return_index=True)
+        self.shingles, self.levels = shingles, np.concatenate([np.log2(counts).astype("int64"), self.levels])[at]
+
+    def firsts(self, own: np.ndarray) -> np.ndarray:
+        """Those shingles of a sorted set of which it shares one with every set it links to."""
+        own = own.view("int64")
+        level = np.zeros(len(own), "int64")
+        if len(self.shingles):
+            at = np.minimum(np.searchsorted(self.shingles, own), len(self.shingles) - 1)
+            level = np.where(self.shingles[at] == own, self.levels[at], 0)
+        return own[np.argsort(level, kind="stable")[:len(own) * (100 - PERCENT) // 100 + 1]]
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -89,32 +102,36 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def texts(of: DataFrame) -> DataFrame:
         return rows.join(of, F.col("id").eqNullSafe(F.col("_id")) & (F.col("tag") == F.col("_tag"))).select("node", "text")
 
-    least = max(COMMON_LEAST, int(COMMON_SHARE * sets.count()))
-    counts = texts(picked).select("text").mapInArrow(_first_shingles, "shingle long").groupBy("shingle").count()
-    repeated = stored(counts.where("count > 1"))
-    # Of shingles so common there are a few thousand for each in a text, at any size of the corpus.
-    common = np.sort(repeated.where(F.col("count") >= least).select("shingle").toArrow().column(0).to_numpy())
+    def firsts(order: Order, known: Broadcast | None) -> DataFrame:
+        """``shingle``, ``node``, ``n`` for the first shingles of every set, or the ``known`` of them."""
+        def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in hashing.parts(batches):
+                sets = list(_sets(batch))
+                own = [order.firsts(x) for x in sets]
+                many, shingle = [len(x) for x in own], np.concatenate(own)
+                stay = among(shingle, known.value) if known else np.ones(len(shingle), bool)
+                yield pa.RecordBatch.from_pydict({
+                    "shingle": pa.array(shingle[stay]), "node": pa.array(np.repeat(batch.column("node").to_numpy(), many)[stay]),
+                    "n": pa.array(np.repeat([len(x) for x in sets], many)[stay].astype("int64"))})
+
+        return texts(picked).mapInArrow(places, "shingle long, node long, n long")
+
+    order, least = Order(), max(COMMON_LEAST, int(COMMON_SHARE * sets.count()))
+    while True:
+        # What is in one set only meets nothing.
+        repeated = stored(firsts(order, None).groupBy("shingle").count().where("count > 1"))
+        # Of shingles so common there are a few thousand for each in a text, at any size of the corpus.
+        common = repeated.where(F.col("count") >= least).toArrow()
+        shingles, counts = (common.column(i).to_numpy() for i in range(2))
+        new = ~among(shingles, order.shingles)
+        # The order is good once new common shingles make few pairs.
+        if (counts[new].astype(float) ** 2).sum() <= least * sets.count():
+            break
+        order.learn(shingles[new], counts[new])
     known = small_set(repeated.select("shingle"))
-
-    def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in hashing.parts(batches):
-            node, shingle, size, counted = [], [], [], []
-            for name, own in zip(batch.column("node").to_pylist(), _sets(batch), strict=True):
-                first = np.argsort(among(own.view("int64"), common), kind="stable")[:_prefix(len(own), 1 - PERCENT / 100)]
-                before, own = first < _prefix(len(own), 0.3), own.view("int64")
-                # What was counted and does not repeat meets nothing.
-                stay = ~before | among(own[first], known.value) if known else np.ones(len(first), bool)
-                shingle.append(own[first][stay])
-                counted.append(before[stay])
-                node.append(np.full(int(stay.sum()), name))
-                size.append(np.full(int(stay.sum()), len(own)))
-            yield pa.RecordBatch.from_pydict({
-                "shingle": pa.array(np.concatenate(shingle)), "counted": pa.array(np.concatenate(counted)),
-                "node": pa.array(np.concatenate(node).astype("int64")), "n": pa.array(np.concatenate(size).astype("int64"))})
-
-    places = texts(picked).mapInArrow(tiles, "shingle long, counted boolean, node long, n long")
+    places = firsts(order, known)
     if not known:
-        places = places.join(repeated.select("shingle", F.lit(True).alias("again")), "shingle", "left").where("again or not counted")
+        places = places.join(repeated.select("shingle"), "shingle")
     # Sets that link differ by one band at most, so each also stands in the next band's tile.
     band = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100.0 / PERCENT)) + 1e-9)
     keys = places.select(F.explode(F.array(band, band + 1)).alias("band"), "shingle", "node").select(
