@@ -40,15 +40,14 @@ def within(a: str, b: str, edits: int) -> bool:
         return a == b
     width = 2 * edits + 2
     full, top = (1 << width) - 1, 1 << (width - 1)
-    places: dict[str, int] = {}
-    for i, c in enumerate(a):
-        places[c] = places.get(c, 0) | 1 << i
     # Bit `width - 1` is the diagonal on which a band of `edits` below ends.
     up, down, distance, along = full ^ ((1 << (width - edits - 1)) - 1), 0, edits, top >> 1
     for j, c in enumerate(b):
         shift = j + edits + 1 - width
-        own = places.get(c, 0)
-        match = (own >> shift if shift >= 0 else own << -shift) & full
+        match, at = 0, a.find(c, max(shift, 0), shift + width)
+        while at >= 0:
+            match |= 1 << at - shift
+            at = a.find(c, at + 1, shift + width)
         zero = ((((match & up) + up) ^ up) | match | down) & full
         right, left = (down | ~(zero | up)) & full, zero & up
         if j < n - edits:

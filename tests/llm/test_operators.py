@@ -85,6 +85,16 @@ def test_near_duplicates(docs, texts):
     assert {r.id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), of[i]) for i in sets}
 
 
+def test_links_at_exactly_the_limit(spark):
+    # Five shingles and four of the same: an overlap of 80 percent, whichever comes first.
+    rows = []
+    for i in range(0, 80, 2):
+        words = [f"w{i}x{k}" for k in range(9)]
+        rows += [(i, " ".join(words)), (i + 1, " ".join(words[:8]))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.id: r.component_id for r in found.collect()} == {i: i - i % 2 for i in range(80)}
+
+
 def test_long_chain_is_one_class(spark):
     links = spark.range(200).selectExpr("id as a", "id + 1 as b")
     assert {r[1] for r in linking.components(links).collect()} == {0}
