@@ -3,14 +3,16 @@
 If two lines are within k edits and one is cut into k + 1 segments, at least one segment
 stands unchanged in the other, and not far from its own place. So each line is filed under
 its segments and looked up by the few substrings of its own that can match a segment of a
-line of its length or slightly less. Lines that meet are compared by a banded bit-parallel
-edit distance. Lines that edits connect, directly or through others, form a class, of which
+line of its length or slightly less. Where many different lines share a segment, those whose
+characters differ too much are told apart by 64 bits each. What is left is compared by a
+banded bit-parallel edit distance. Lines that edits connect, directly or through others, form a class, of which
 the first occurrence in the corpus stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -61,9 +63,10 @@ def within(a: str, b: str, edits: int) -> bool:
     return distance <= edits
 
 
-def segment_keys(line: str, edits: int) -> set[int]:
-    """The keys under which a line is filed and those by which it looks for others."""
-    size, keys = len(line), set()
+@lru_cache(1 << 14)
+def _parts(size: int, edits: int) -> list[tuple[int, int, int]]:
+    """Where a line of ``size`` characters is looked at: from, to, and which segment that is."""
+    parts = []
     for shorter in range(edits + 1):
         length = size - shorter
         step, start = length // (edits + 1), 0
@@ -71,10 +74,22 @@ def segment_keys(line: str, edits: int) -> set[int]:
             end = start + step + (i > edits - length % (edits + 1))
             low = max(0, start - i, start + shorter - (edits - i))
             high = min(size - (end - start), start + i, start + shorter + (edits - i))
-            for at in range(low, high + 1):
-                keys.add(xxhash.xxh3_64_intdigest(line[at:at + end - start], length * (edits + 1) + i))
+            parts += [(at, at + end - start, length * (edits + 1) + i) for at in range(low, high + 1)]
             start = end
-    return keys
+    return parts
+
+
+def segment_keys(line: str, edits: int) -> set[int]:
+    """The keys under which a line is filed and those by which it looks for others."""
+    return {xxhash.xxh3_64_intdigest(line[a:b], segment) for a, b, segment in _parts(len(line), edits)}
+
+
+def parities(line: str) -> int:
+    """64 bits that tell which characters a line has an odd number of. An edit turns two at most."""
+    bits = 0
+    for c in set(line):
+        bits ^= (line.count(c) & 1) << (ord(c) & 63)
+    return bits
 
 
 def _lines(text: Column) -> Column:
@@ -97,22 +112,30 @@ def near_lines(docs: DataFrame, edits: int = EDITS, id_col: str = "doc_id", text
     places = rows.select("id", "tag", F.posexplode(_lines(F.col("text"))).alias("nth", "line")).where(_long_enough(F.col("line")))
     places = places.withColumn("node", F.xxhash64("line"))
 
-    def keyed(known: Broadcast | None) -> DataFrame:
+    def keyed(known: Broadcast | None, marked: bool) -> DataFrame:
         def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 lines = dict(zip(batch.column("node").to_pylist(), batch.column("line").to_pylist(), strict=True))
                 sets = [segment_keys(line, edits) for line in lines.values()]
                 key = np.fromiter(chain.from_iterable(sets), "uint64").view("int64")
-                node = np.repeat(np.fromiter(lines, "int64"), [len(own) for own in sets])
-                stay = among(key, known.value) if known else np.ones(len(key), bool)
-                yield pa.RecordBatch.from_pydict({"key": pa.array(key[stay]), "node": pa.array(node[stay])})
-
-        return places.select("node", "line").mapInArrow(keys_of, "key long, node long")
+                of = np.repeat(np.arange(len(sets)), [len(own) for own in sets])
+                if known:
+                    stay = among(key, known.value)
+                    key, of = key[stay], of[stay]
+                columns = {"key": pa.array(key), "node": pa.array(np.fromiter(lines, "int64")[of])}
+                if marked:
+                    marks, texts = np.zeros(len(sets), "uint64"), list(lines.values())
+                    for i in np.unique(of):
+                        marks[i] = parities(texts[i])
+                    columns["marks"] = pa.array(marks.view("int64")[of])
+                yield pa.RecordBatch.from_pydict(columns)
+
+        return places.select("node", "line").mapInArrow(keys_of, "key long, node long" + ", marks long" * marked)
 
     # Most keys belong to one line and need no second look.
-    shared = stored(keyed(None).groupBy("key").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x <> y").select("key"))
+    shared = stored(keyed(None, False).groupBy("key").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x <> y").select("key"))
     known = small_set(shared)
-    keys = keyed(known) if known else keyed(None).join(shared, "key")
+    keys = keyed(known, True) if known else keyed(None, True).join(shared, "key")
 
     def linked(pairs: DataFrame) -> DataFrame:
         def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +150,7 @@ def near_lines(docs: DataFrame, edits: int = EDITS, id_col: str = "doc_id", text
                 .where(F.abs(F.char_length("x") - F.char_length("y")) <= edits)
                 .select("a", "b", "x", "y").mapInArrow(near, "a long, b long"))
 
-    found = small_or_not(stored(classes(keys, linked)))
+    found = small_or_not(stored(classes(keys, linked, 2 * edits)))
     at = places.select("node", F.struct("id", "tag", "nth").alias("at")).join(found, "node", "left").select(
         F.coalesce("class", "node").alias("class"), "at")
     first = at.groupBy("class").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")

@@ -46,25 +46,31 @@ def components(links: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("node"), F.col("b").alias("class"))).distinct()
 
 
-def classes(keys: DataFrame, linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def classes(keys: DataFrame, linked: Callable[[DataFrame], DataFrame], apart_by: int = 0) -> DataFrame:
     """``node``, ``class`` of every node that links to another.
 
     ``keys`` has ``key`` and ``node``. ``linked`` takes pairs ``a`` < ``b`` and returns those
-    that link.
+    that link. ``keys`` may also have ``marks``, 64 bits of each node, of which two nodes that
+    link differ in ``apart_by`` at most.
     """
-    keys = stored(keys.distinct())
+    keys = stored((keys if "marks" in keys.columns else keys.withColumn("marks", F.lit(0).cast("long"))).distinct())
     pivots = keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("z")).where("a <> z").drop("z")
     stars = stored(keys.join(pivots, "key").where("node <> a").select("a", F.col("node").alias("b")).distinct())
     links = stored(linked(stars))
     found = components(links)
-    placed = keys.join(found, "node", "left").select("key", "node", F.coalesce("class", "node").alias("class"))
+    placed = keys.join(found, "node", "left").select("key", "node", "marks", F.coalesce("class", "node").alias("class"))
     apart = placed.groupBy("key").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x <> y").select("key")
     placed = stored(placed.join(apart, "key"))
-    groups = placed.select("key", "class").distinct()
-    between = groups.select("key", F.col("class").alias("x")).join(groups.select("key", F.col("class").alias("y")), "key").where("x < y")
-    pairs = (between.join(placed.select("key", F.col("class").alias("x"), F.col("node").alias("m")), ["key", "x"])
-             .join(placed.select("key", F.col("class").alias("y"), F.col("node").alias("n")), ["key", "y"])
-             .select(F.least("m", "n").alias("a"), F.greatest("m", "n").alias("b")).distinct()
+    # Marks that all of one class have and none of another tell the two classes apart.
+    groups = placed.groupBy("key", "class").agg(F.bit_and("marks").alias("all"), F.bit_or("marks").alias("any"))
+    side = lambda df, name: df.select("key", *[F.col(c).alias(f"{c}_{name}") for c in df.columns if c != "key"])
+    only = lambda x, y: F.col(f"all_{x}").bitwiseAND(F.bitwise_not(f"any_{y}"))
+    between = (side(groups, "x").join(side(groups, "y"), "key")
+               .where((F.col("class_x") < F.col("class_y")) & (F.bit_count(only("x", "y").bitwiseOR(only("y", "x"))) <= apart_by))
+               .select("key", "class_x", "class_y"))
+    pairs = (between.join(side(placed, "x"), ["key", "class_x"]).join(side(placed, "y"), ["key", "class_y"])
+             .where(F.bit_count(F.col("marks_x").bitwiseXOR(F.col("marks_y"))) <= apart_by)
+             .select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b")).distinct()
              .join(stars, ["a", "b"], "left_anti"))
     more = stored(linked(pairs))
     return found if more.isEmpty() else components(links.unionByName(more))

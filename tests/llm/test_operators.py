@@ -119,6 +119,8 @@ def test_edit_distance_and_segments():
             assert lines.within(a, b, most) == near
             if near and len(b) > most:
                 assert lines.segment_keys(a, most) & lines.segment_keys(b, most)
+            if near:
+                assert (lines.parities(a) ^ lines.parities(b)).bit_count() <= 2 * most
 
 
 def test_near_lines(spark):
@@ -129,6 +131,22 @@ def test_near_lines(spark):
     assert left == {1: rows[0][1], 2: "new words here and a few more of them\nshort", 4: None}
 
 
+def test_lines_that_share_a_segment_but_differ_elsewhere(spark):
+    # Made-up lines: all begin alike, and some are within two edits of another.
+    pick = random.Random(4)
+    texts = ["the same beginning of it " + "".join(pick.choices("abcdefgh", k=48)) for _ in range(60)]
+    texts += [t[:40] + pick.choice("xyz") + t[41:] for t in texts[::3]] + [t[:-1] + "zz" for t in texts[::4]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    group = list(range(len(texts)))
+    for i, a in enumerate(texts):
+        for j in range(i):
+            if edits(a, texts[j]) <= 2:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    kept = {r.doc_id for r in lines.without_near_lines(docs).collect()}
+    assert kept == set(group) and len(kept) == 60
+
+
 def test_packing_round_trip(docs, texts):
     from tokenizers import Tokenizer
 
