@@ -18,6 +18,8 @@ from aerolytics.functions.expressions import delay_minutes, wall_clock
 from aerolytics.operators.facts import distinct_legs
 
 DELAY_CATEGORIES = ("route", "flight_no", "aircraft_code", "hour", "weekday")
+#: Statuses of flights that will not depart any more.
+OVER = ("Departed", "Arrived", "Cancelled")
 
 
 def delay_features(flights: DataFrame) -> DataFrame:
@@ -78,11 +80,12 @@ def predict_delays(model: PipelineModel, features: DataFrame) -> DataFrame:
 def delay_prediction(flights: DataFrame) -> DataFrame:
     """Learn delays from flown flights and predict them for flights not yet flown.
 
-    Flights not yet flown are those without an actual departure that are not cancelled.
+    Flights not yet flown are those without an actual departure whose status is none of
+    ``OVER``.
     """
     features = delay_features(flights)
     model = fit_delay_model(features)
-    pending = features.where(F.col("delay").isNull() & (F.col("status") != "Cancelled"))
+    pending = features.where(F.col("delay").isNull() & ~F.col("status").isin(*OVER))
     return predict_delays(model, pending).orderBy("scheduled_departure", "flight_id")
 
 

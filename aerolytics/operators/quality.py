@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolytics.functions.expressions import ANY_SENTINEL
-from aerolytics.operators.windows import balanced_row_number
+from aerolytics.operators.windows import balanced_row_number, semi_on_keys
 
 
 # Values the audit treats as placeholders for a missing ticket number; matched exactly.
@@ -102,10 +102,12 @@ def duplicate_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def duplicate_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The surplus rows of each key group, numbered within the group as ``row_num``.
 
-    Numbering uses ``balanced_row_number``, so a key value held by a large share of the
-    rows (a placeholder ticket number, say) is spread over many tasks.
+    Only rows whose key repeats are sorted and numbered. Numbering uses
+    ``balanced_row_number``, so a key value held by a large share of the rows (a
+    placeholder ticket number, say) is spread over many tasks.
     """
-    return balanced_row_number(df, keys, order_by).where(F.col("row_num") > 1)
+    repeated = df.groupBy(*keys).agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
+    return balanced_row_number(semi_on_keys(df, repeated, keys), keys, order_by).where(F.col("row_num") > 1)
 
 
 def key_uniqueness_audit(tables: Mapping[str, DataFrame],

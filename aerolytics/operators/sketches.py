@@ -1,7 +1,7 @@
 """Approximate aggregates: distinct counts, quantiles and heavy hitters.
 
 Each runs as an ordinary partial/final aggregation whose per-group state has a fixed
-size (a HyperLogLog++ register set, a quantile summary), so the shuffle carries one
+size (a HyperLogLog register set, a quantile summary), so the shuffle carries one
 small sketch per group and task however many rows a group holds.
 """
 
@@ -14,11 +14,11 @@ from aerolytics.operators.facts import departed, departure_delays, distinct_legs
 
 
 def approx_distinct_passengers_by_airport(flights: DataFrame, legs: DataFrame, tickets: DataFrame,
-                                          rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct passengers departing from each airport (HyperLogLog++).
+                                          precision: int = 14) -> DataFrame:
+    """Estimated distinct passengers departing from each airport (HyperLogLog).
 
-    ``rsd`` is the target relative standard deviation; 0.01 keeps estimates well inside
-    a 5% error. A sketch counts each value once however often it is added, so repeated
+    A sketch has ``2 ** precision`` registers; 14 keeps estimates well inside a 5% error,
+    and small groups are counted almost exactly. A sketch counts each value once however often it is added, so repeated
     legs need no deduplication shuffle: legs are joined to their flight's origin and
     their ticket's passenger and fed straight into per-airport sketches, which are
     partially aggregated before the only shuffle of the aggregation.
@@ -27,7 +27,7 @@ def approx_distinct_passengers_by_airport(flights: DataFrame, legs: DataFrame, t
                .join(flights.select("flight_id", "departure_airport"), "flight_id")
                .join(tickets.select("ticket_no", "passenger_id"), "ticket_no"))
     return (per_leg.groupBy("departure_airport")
-            .agg(F.approx_count_distinct("passenger_id", rsd).cast("double").alias("passengers"))
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("passenger_id", precision)), F.lit(0)).cast("double").alias("passengers"))
             .orderBy(F.desc("passengers"), "departure_airport"))
 
 

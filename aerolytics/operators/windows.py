@@ -52,7 +52,7 @@ def _join_on_group(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.select(*left.columns, *[F.col(f"_r_{c}").alias(c) for c in extra])
 
 
-def _semi_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def semi_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``left`` whose ``keys`` occur in ``right``, NULL matching NULL."""
     renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys])
     cond = None
@@ -76,7 +76,7 @@ def balanced_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str]
     # Groups present in more than one partition: at most one per partition boundary.
     spanning = counts.groupBy(*keys).agg(F.count("*").alias("_parts")).where(F.col("_parts") > 1)
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (_semi_on_keys(counts, spanning.drop("_parts"), keys)
+    offsets = (semi_on_keys(counts, spanning.drop("_parts"), keys)
                .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
                .select("_pid", *keys, "_offset"))
     joined = _join_on_group(local, offsets, keys, "left") if keys else local
@@ -111,7 +111,7 @@ def balanced_lag(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols:
     spanning = (tails.groupBy(*keys).agg(F.count("*").alias("_parts"))
                 .where(F.col("_parts") > 1).drop("_parts"))
     before = Window.partitionBy(*keys).orderBy("_pid")
-    carried = (_semi_on_keys(tails, spanning, keys)
+    carried = (semi_on_keys(tails, spanning, keys)
                .withColumn("_carried", F.lag("_tail").over(before))
                .where(F.col("_carried").isNotNull())
                .select("_pid", *keys, "_carried"))

@@ -6,16 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolytics.operators import quality as ops
 from aerolytics.schemas import CANDIDATE_KEYS, REFERENCES, SCHEMAS, TABLE_NAMES
-from aerolytics.sources.tables import read_table
+from aerolytics.sources.tables import read_table, table_path
 
 
 def _all_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in TABLE_NAMES}
 
 
+def _tables_as_stored(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The raw tables with the columns that their files have, expected or not."""
+    return {name: spark.read.parquet(table_path(data_dir, name)) for name in TABLE_NAMES}
+
+
 def schema_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column of the eight raw tables with its type and NULL count."""
-    return ops.schema_overview(_all_tables(spark, data_dir))
+    return ops.schema_overview(_tables_as_stored(spark, data_dir))
 
 
 def _profile_sql(with_text: bool) -> str:
@@ -45,7 +50,7 @@ SCHEMA_OVERVIEW_SQL = _profile_sql(with_text=False)
 
 def audit_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column profiled for NULL, empty, placeholder and ``\\N`` values."""
-    return ops.audit_data_quality(_all_tables(spark, data_dir))
+    return ops.audit_data_quality(_tables_as_stored(spark, data_dir))
 
 
 AUDIT_DATA_QUALITY_SQL = _profile_sql(with_text=True)

@@ -1,12 +1,14 @@
 """Cleaning, ingest and export jobs that write tables for reporting.
 
-Outputs go under the shared working folder (``spark.checkpoint.dir``) in a sub-folder
-per input folder, or under ``out_dir`` when given. Every write replaces the earlier
-output, so a rerun after a stop never appends to a half-written table.
+Outputs go under ``out_dir``, where every write replaces the earlier output, so a rerun
+after a stop never appends to a half-written table. Without ``out_dir``, each run writes to
+a new folder under the shared working folder (``spark.checkpoint.dir``), and what earlier
+runs returned can still be read.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +28,9 @@ from aerolytics.sources.csv import read_csv, write_csv
 from aerolytics.sources.tables import read_table
 
 
-def _out(spark: SparkSession, data_dir: str, out_dir: str | None, *parts: str) -> str:
-    base = out_dir.rstrip("/") if out_dir else job_dir(spark, "tables", path_tag(data_dir))
-    return "/".join([base, *parts])
+def output_dir(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
+    """``out_dir``, or a new folder for this run."""
+    return out_dir.rstrip("/") if out_dir else job_dir(spark, "tables", path_tag(data_dir), uuid.uuid4().hex)
 
 
 def _write_parquet(df: DataFrame, path: str) -> None:
@@ -44,7 +46,7 @@ CLEAN_AIRPORTS = T.StructType(AIRPORTS.fields + [
 
 def clean_aircrafts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the English model name and write the cleaned aircraft table."""
-    path = _out(spark, data_dir, out_dir, "clean", "aircrafts_data")
+    path = output_dir(spark, data_dir, out_dir) + "/clean/aircrafts_data"
     _write_parquet(localize_aircraft(read_table(spark, data_dir, "aircrafts_data")), path)
     return spark.read.schema(CLEAN_AIRCRAFTS).parquet(path)
 
@@ -56,7 +58,7 @@ CLEAN_AIRCRAFTS_SQL = f"SELECT *, {_EN.format('model')} AS english_flight_model
 
 def clean_airports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add English airport and city names and write the cleaned airport table."""
-    path = _out(spark, data_dir, out_dir, "clean", "airports_data")
+    path = output_dir(spark, data_dir, out_dir) + "/clean/airports_data"
     _write_parquet(localize_airports(read_table(spark, data_dir, "airports_data")), path)
     return spark.read.schema(CLEAN_AIRPORTS).parquet(path)
 
@@ -67,7 +69,7 @@ CLEAN_AIRPORTS_SQL = (f"SELECT *, {_EN.format('airport_name')} AS english_airpor
 
 def clean_flights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the four flight times into timestamps and write the typed flight table."""
-    path = _out(spark, data_dir, out_dir, "clean", "flights")
+    path = output_dir(spark, data_dir, out_dir) + "/clean/flights"
     _write_parquet(standardize_timestamps(read_table(spark, data_dir, "flights")), path)
     return spark.read.parquet(path)
 
@@ -87,7 +89,7 @@ def ingest_fact_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
     returned summary is counted from the written outputs, so it always describes what
     was actually stored.
     """
-    summaries = []
+    summaries, base = [], output_dir(spark, data_dir, out_dir)
     for name, keys in FACT_KEYS.items():
         raw = read_table(spark, data_dir, name)
         usable, quarantined = split_unusable(raw, keys)
@@ -95,8 +97,8 @@ def ingest_fact_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
         kept = usable.distinct()
         if name == "flights":
             kept = standardize_timestamps(kept)
-        kept_path = _out(spark, data_dir, out_dir, "ingest", name)
-        bad_path = _out(spark, data_dir, out_dir, "ingest", "quarantine", name)
+        kept_path = f"{base}/ingest/{name}"
+        bad_path = f"{base}/ingest/quarantine/{name}"
         _write_parquet(kept, kept_path)
         _write_parquet(quarantined.withColumn("table_name", F.lit(name)), bad_path)
         read = read_table(spark, data_dir, name).agg(F.count("*").alias("rows_read"))
@@ -140,12 +142,12 @@ def export_cleaned_tables(spark: SparkSession, data_dir: str, out_dir: str | Non
     ``mismatched_rows`` is the size of the multiset difference between the written and
     the read-back rows, both ways; a correct export has 0.
     """
-    parts = []
+    parts, base = [], output_dir(spark, data_dir, out_dir)
     for name, df, schema in (
         ("aircrafts_data", localize_aircraft(read_table(spark, data_dir, "aircrafts_data")), CLEAN_AIRCRAFTS),
         ("airports_data", localize_airports(read_table(spark, data_dir, "airports_data")), CLEAN_AIRPORTS),
     ):
-        path = _out(spark, data_dir, out_dir, "export", name)
+        path = f"{base}/export/{name}"
         write_csv(df, path)
         back = read_csv(spark, path, schema)
         written = df.agg(F.count("*").alias("rows_written"))

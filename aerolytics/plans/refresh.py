@@ -1,9 +1,9 @@
 """One restartable run: audit, clean, export, then every business report.
 
 Each step writes its result as a Parquet table under the run folder and finishes with
-Spark's ``_SUCCESS`` marker. A rerun skips every step whose marker exists, so a run
-stopped half-way resumes with the first unfinished step and never writes a report
-twice.
+Spark's ``_SUCCESS`` marker. A rerun over unchanged tables skips every step whose marker
+exists, so a run stopped half-way resumes with the first unfinished step and never writes
+a report twice. Once a table's files change, every step runs again.
 
 Audits and cleaning read the raw tables, repeats included. Before the reports, the
 sold legs and boarding passes are deduplicated once and written as tables bucketed on
@@ -34,8 +34,9 @@ from aerolytics.plans import (
 )
 from aerolytics import __version__
 from aerolytics.operators.facts import LEG_COLUMNS, PASS_COLUMNS
+from aerolytics.schemas import TABLE_NAMES
 from aerolytics.session import job_dir, path_tag
-from aerolytics.sources.tables import read_table, substituted
+from aerolytics.sources.tables import read_table, substituted, table_path
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -122,6 +123,14 @@ def _done(spark: SparkSession, path: str) -> bool:
     return fs.exists(marker)
 
 
+def _input_tag(spark: SparkSession, data_dir: str) -> str:
+    """A tag for the input as it is now, from its files' paths, sizes and times."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([table_path(data_dir, name) for name in TABLE_NAMES]))
+    count, mark = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"input-{count}-{mark & (2**64 - 1):016x}"
+
+
 def _shared_tables(spark: SparkSession, data_dir: str, base: str) -> dict[str, DataFrame]:
     """Write the deduplicated, bucketed fact tables of this run and return them."""
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -138,8 +147,13 @@ def _shared_tables(spark: SparkSession, data_dir: str, base: str) -> dict[str, D
 
 def analysis_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      steps: tuple[tuple[str, Job], ...] = STEPS) -> DataFrame:
-    """Run every step not yet finished and return ``step, path, rows`` for all of them."""
+    """Run every step not yet finished and return ``step, path, rows`` for all of them.
+
+    Results lie in a folder of their own for each state of the input, so changed tables
+    give new reports, and those of earlier tables can still be read.
+    """
     base = out_dir.rstrip("/") if out_dir else job_dir(spark, "refresh", f"v{__version__}", path_tag(data_dir))
+    base += "/" + _input_tag(spark, data_dir)
     raw_names = {name for name, _ in RAW_STEPS}
     pending = [(name, job) for name, job in steps if not _done(spark, f"{base}/{name}")]
     for name, job in pending:

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolytics.operators.cleaning import localize_airports
-from aerolytics.plans.cleaning import CLEAN_AIRPORTS, CLEAN_AIRPORTS_SQL
-from aerolytics.session import job_dir, path_tag
+from aerolytics.plans.cleaning import CLEAN_AIRPORTS, CLEAN_AIRPORTS_SQL, output_dir
 from aerolytics.sources.csv import read_csv, write_csv
 from aerolytics.sources.tables import read_table
 
@@ -21,8 +20,7 @@ TABLE_SCAN_SQL = "SELECT * FROM flights"
 
 def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the cleaned airport table as headered CSV and return what reads back."""
-    path = (out_dir.rstrip("/") if out_dir else job_dir(spark, "tables", path_tag(data_dir), "csv")) \
-        + "/airports_data"
+    path = output_dir(spark, data_dir, out_dir) + "/airports_data"
     write_csv(localize_airports(read_table(spark, data_dir, "airports_data")), path)
     return read_csv(spark, path, CLEAN_AIRPORTS)
 

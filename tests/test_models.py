@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from aerolytics.operators import modeling
 from aerolytics.sources.tables import read_table
+from builders import T0, flight, table
 
 
 def test_delay_model_learns_a_planted_pattern(spark):
@@ -23,6 +24,14 @@ def test_delay_model_learns_a_planted_pattern(spark):
     assert mse < 5.0
 
 
+def test_only_flights_still_to_depart_are_predicted(spark):
+    # Made-up flights; two that are over lack their departure time.
+    flown = [flight(i, actual=T0, status="Arrived") for i in range(40)]
+    df = table(spark, "flights", [*flown, flight(50), flight(51, status="Arrived"), flight(52, status="Departed"),
+                                  flight(53, status="Cancelled"), flight(54, status="Delayed")])
+    assert {r.flight_id for r in modeling.delay_prediction(df).collect()} == {50, 54}
+
+
 def test_delay_model_does_not_fit_noise(spark, sf001):
     features = modeling.delay_features(read_table(spark, sf001, "flights")).where(F.col("delay").isNotNull())
     train, test = features.randomSplit([0.8, 0.2], seed=7)

@@ -2,27 +2,28 @@
 
 import pytest
 
+from aerolytics.plans import demand, network, operations, revenue
 from registry import CHECKED
 
 # Report, sort column, descending: the order each report promises.
 SORTED = [
-    ("aircraft_revenue", "total_revenue", True),
-    ("airport_summary", "total_revenue", True),
-    ("service_occupancy", "avg_occupancy_rate", True),
-    ("service_delays", "delay_in_minutes", True),
-    ("longest_delays", "delay_in_minutes", True),
-    ("city_departures", "number_of_flights", True),
-    ("city_arrivals", "number_of_flights", True),
-    ("tickets_by_weekday", "ticket_count", True),
-    ("booking_size_distribution", "ticket_count", False),
-    ("model_class_popularity", "number_of_flights", True),
-    ("flight_occupancy", "flight_id", False),
+    (revenue.aircraft_revenue, "total_revenue", True),
+    (revenue.airport_summary, "total_revenue", True),
+    (operations.service_occupancy, "avg_occupancy_rate", True),
+    (network.service_delays, "delay_in_minutes", True),
+    (network.longest_delays, "delay_in_minutes", True),
+    (network.city_departures, "number_of_flights", True),
+    (network.city_arrivals, "number_of_flights", True),
+    (demand.tickets_by_weekday, "ticket_count", True),
+    (demand.booking_size_distribution, "ticket_count", False),
+    (revenue.model_class_popularity, "number_of_flights", True),
+    (operations.flight_occupancy, "flight_id", False),
 ]
 
 
-@pytest.mark.parametrize("name,column,descending", SORTED)
-def test_report_order(spark, sf001, name, column, descending):
-    values = [r[column] for r in CHECKED[name][0](spark, sf001).collect()]
+@pytest.mark.parametrize("job,column,descending", SORTED)
+def test_report_order(spark, sf001, job, column, descending):
+    values = [r[column] for r in job(spark, sf001).collect()]
     present = [v for v in values if v is not None]
     assert present == sorted(present, reverse=descending)
     # NULL measures come last in descending reports.
@@ -31,7 +32,7 @@ def test_report_order(spark, sf001, name, column, descending):
 
 
 def test_monthly_overview_is_ordered_by_month_then_class(spark, sf001):
-    rows = [(r.month or "", r.booking_class) for r in CHECKED["monthly_class_overview"][0](spark, sf001).collect()]
+    rows = [(r.month or "", r.booking_class) for r in revenue.monthly_class_overview(spark, sf001).collect()]
     assert rows == sorted(rows)
 
 

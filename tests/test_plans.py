@@ -2,6 +2,7 @@
 
 import pytest
 
+from aerolytics.plans import revenue
 from registry import CHECKED
 
 
@@ -25,7 +26,7 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 
 
 def test_legs_are_reduced_per_flight_before_joining_flights(spark, sf001):
-    plan = _plan(CHECKED["aircraft_revenue"][0](spark, sf001))
+    plan = _plan(revenue.aircraft_revenue(spark, sf001))
     # The per-flight aggregate sits below the first join: its keys are flight_id only.
     first_join = plan.find("Join")
     assert first_join > 0
@@ -33,7 +34,7 @@ def test_legs_are_reduced_per_flight_before_joining_flights(spark, sf001):
 
 
 def test_filters_reach_the_scan(spark, sf001):
-    plan = _plan(CHECKED["aircraft_revenue"][0](spark, sf001))
+    plan = _plan(revenue.aircraft_revenue(spark, sf001))
     flights_scan = [line for line in plan.split("\n") if "FileScan" in line and "status" in line]
     assert flights_scan and "Cancelled" in flights_scan[0].split("DataFilters:")[1]
 
@@ -66,7 +67,7 @@ def test_passenger_sketch_reads_legs_without_deduplicating(spark, sf001):
 
     plan = _plan(approx.approx_distinct_passengers_by_airport(spark, sf001))
     aggregates = [line for line in plan.split("\n") if "HashAggregate(" in line]
-    assert aggregates and all("approx_count_distinct" in line for line in aggregates)
+    assert aggregates and all("hll_sketch_agg" in line for line in aggregates)
 
 
 def test_reference_check_scans_each_table_at_most_twice(spark, sf001):

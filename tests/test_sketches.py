@@ -56,3 +56,19 @@ def test_top_routes_within_bounds(spark, sf001):
         true = counts[(r[0], r[1])]
         assert abs(r[2] - true) <= 0.01 * total
         assert true >= kth - 0.02 * total
+
+
+def test_small_groups_of_passengers_are_counted_within_five_percent(spark):
+    # Made-up tickets: 500 airports with 19 passengers each, and one without passenger ids.
+    from pyspark.sql import functions as F
+
+    from aerolytics.operators import sketches
+
+    ids = spark.range(501 * 19)
+    flights = spark.range(501).select(F.col("id").alias("flight_id"), F.concat(F.lit("A"), "id").alias("departure_airport"))
+    legs = ids.select(F.col("id").cast("string").alias("ticket_no"), F.expr("id div 19").alias("flight_id"))
+    tickets = ids.select(F.col("id").cast("string").alias("ticket_no"), F.when(
+        F.col("id") < 500 * 19, F.concat(F.lit("P"), "id")).alias("passenger_id"))
+    got = {r[0]: r[1] for r in sketches.approx_distinct_passengers_by_airport(flights, legs, tickets).collect()}
+    assert got.pop("A500") == 0
+    assert len(got) == 500 and all(abs(n - 19) <= 0.05 * 19 for n in got.values())
