@@ -6,7 +6,8 @@ its segments and looked up by the few substrings of its own that can match a seg
 line of its length or slightly less. Where many different lines share a segment, those whose
 characters differ too much are told apart by 64 bits each. What is left is compared by a
 banded bit-parallel edit distance. Lines that edits connect, directly or through others, form a class, of which
-the first occurrence in the corpus stays.
+the first occurrence in the corpus stays. In short lines a few edits make another line, so
+those form classes of equal lines only.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from aerolytics.llm.linking import classes
 from aerolytics.llm.text import among, identified, same_row, small_or_not, small_set, stored
 
-#: Edits that lines of a class may be apart, and the shortest line that is compared.
+#: Edits that lines of a class may be apart, and the shortest line that may be edited at all.
 EDITS, SHORTEST = 2, 25
 
 
@@ -103,14 +104,16 @@ def _long_enough(line: Column) -> Column:
 def near_lines(docs: DataFrame, edits: int = EDITS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: the ``row``, its ``text`` and ``gone``, the lines to remove.
 
-    Lines end at line feeds and are numbered from 0. A line of ``SHORTEST`` characters or
-    more is removed if an earlier line, of a document with a smaller id or before it in the
-    same one, is of its class. Shorter lines stay. Missing and empty texts lose nothing. Rows
-    that repeat an id and a text are one document; missing ids come first.
+    Lines end at line feeds and are numbered from 0. A line is removed if an earlier line, of
+    a document with a smaller id or before it in the same one, is of its class. Lines of fewer
+    than ``SHORTEST`` characters are of one class only if they are equal. Blank lines part
+    paragraphs and stay. Missing and empty texts lose nothing. Rows that repeat an id and a
+    text are one document; missing ids come first.
     """
     rows = identified(docs, id_col, text_col)
-    places = rows.select("id", "tag", F.posexplode(_lines(F.col("text"))).alias("nth", "line")).where(_long_enough(F.col("line")))
+    places = rows.select("id", "tag", F.posexplode(_lines(F.col("text"))).alias("nth", "line")).where(F.col("line").rlike(r"\S"))
     places = places.withColumn("node", F.xxhash64("line"))
+    long = places.where(_long_enough(F.col("line")))
 
     def keyed(known: Broadcast | None, marked: bool) -> DataFrame:
         def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +133,7 @@ def near_lines(docs: DataFrame, edits: int = EDITS, id_col: str = "doc_id", text
                     columns["marks"] = pa.array(marks.view("int64")[of])
                 yield pa.RecordBatch.from_pydict(columns)
 
-        return places.select("node", "line").mapInArrow(keys_of, "key long, node long" + ", marks long" * marked)
+        return long.select("node", "line").mapInArrow(keys_of, "key long, node long" + ", marks long" * marked)
 
     # Most keys belong to one line and need no second look.
     shared = stored(keyed(None, False).groupBy("key").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x <> y").select("key"))
@@ -144,7 +147,7 @@ def near_lines(docs: DataFrame, edits: int = EDITS, id_col: str = "doc_id", text
                 yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
         wanted = stored(pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct())
-        texts = stored(places.join(small_or_not(wanted), "node").groupBy("node").agg(F.min("line").alias("line")))
+        texts = stored(long.join(small_or_not(wanted), "node").groupBy("node").agg(F.min("line").alias("line")))
         return (pairs.join(texts.select(F.col("node").alias("a"), F.col("line").alias("x")), "a")
                 .join(texts.select(F.col("node").alias("b"), F.col("line").alias("y")), "b")
                 .where(F.abs(F.char_length("x") - F.char_length("y")) <= edits)

@@ -128,7 +128,14 @@ def test_near_lines(spark):
     rows = [(1, f"{long}\nshort"), (2, f"new words here and a few more of them\n{long}!\nshort"), (3, long), (4, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     left = {r.doc_id: r.text for r in lines.without_near_lines(docs).collect()}
-    assert left == {1: rows[0][1], 2: "new words here and a few more of them\nshort", 4: None}
+    assert left == {1: rows[0][1], 2: "new words here and a few more of them", 4: None}
+
+
+def test_short_lines_go_only_if_equal(spark):
+    rows = [(1, "short\n\nother\nshort"), (2, "shorn\n\nshort\nother "), (3, "short")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {r.doc_id: r.text for r in lines.without_near_lines(docs).collect()}
+    assert left == {1: "short\n\nother", 2: "shorn\n\nother "}
 
 
 def test_lines_that_share_a_segment_but_differ_elsewhere(spark):
