@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from aerolytics.llm import hashing
 from aerolytics.llm.linking import classes
-from aerolytics.llm.text import among, identified, small_or_not, small_set, stored
+from aerolytics.llm.text import among, identified, same_row, small_or_not, small_set, stored
 
 #: Words of a shingle, and the overlap in percent from which two sets link.
 SHINGLE, PERCENT = 5, 80
@@ -83,13 +83,15 @@ class Order:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: ``id``, ``n_shingles`` and ``component_id``.
+    """One row per row of ``docs``: ``id``, ``tag``, ``n_shingles``, ``component_id`` and ``component_tag``.
 
     Words are runs without white space, with A to Z in lower case. A text of fewer than five
     words is one shingle. Two documents link when their sets overlap by 80 percent or more
     of their union. ``component_id`` is the smallest id that links reach, the document's own
     included. A document without words links to nothing. A missing id is never the smallest
-    where another exists. Sets are compared by 64-bit hashes of their shingles.
+    where another exists. Tags tell texts of one id apart, so ``component_id`` and
+    ``component_tag`` together name one document. Sets are compared by 64-bit hashes of their
+    shingles.
     """
     rows = identified(docs, id_col, text_col).drop("row")
     id_type = rows.schema["id"].dataType.simpleString()
@@ -156,9 +158,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = classes(keys, linked)
     named = (sets.select("node", "as").join(found, "node", "left").withColumn("class", F.coalesce("class", "node")))
     smallest = named.groupBy("class").agg(F.min("as").alias("first"))
-    names = named.join(smallest, "class").select("node", F.col("first.id").alias("component_id"))
-    return nodes.join(names, "node", "left").select(
-        "id", "tag", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
+    names = named.join(smallest, "class").select("node", F.col("first.id").alias("component_id"), F.col("first.tag").alias("component_tag"))
+    return nodes.join(names, "node", "left").select("id", "tag", F.col("n").alias("n_shingles"), *[
+        F.when(F.col("n") > 0, F.col(f"component_{c}")).otherwise(F.col(c)).alias(f"component_{c}") for c in ("id", "tag")])
 
 
 def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +173,18 @@ def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each component, the one with the smallest id."""
-    found = near_duplicates(docs, id_col, text_col).where(~F.col("id").eqNullSafe(F.col("component_id"))).select(F.col("id").alias("_gone")).distinct()
-    found = small_or_not(stored(found))
-    return docs.join(found, F.col(id_col).eqNullSafe(F.col("_gone")), "left_anti")
+    """``docs`` with one row of each component, the one with the smallest id.
+
+    Where texts share that id, one of them stays. Of rows that repeat both id and text, the
+    smallest by all their columns stays.
+    """
+    found = stored(near_duplicates(docs, id_col, text_col))
+    first = F.col("id").eqNullSafe(F.col("component_id")) & (F.col("tag") == F.col("component_tag"))
+    gone = small_or_not(stored(found.where(~first).select("id", "tag").distinct()))
+    left = identified(docs, id_col, text_col).alias("a").join(gone.alias("b"), same_row("a", "b"), "left_anti").select("row", "id", "tag")
+    repeated = stored(found.where(first).groupBy("id", "tag").count().where("count > 1").select("id", "tag"))
+    if not repeated.isEmpty():
+        repeated = small_or_not(repeated).alias("b")
+        several = left.alias("a").join(repeated, same_row("a", "b"), "left_semi").groupBy("id", "tag").agg(F.min("row").alias("row"))
+        left = left.alias("a").join(repeated, same_row("a", "b"), "left_anti").select("row").unionByName(several.select("row"))
+    return left.select("row.*")
