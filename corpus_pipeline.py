@@ -37,8 +37,8 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 2048 tokens."""
-    return packing.packed(docs).withColumnRenamed("id", "doc_id")
+    """Every piece of every document with its token ids and its place in sequences of 2048 tokens."""
+    return packing.packed(docs, with_ids=True).withColumnRenamed("id", "doc_id")
 
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
