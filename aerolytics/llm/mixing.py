@@ -95,8 +95,9 @@ def mixed(docs: DataFrame, levels: dict[str, Column], weights: dict[tuple[str, .
                            budget_share, max_epochs)
     # Whole passes, and what is left for the first documents of one more.
     passes = F.when(F.col("tokens") > 0, F.floor(F.col("budget") / F.col("tokens") + 1e-9)).otherwise(0).cast("int")
-    budgets = budgets.withColumn("passes", passes).select(
-        *names, "passes", (F.col("budget") - F.col("passes") * F.col("tokens")).alias("rest"))
+    # Rounding can leave a budget of whole passes just below them.
+    rest = F.greatest(F.col("budget") - F.col("passes") * F.col("tokens"), F.lit(0.0))
+    budgets = budgets.withColumn("passes", passes).select(*names, "passes", rest.alias("rest"))
     so_far = Window.partitionBy(*names).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     ends = (slices.withColumn("before", F.coalesce(F.sum("tokens").over(so_far), F.lit(0)))
             .join(budgets, names).where(F.col("before") <= F.col("rest"))
