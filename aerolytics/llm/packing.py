@@ -25,6 +25,8 @@ from aerolytics.llm.text import stored, text_of
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose ids a task remembers before it starts afresh.
 REMEMBERED = 400_000
+#: Fillings that the search for a better plan looks at.
+EFFORT = 20_000
 
 
 class WordIds:
@@ -95,47 +97,62 @@ def _pieces(docs: DataFrame, ranks_file: str, size: int, with_ids: bool) -> Data
     return docs.mapInArrow(cut, schema + ", ids binary" * with_ids)
 
 
-def _fillings(counts: np.ndarray, room: int) -> Iterator[tuple[int, ...]]:
-    """Sets of lengths that fit into ``room``, least waste first, then the fewest and longest.
+class Sums:
+    """Which sums the pieces that are left can make.
 
-    No later set is contained in an earlier one and improves on it, as less waste is better.
+    Bit ``s`` of ``upto[x]`` tells whether pieces no longer than ``x`` add up to ``s``. From one
+    call to the next, only what a changed count can change is computed again.
     """
-    there = counts > 0
-    for target in range(room, 0, -1):
-        if there[target]:
-            yield (target,)
-        half = np.arange(target // 2, 0, -1)
-        small = half[there[half] & there[target - half]]
-        for a in small[(2 * small != target) | (counts[small] > 1)][::-1][:2]:
-            yield (target - int(a), int(a))
-        for big in np.flatnonzero(there[:target])[::-1][:8]:
-            rest = target - int(big)
-            half = np.arange(1, rest // 2 + 1)
-            pair = half[there[half] & there[rest - half]]
-            for a in pair[::-1][:1]:
-                three = (int(big), rest - int(a), int(a))
-                if all(counts[x] >= three.count(x) for x in three):
-                    yield three
-
-
-def _completed(left: np.ndarray, size: int, longest: int, passed: int) -> tuple[int, ...]:
-    """The longest piece with its filling; ``passed`` better fillings are left out."""
-    left, sizes, room = left.copy(), [longest], size - longest
-    left[longest] -= 1
-    while (fits := np.flatnonzero(left[:room + 1])).size:
-        top = int(fits[-1])
-        # Three pieces cannot fill the room: the longest stands in it anyway.
-        chosen: tuple[int, ...] = (top,)
-        if 3 * top >= room:
-            for k, chosen in enumerate(_fillings(left, room)):
-                if k >= passed:
-                    break
-            passed = 0
-        for x in chosen:
-            left[x] -= 1
-        sizes += chosen
-        room -= sum(chosen)
-    return tuple(sizes)
+
+    def __init__(self, size: int) -> None:
+        self.size, self.upto = size, [1] * (size + 1)
+        self.most = size // np.maximum(np.arange(size + 1), 1)
+        self.counts = np.zeros(size + 1, "int64")
+
+    def of(self, left: np.ndarray) -> None:
+        counts = np.minimum(left, self.most)
+        changed = np.flatnonzero(counts != self.counts)
+        if not len(changed):
+            return
+        self.counts, full = counts, (1 << self.size + 1) - 1
+        sums = self.upto[int(changed[0]) - 1]
+        for x, n in enumerate(counts[changed[0]:].tolist(), int(changed[0])):
+            step = 1
+            while n > 0:
+                sums |= sums << x * min(step, n) & full
+                n, step = n - step, 2 * step
+            self.upto[x] = sums
+
+    def making(self, total: int, longest: int) -> Iterator[tuple[int, ...]]:
+        """Every set of pieces up to ``longest`` that adds up to ``total``, the longest pieces first."""
+        if not total:
+            yield ()
+        for x in range(min(total, longest), 0, -1):
+            if not self.upto[x] >> total & 1:
+                return
+            for n in range(min(int(self.counts[x]), total // x), 0, -1):
+                if self.upto[x - 1] >> total - n * x & 1:
+                    for rest in self.making(total - n * x, x - 1):
+                        yield (x,) * n + rest
+
+    def improvable(self, sizes: tuple[int, ...], waste: int) -> bool:
+        """Whether one longer piece could stand for some of ``sizes``, which then fit elsewhere instead of it."""
+        one, several = 0, 0
+        for x in sizes:
+            several |= (one | several) << x
+            one |= 1 << x
+        there = sum(1 << x for x in np.flatnonzero(self.counts[:sum(sizes) + waste + 1]).tolist() if self.counts[x] > sizes.count(x))
+        return any(several << w & there or w and one << w & there for w in range(waste + 1))
+
+    def fillings(self, room: int) -> Iterator[tuple[int, ...] | None]:
+        """The sets of pieces that fit into ``room``, least waste first, then the longest pieces.
+
+        None stands for a set that is no better than another one.
+        """
+        for total in range(room, -1, -1):
+            if self.upto[room] >> total & 1:
+                for k, sizes in enumerate(self.making(total, room)):
+                    yield sizes if not k and total == room or not self.improvable(sizes, room - total) else None
 
 
 def fewest(counts: np.ndarray, size: int) -> int:
@@ -156,41 +173,72 @@ def fewest(counts: np.ndarray, size: int) -> int:
 Plan = list[tuple[tuple[int, ...], int]]
 
 
-def _solution(counts: np.ndarray, size: int, passed: dict[int, int], waste: float) -> Plan | None:
-    """Fill sequences until nothing is left; None once more than ``waste`` is lost."""
-    left, steps, longest = counts.copy(), [], size
+def _search(counts: np.ndarray, size: int, waste: float, turns: int, sums: Sums, effort: float) -> tuple[Plan | None, float]:
+    """A plan that loses ``waste`` at most and departs from best fit ``turns`` times, and the effort left.
+
+    Every sequence begins with the longest piece left. Best fit gives it the first filling,
+    as often as the counts allow. Each later filling is one more turn, and so is each halving
+    of how often it is used; with enough turns that reaches every plan.
+    """
+    steps: Plan = []
+    # What to try at each step, the best last: counts, waste and turns before it, its filling and how often.
+    ahead: list[list[tuple]] = []
+    left = counts
     while True:
-        while longest and not left[longest]:
-            longest -= 1
-        if not longest:
-            return steps
-        sizes = _completed(left, size, longest, passed.get(len(steps), 0))
-        times = min(int(left[x]) // sizes.count(x) for x in set(sizes))
+        there = np.flatnonzero(left)
+        if not len(there):
+            return steps, effort
+        longest, options = int(there[-1]), []
+        after = left.copy()
+        after[longest] -= 1
+        sums.of(after)
+        k = 0
+        for filling in sums.fillings(size - longest):
+            effort -= 1
+            lost = size - longest - sum(filling or ())
+            if effort < 0 or k > turns or filling is not None and lost > waste:
+                break
+            if filling is None:
+                continue
+            sizes = (longest, *filling)
+            often = min(int(left[x]) // sizes.count(x) for x in set(sizes))
+            for halved in range(min(turns - k, often.bit_length() - 1) + 1):
+                if (often >> halved) * lost <= waste:
+                    options.append((k + halved, sizes, often >> halved, lost))
+            k += 1
+        if effort < 0:
+            return None, effort
+        options.sort(key=lambda o: -o[0])
+        ahead.append([(left, waste, turns, *o) for o in options])
+        while ahead and not ahead[-1]:
+            ahead.pop()
+        if not ahead:
+            return None, effort
+        left, waste, turns, used, sizes, often, lost = ahead[-1].pop()
+        del steps[len(ahead) - 1:]
+        left = left.copy()
         for x in sizes:
-            left[x] -= times
-        waste -= times * (size - sum(sizes))
-        if waste < 0:
-            return None
-        steps.append((sizes, times))
+            left[x] -= often
+        waste, turns = waste - often * lost, turns - used
+        steps.append((sizes, often))
 
 
-def plan(counts: np.ndarray, size: int, effort: int = 20) -> Plan:
+def plan(counts: np.ndarray, size: int, effort: int = EFFORT) -> Plan:
     """Fillings and how often to use each, so that ``counts[n]`` pieces of each length n fit.
 
     Completes the sequence of the longest piece first, with the filling that wastes least,
     as often as the counts allow. That best fit is the first solution. While it needs more
-    sequences than the lower bound, the search branches where it wasted most, takes the
-    next filling there, and drops a branch once its waste rules out a better total.
-    ``effort`` is how many branches it tries.
+    sequences than the lower bound, the search branches at every step, first into plans that
+    depart from best fit once, then twice and so on, and drops a branch once its waste rules
+    out a better total. ``effort`` is how many fillings it looks at after the first solution.
     """
-    total, bound = int((counts * np.arange(size + 1)).sum()), fewest(counts, size)
+    total, bound, sums = int((counts * np.arange(size + 1)).sum()), fewest(counts, size), Sums(size)
     number = lambda steps: sum(times for _, times in steps)
-    best = _solution(counts, size, {}, np.inf)
-    worst = sorted(range(len(best)), key=lambda i: best[i][1] * (sum(best[i][0]) - size))
-    for i in worst[:effort]:
-        if number(best) <= bound:
-            break
-        best = _solution(counts, size, {i: 1}, (number(best) - 1) * size - total) or best
+    best, _ = _search(counts, size, np.inf, 0, sums, np.inf)
+    turns, left = 1, float(effort)
+    while number(best) > bound and left > 0:
+        better, left = _search(counts, size, (number(best) - 1) * size - total, turns, sums, left)
+        best, turns = better or best, turns if better else turns + 1
     return best
 
 
