@@ -2,9 +2,9 @@
 
 A signature is a regular expression over a text's lower-case words. Hundreds of them come
 from two hand-written tables: how a license is named, and how a text says that it applies.
-A signature runs only where its keyword occurs, and only in texts with a word that speaks
-of licensing. Where detections overlap, one that lies inside another of the same or a
-higher priority is dropped, so "CC BY-NC 4.0" is not also reported as a lesser name in it.
+A signature runs only where its keyword occurs. Where detections overlap, one that lies
+inside another of the same or a higher priority is dropped, so "CC BY-NC 4.0" is not also
+reported as a lesser name in it.
 """
 
 from __future__ import annotations
@@ -14,36 +14,51 @@ from pyspark.sql import functions as F
 
 from aerolytics.llm.text import text_of
 
-#: label, keyword that must occur, and the license's names as words in lower case.
+#: What may stand before the number of a version: "2", "v2", "v 2", "version 2".
+V = "(?: version| v)?(?: | v)"
+#: label, keyword that must occur, and the license's names as words in lower case. Every name
+#: of a row has its keyword as a word of its own.
 LICENSES = [
-    ("apache-2.0", "apache", r"apache(?: software)?(?: license)?(?: version| v)? 2(?: 0)?"),
-    ("apache-1.1", "apache", r"apache(?: software)?(?: license)?(?: version| v)? 1 1"),
+    ("apache-2.0", "apache", rf"apache(?: software)?(?: license)?{V}2(?: 0|(?! [0-9] ))"),
+    ("apache-1.1", "apache", rf"apache(?: software)?(?: license)?{V}1 1"),
     ("apache", "apache", r"apache(?: software)? license"),
-    ("mit", "mit", r"(?:mit|expat) license"),
-    ("bsd-2-clause", "bsd", r"(?:bsd 2 clause|simplified bsd|freebsd)(?: license)?"),
+    ("mit", "mit", r"mit license"),
+    ("mit", "expat", r"expat license"),
+    ("bsd-2-clause", "bsd", r"(?:bsd 2 clause|simplified bsd)(?: license)?"),
+    ("bsd-2-clause", "freebsd", r"freebsd license"),
     ("bsd-3-clause", "bsd", r"(?:bsd 3 clause|new bsd|revised bsd|modified bsd)(?: license)?"),
     ("bsd", "bsd", r"bsd(?: style)? license"),
     ("isc", "isc", r"isc license"),
     ("zlib", "zlib", r"zlib(?: libpng)? license"),
-    ("boost-1.0", "boost", r"boost software license(?: version)?(?: 1 0)?"),
-    ("mpl-2.0", "mozilla", r"mozilla public license(?: version| v)? 2(?: 0)?"),
-    ("mpl-1.1", "mozilla", r"mozilla public license(?: version| v)? 1 1"),
+    ("boost-1.0", "boost", rf"boost software license(?:{V}1 0)?"),
+    ("mpl-2.0", "mozilla", rf"mozilla public license{V}2(?: 0)?"),
+    ("mpl-1.1", "mozilla", rf"mozilla public license{V}1 1"),
     ("mpl", "mozilla", r"mozilla public license"),
-    ("epl-2.0", "eclipse", r"eclipse public license(?: version| v)? 2(?: 0)?"),
-    ("epl-1.0", "eclipse", r"eclipse public license(?: version| v)? 1(?: 0)?"),
-    ("cddl-1.0", "cddl", r"cddl(?: version| v)?(?: 1 0)?"),
-    ("artistic-2.0", "artistic", r"artistic license(?: version)?(?: 2 0)?"),
+    ("epl-2.0", "eclipse", rf"eclipse public license{V}2(?: 0)?"),
+    ("epl-1.0", "eclipse", rf"eclipse public license{V}1(?: 0)?"),
+    ("cddl-1.0", "cddl", rf"cddl(?:{V}1 0)?"),
+    ("artistic-2.0", "artistic", rf"artistic license(?:{V}2 0)?"),
     ("unlicense", "unlicense", r"unlicense"),
     ("wtfpl", "wtfpl", r"wtfpl"),
-    ("gpl-2.0", "general", r"(?:gnu )?general public license(?: version| v)? 2(?: 0)?"),
-    ("gpl-3.0", "general", r"(?:gnu )?general public license(?: version| v)? 3(?: 0)?"),
-    ("gpl-2.0", "gpl", r"(?:gnu )?gpl(?: version| v)? 2(?: 0)?"),
-    ("gpl-3.0", "gpl", r"(?:gnu )?gpl(?: version| v)? 3(?: 0)?"),
-    ("lgpl-2.1", "lesser", r"(?:gnu )?lesser general public license(?: version| v)? 2(?: 1)?"),
-    ("lgpl-3.0", "lesser", r"(?:gnu )?lesser general public license(?: version| v)? 3(?: 0)?"),
+    ("gpl-2.0", "general", rf"(?:gnu )?general public license{V}2(?: 0)?"),
+    ("gpl-3.0", "general", rf"(?:gnu )?general public license{V}3(?: 0)?"),
+    ("gpl", "general", r"(?:gnu )?general public license"),
+    ("gpl-2.0", "gpl", rf"(?:gnu )?gpl{V}2(?: 0)?"),
+    ("gpl-3.0", "gpl", rf"(?:gnu )?gpl{V}3(?: 0)?"),
+    ("gpl-2.0", "gplv2", r"(?:gnu )?gplv2(?: 0)?"),
+    ("gpl-3.0", "gplv3", r"(?:gnu )?gplv3(?: 0)?"),
+    ("gpl", "gpl", r"(?:gnu )?gpl"),
+    ("lgpl-2.1", "lesser", rf"(?:gnu )?lesser general public license{V}2(?: 1)?"),
+    ("lgpl-3.0", "lesser", rf"(?:gnu )?lesser general public license{V}3(?: 0)?"),
+    ("lgpl", "lesser", r"(?:gnu )?lesser general public license"),
+    ("lgpl-2.1", "lgpl", rf"(?:gnu )?lgpl{V}2(?: 1)?"),
+    ("lgpl-3.0", "lgpl", rf"(?:gnu )?lgpl{V}3(?: 0)?"),
+    ("lgpl-2.1", "lgplv2", r"(?:gnu )?lgplv2(?: 1)?"),
+    ("lgpl-3.0", "lgplv3", r"(?:gnu )?lgplv3(?: 0)?"),
     ("lgpl", "lgpl", r"(?:gnu )?lgpl"),
-    ("agpl-3.0", "affero", r"(?:gnu )?affero general public license(?: version| v)?(?: 3(?: 0)?)?"),
-    ("agpl-3.0", "agpl", r"(?:gnu )?agpl(?: version| v)?(?: 3(?: 0)?)?"),
+    ("agpl-3.0", "affero", rf"(?:gnu )?affero general public license(?:{V}3(?: 0)?)?"),
+    ("agpl-3.0", "agpl", rf"(?:gnu )?agpl(?:{V}3(?: 0)?)?"),
+    ("agpl-3.0", "agplv3", r"(?:gnu )?agplv3(?: 0)?"),
     ("gfdl", "documentation", r"(?:gnu )?free documentation license"),
     ("cc0-1.0", "cc0", r"cc0(?: 1 0)?"),
     ("cc-by-4.0", "cc", r"cc by 4 0"),
@@ -59,7 +74,7 @@ LICENSES = [
     ("cc-by-nc", "creative", r"creative commons attribution non ?commercial"),
     ("cc-by", "creative", r"creative commons attribution"),
     ("odbl-1.0", "odbl", r"odbl(?: 1 0)?"),
-    ("ofl-1.1", "sil", r"sil open font license(?: version)?(?: 1 1)?"),
+    ("ofl-1.1", "sil", rf"sil open font license(?:{V}1 1)?"),
     ("public-domain", "domain", r"public domain"),
 ]
 #: How a text applies a license, its priority from 0 to 2 and how sure the statement is.
@@ -72,9 +87,8 @@ STATEMENTS = [
 ]
 #: Phrases that always count, wherever they stand.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-#: A text without any of these words holds no license statement.
-HINTS = ["license", "licence", "licensed", "licenced", "released", "distributed", "published", "reserved",
-         "spdx", "cc", "cc0", "gpl", "lgpl", "agpl", "cddl", "odbl", "wtfpl", "unlicense", "domain", "commons"]
+#: A text without any of these words holds no license statement and no phrase.
+HINTS = sorted({keyword for _, keyword, _ in LICENSES} | {max(phrase.split(), key=len) for phrase in PHRASES})
 
 
 def _strings(values: list[str]) -> Column:
