@@ -9,15 +9,11 @@ there is bad, after smoothing with what is known about the branch above it.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolytics.llm.text import text_of
+from aerolytics.llm.text import small_or_not, stored, text_of
 
-#: Segments of a path that the tree tells apart; deeper ones share their ancestor's node.
-DEPTH = 3
 #: How many labelled URLs the parent's purity counts for, and how many standard errors a
 #: branch must differ from its parent to keep a purity of its own.
 PRIOR, APART = 4.0, 2.0
@@ -57,37 +53,39 @@ def ruled(parts: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
 
 
 def _segments() -> Column:
-    """The path's first segments; one with a digit varies from page to page."""
-    parts = F.slice(F.array_remove(F.split("path", "/"), ""), 1, DEPTH)
-    return F.transform(parts, lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))
+    """The path's segments; one with a digit varies from page to page."""
+    return F.transform(F.array_remove(F.split("path", "/"), ""), lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))
 
 
 def template_purity(urls: DataFrame) -> DataFrame:
-    """``host``, ``template``, ``badness`` for every node of every host's tree.
+    """``host``, ``template``, ``badness`` for every template of every host.
 
     ``urls`` has ``host``, ``template`` (an array of segments) and ``bad`` (1, 0 or NULL). A
-    node speaks for the branches below it only where half of its URLs or more are labelled;
-    elsewhere a branch starts from ``UNKNOWN``.
+    template's badness is worked out from the root of its host's tree down to its own node,
+    however deep. A node speaks for the branches below it only where half of its URLs or more
+    are labelled; elsewhere a branch starts from ``UNKNOWN``.
     """
-    node = lambda depth: F.slice("template", 1, depth)
-    sums = [F.sum("size").alias("size"), F.sum("n").alias("n"), F.sum("bad").alias("bad")]
-    counted = urls.groupBy("host", "template").agg(
-        F.count("*").alias("size"), F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-    level = counted.groupBy("host").agg(*sums).withColumns(
-        {"template": F.array().cast("array<string>"), "above": F.lit(UNKNOWN)})
-    out = []
-    for depth in range(DEPTH + 1):
-        smooth = (F.col("bad") + PRIOR * F.col("above")) / (F.col("n") + PRIOR)
-        error = F.sqrt((F.col("above") * (1 - F.col("above")) + 0.25 / (F.col("n") + 1)) / (F.col("n") + 1))
-        alike = F.abs(F.col("bad") / F.greatest("n", F.lit(1)) - F.col("above")) <= APART * error
-        level = level.withColumn("badness", F.when((F.col("n") == 0) | alike, F.col("above")).otherwise(smooth))
-        out.append(level.select("host", "template", "badness"))
-        if depth < DEPTH:
-            above = level.select("host", F.col("template").alias("parent"), F.when(
-                2 * F.col("n") >= F.col("size"), F.col("badness")).otherwise(UNKNOWN).alias("above"))
-            level = (counted.where(F.size("template") > depth).groupBy("host", node(depth + 1).alias("template"))
-                     .agg(*sums).withColumn("parent", node(depth)).join(above, ["host", "parent"]).drop("parent"))
-    return reduce(DataFrame.unionByName, out)
+    counted = stored(urls.groupBy("host", "template").agg(
+        F.count("*").alias("size"), F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")))
+    depths = F.explode(F.sequence(F.lit(0), F.size("template"))).alias("depth")
+    # A node is named by a digest of the segments that lead to it, which contain no "/".
+    node = F.md5(F.array_join(F.slice("template", 1, F.col("depth")), "/").cast("binary")).alias("node")
+    places = counted.select("*", depths).select("*", node)
+    nodes = places.groupBy("host", "depth", "node").agg(*[F.sum(c).alias(c) for c in ("size", "n", "bad")])
+    nodes = small_or_not(stored(nodes))
+    ways = (places.select("host", "template", "depth", "node").join(nodes, ["host", "depth", "node"])
+            .groupBy("host", "template").agg(F.sort_array(F.collect_list(F.struct("depth", "size", "n", "bad"))).alias("way")))
+
+    def down(known: Column, x: Column) -> Column:
+        above, n, bad = known["above"], x["n"], x["bad"]
+        smooth = (bad + PRIOR * above) / (n + PRIOR)
+        error = F.sqrt((above * (1 - above) + 0.25 / (n + 1)) / (n + 1))
+        alike = F.abs(bad / F.greatest(n, F.lit(1)) - above) <= APART * error
+        badness = F.when((n == 0) | alike, above).otherwise(smooth)
+        return F.struct(F.when(2 * n >= x["size"], badness).otherwise(UNKNOWN).alias("above"), badness.alias("badness"))
+
+    start = F.struct(F.lit(UNKNOWN).alias("above"), F.lit(UNKNOWN).alias("badness"))
+    return ways.select("host", "template", F.aggregate("way", start, down, lambda known: known["badness"]).alias("badness"))
 
 
 def judged_urls(pages: DataFrame, rules: list[tuple[str, str]], url_col: str = "url",
