@@ -31,8 +31,15 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 _PART = re.compile(r"[0-9]+|[^\W\d_]+|[^\w\s]|_")
+_AT = r"(?: [Aa][Tt] | ?\([Aa][Tt]\) ?| ?\[[Aa][Tt]\] ?)"
+_DOT = r"(?:\.| [Dd][Oo][Tt] | ?\([Dd][Oo][Tt]\) ?| ?\[[Dd][Oo][Tt]\] ?)"
+_SPELLED = r" [Dd][Oo][Tt] [A-Za-z]{2,4}(?![A-Za-z0-9])"
+_LABEL = r"[^\s.,;:()\[\]@]+"
+#: An address from its spelled-out at sign on, in a form that Python and Spark read alike.
+DISGUISED = rf"{_AT}(?:{_LABEL}{_DOT})+[A-Za-z]{{2,4}}(?![A-Za-z0-9])"
+_DISGUISED, _WHOLE = re.compile(DISGUISED), re.compile(rf"{_LABEL}(?:{_DOT}{_LABEL})*{DISGUISED}")
 #: Where a text may hold personal data that no pattern describes.
-_HINT = re.compile(r"@|(?<![\w.+-])\(?[0-9][0-9 ().-]{6,}[0-9](?![\w-])| dot (?:com|org|net)\b")
+_HINT = re.compile(rf"@|(?<![\w.+-])\(?[0-9][0-9 ().-]{{6,}}[0-9](?![\w-])|{DISGUISED}|{_SPELLED}")
 
 Span = tuple[str, int, int]
 
@@ -98,7 +105,7 @@ def _possible(span: str) -> bool:
     if len(span) < 7 or not (span[0].isalnum() or span[0] in "+("):
         return False
     if any(c.isalpha() for c in span):
-        return "@" in span or " at " in span and " dot " in span
+        return "@" in span or " at " in span and " dot " in span or bool(_WHOLE.fullmatch(span))
     digits = _NOT_DIGIT.sub("", span)
     return span[-1].isdigit() and (
         len(digits) <= 15 and bool(_NOT_DIGIT.search(span[1:])) or 16 <= len(digits) <= 19 and luhn(digits))
@@ -140,13 +147,15 @@ def train(texts: list[str], rounds: int = 30, rate: float = 0.3, penalty: float
 
     Each example is a find with its surroundings. Half of them are written the way people
     disguise or shorten such data: a phone number without its plus, an address with "at"
-    and "dot". Numbers that fail their check stay in the examples as text of no kind.
+    and "dot". Numbers that fail their check stay in the examples as text of no kind;
+    addresses that the texts disguise themselves are left out.
     """
     examples = []
     for text in texts:
         spans = pattern_spans(text)
         taken = [(a, b) for _, a, b in spans]
-        others = [("", *m.span()) for m in _HINT.finditer(text) if not any(a < m.end() and m.start() < b for a, b in taken)]
+        others = [("", *m.span()) for m in _HINT.finditer(text)
+                  if not _DISGUISED.match(m[0]) and not any(a < m.end() and m.start() < b for a, b in taken)]
         for k, (kind, a, b) in enumerate(spans + others):
             left, right = max(0, text.rfind(" ", 0, max(0, a - 15)) + 1), b + 15
             left = max([left, *(e for _, e in taken if e <= a)])
@@ -227,12 +236,12 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """One row per row of ``docs``: the id, ``base`` and ``added`` spans of its whole text.
 
     A span is ``kind``, ``start`` and ``end`` in characters. The model learns from the
-    ``examples`` texts of smallest id that hold a digit or an at sign; that bounds what the
+    ``examples`` texts of smallest id that hold a digit or an at sign, spelled out or not; that bounds what the
     driver reads. A missing or empty text has no spans. Repeated rows repeat their result,
     and an empty table gives an empty one.
     """
     rows = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
-    some = F.col("text").rlike("[0-9@]| dot ")
+    some = F.col("text").rlike(f"[0-9@]|{_SPELLED}|{DISGUISED}")
     sample = rows.where(some).orderBy("id", F.length("text")).limit(examples)
     weights = train([r.text for r in sample.select(F.substring("text", 1, 20_000).alias("text")).collect()])
     order = {kind: i for i, kind in enumerate(KINDS)}
