@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolytics.llm import exact_dedup, licenses, lines, mixing, packing, passages, personal_data, quality, urls
+from aerolytics.llm import exact_dedup, fingerprints, licenses, lines, mixing, packing, passages, personal_data, quality, urls
 from aerolytics.llm import near_duplicates as duplicates
 from aerolytics.llm.text import stored
 
@@ -108,3 +108,9 @@ def near_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("row.doc_id", F.size(F.split("text", "\n")).cast("long").alias("n_lines"),
                         F.size("gone").cast("long").alias("n_removed"),
                         F.sha2(lines.remaining_text().cast("binary"), 256).alias("kept_sha256"))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document and the group of documents that it links to."""
+    return fingerprints.fingerprint_groups(_table(spark, data_dir, "documents")).select(
+        F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
