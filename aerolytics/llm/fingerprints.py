@@ -9,19 +9,20 @@ which halves the variants.
 
 Fingerprints are filed once each, however many documents have them. Only those within two
 bits of a variant can be filed under it, so no group is larger than that, whatever the
-corpus. Members that turned one bit at most link to all others of their group; the smallest
-of them stands for the group, and no pairs are listed.
+corpus. Members that turned one bit at most link to all others of their group; one of them
+stands for the group, and no pairs are listed. Variants travel in buckets, packed as the
+fingerprint and the number of the bits to turn.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import accumulate, combinations
+from collections.abc import Callable, Iterator
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolytics.llm import hashing
@@ -30,8 +31,10 @@ from aerolytics.llm.text import stored
 
 #: Words of a shingle, seed of its hash, and bits in which linked fingerprints may differ.
 SHINGLE, SEED, RADIUS = 3, 42, 3
-#: Hashes whose bits are counted at once.
-_AT_ONCE = 1 << 16
+#: Variants of a bucket, about, which one task compares at once.
+BUCKET = 1_000_000
+#: Hashes whose bits are counted at once, and fingerprints that are filed at once.
+_AT_ONCE, _FILED = 1 << 16, 1 << 11
 
 
 def fingerprint(text: bytes | None) -> int:
@@ -39,9 +42,11 @@ def fingerprint(text: bytes | None) -> int:
     words = (text or b"").lower().split()
     if not words:
         return 0
-    joined, ends = b" ".join(words), list(accumulate(len(w) + 1 for w in words))
-    spans = zip([0, *ends], ends[SHINGLE - 1:] or ends[-1:])
-    hashes = np.array([xxhash.xxh64_intdigest(joined[a:b - 1], SEED) for a, b in spans], "uint64")
+    joined, sizes = b" ".join(words), np.fromiter(map(len, words), "int64", len(words))
+    ends = np.cumsum(sizes + 1) - 1
+    starts, ends = (ends - sizes).tolist(), ends[min(SHINGLE, len(words)) - 1:].tolist()
+    shingles = map(joined.__getitem__, map(slice, starts, ends))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), "uint64", len(ends))
     votes = np.zeros(64, "int64")
     for start in range(0, len(hashes), _AT_ONCE):
         part = hashes[start:start + _AT_ONCE].astype("<u8").view("uint8").reshape(-1, 8)
@@ -55,24 +60,59 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_pydict({"id": batch.column("id"), "fingerprint": pa.array(prints.view("int64"))})
 
 
-def _signed(masks: list[int]) -> list[int]:
-    return np.array(masks, "uint64").view("int64").tolist()
+def _masks() -> np.ndarray:
+    """The bits to turn: none, any one, and two of the low half (first row) or of the high half."""
+    near = [0, *(1 << i for i in range(64))]
+    return np.array([near + [1 << i | 1 << j for i, j in combinations(half, 2)] for half in (range(32), range(32, 64))], "uint64")
+
+
+def _variants(prints: np.ndarray, turned: np.ndarray) -> np.ndarray:
+    """``prints`` with bits turned, as the numbers ``turned`` tell for each."""
+    return prints ^ _masks()[np.bitwise_count(prints) & 1, turned]
+
+
+def _filed(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """File fingerprints under their variants, of which each belongs to one of ``buckets``."""
+    def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            every = batch.column("fingerprint").to_numpy().view("uint64")
+            for prints in np.split(every, range(_FILED, len(every), _FILED)):
+                which, turned = (x.ravel() for x in np.indices((len(prints), _masks().shape[1]), "int32"))
+                bucket = (hashing.mix(_variants(prints[which], turned)) % np.uint64(buckets)).astype("uint32")
+                order = np.argsort(bucket, kind="stable")
+                there, starts = np.unique(bucket[order], return_index=True)
+                packed = lambda x: [part.tobytes() for part in np.split(x[order], starts[1:])]
+                yield pa.RecordBatch.from_pydict({
+                    "bucket": pa.array(there.astype("int64")), "prints": pa.array(packed(prints[which]), pa.binary()),
+                    "turned": pa.array(packed(turned.astype("uint16")), pa.binary())})
+
+    return filed
+
+
+def _met(bucket: pa.Table) -> pa.Table:
+    """The links between fingerprints that are filed under the same variants of a bucket."""
+    prints, turned = (np.frombuffer(b"".join(bucket.column(c).to_pylist()), t) for c, t in (("prints", "uint64"), ("turned", "uint16")))
+    variants = _variants(prints, turned)
+    order = np.argsort(variants)
+    variants = variants[order]
+    same = variants[1:] == variants[:-1]
+    shared = order[np.append(same, False) | np.insert(same, 0, False)] if len(order) else order
+    prints, variants = prints[shared], _variants(prints[shared], turned[shared])
+    # Those that turned fewest bits come first; the first of a variant stands for all.
+    away = np.bitwise_count(prints ^ variants)
+    order = np.lexsort((prints, away, variants))
+    prints, away, variants = prints[order], away[order], variants[order]
+    first = np.searchsorted(variants, variants)
+    link = (away[first] <= RADIUS // 2) & (prints != prints[first]) & (np.bitwise_count(prints ^ prints[first]) <= RADIUS)
+    pairs = np.unique(np.stack([prints[first][link], prints[link]]), axis=1).view("int64")
+    return pa.table({"a": pairs[0], "b": pairs[1]})
 
 
 def links(prints: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` of the distinct ``fingerprint`` values that connect all that link, directly or through others."""
-    near = [0, *(1 << i for i in range(64))]
-    pairs = lambda half: [1 << i | 1 << j for i, j in combinations(half, 2)]
-    masks = F.when(F.bit_count("fingerprint") % 2 == 0, F.lit(_signed(near + pairs(range(32))))).otherwise(
-        F.lit(_signed(near + pairs(range(32, 64)))))
-    filed = (prints.select("fingerprint", F.explode(masks).alias("mask"))
-             .select(F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"), "fingerprint").repartition("variant"))
-    turned = lambda c: F.bit_count(F.col("variant").bitwiseXOR(F.col(c)))
-    first = F.first("fingerprint").over(Window.partitionBy("variant").orderBy("far", "fingerprint"))
-    return (filed.withColumn("far", turned("fingerprint") > RADIUS // 2).withColumn("a", first)
-            .where((F.col("a") != F.col("fingerprint")) & (turned("a") <= RADIUS // 2))
-            .where(F.bit_count(F.col("a").bitwiseXOR(F.col("fingerprint"))) <= RADIUS)
-            .select("a", F.col("fingerprint").alias("b")))
+    buckets = prints.count() * _masks().shape[1] // BUCKET + 1
+    return (prints.mapInArrow(_filed(buckets), "bucket long, prints binary, turned binary")
+            .groupBy("bucket").applyInArrow(_met, "a long, b long"))
 
 
 def fingerprint_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

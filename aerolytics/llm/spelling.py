@@ -31,10 +31,11 @@ LETTERS = "".join(map(chr, [*range(ord("a"), ord("z") + 1), *range(0xC0, 0x100)]
 BITS, CELLS = 16, 1 << 23
 #: Different words that a task counts before it passes the counts on.
 _COUNTED = 500_000
+#: Words whose edits one task looks up, about.
+PROBED = 100_000
 #: Letters of the words whose edits are looked up at once.
 _AT_ONCE = 1 << 16
-#: The same runs of letters in UTF-8.
-_RUN = re.compile(rb"(?:[a-z]+|\xc3[\x80-\xbf])+")
+_RUN = re.compile(f"[{LETTERS}]+")
 
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(11).integers(1, 2**63, 256, "uint64")
@@ -47,15 +48,15 @@ def word_counts(docs: DataFrame, text_col: str = "text", least_letters: int = 6,
     """
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def out() -> pa.RecordBatch:
-            words = {w.decode(): n for w, n in seen.items()}
-            words = {w: n for w, n in words.items() if len(w) >= least_letters}
+            words = {w: n for w, n in seen.items() if len(w) >= least_letters}
             return pa.RecordBatch.from_pydict({"word": pa.array(list(words), pa.string()), "n": pa.array(list(words.values()), pa.int64())})
 
-        seen: Counter[bytes] = Counter()
+        seen: Counter[str] = Counter()
         for batch in batches:
             for text in batch.column("text").cast(pa.binary()):
+                # In UTF-8, only A to Z change here.
                 if text.is_valid:
-                    seen.update(_RUN.findall(text.as_py().lower()))
+                    seen.update(_RUN.findall(text.as_py().lower().decode()))
                 if len(seen) >= _COUNTED:
                     yield out()
                     seen.clear()
@@ -172,7 +173,8 @@ def near_words(words: DataFrame) -> DataFrame:
                 "a": pa.array(edits, pa.string()), "b": pa.array([some[i] for i in of], pa.string()),
                 "n_b": pa.array([counts[i] for i in of], pa.int64())})
 
-    maybe = words.repartition("word").mapInArrow(probe, "a string, b string, n_b long")
+    tasks = max(words.sparkSession.sparkContext.defaultParallelism, words.count() // PROBED + 1)
+    maybe = words.repartition(tasks, "word").mapInArrow(probe, "a string, b string, n_b long")
     return maybe.join(words.select(F.col("word").alias("a"), F.col("n").alias("n_a")), "a").select("a", "n_a", "b", "n_b")
 
 
