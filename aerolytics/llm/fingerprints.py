@@ -32,7 +32,7 @@ from aerolytics.llm.text import stored
 #: Words of a shingle, seed of its hash, and bits in which linked fingerprints may differ.
 SHINGLE, SEED, RADIUS = 3, 42, 3
 #: Variants of a bucket, about, which one task compares at once.
-BUCKET = 1_000_000
+BUCKET = 4_000_000
 #: Hashes whose bits are counted at once, and fingerprints that are filed at once.
 _AT_ONCE, _FILED = 1 << 16, 1 << 11
 
@@ -111,7 +111,8 @@ def _met(bucket: pa.Table) -> pa.Table:
 def links(prints: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` of the distinct ``fingerprint`` values that connect all that link, directly or through others."""
     buckets = prints.count() * _masks().shape[1] // BUCKET + 1
-    return (prints.mapInArrow(_filed(buckets), "bucket long, prints binary, turned binary")
+    tasks = buckets + prints.sparkSession.sparkContext.defaultParallelism
+    return (prints.repartition(tasks, "fingerprint").mapInArrow(_filed(buckets), "bucket long, prints binary, turned binary")
             .groupBy("bucket").applyInArrow(_met, "a long, b long"))
 
 

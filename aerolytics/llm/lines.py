@@ -3,11 +3,14 @@
 If two lines are within k edits and one is cut into k + 1 segments, at least one segment
 stands unchanged in the other, and not far from its own place. So each line is filed under
 its segments and looked up by the few substrings of its own that can match a segment of a
-line of its length or slightly less. Where many different lines share a segment, those whose
-characters differ too much are told apart by 64 bits each. What is left is compared by a
-banded bit-parallel edit distance. Lines that edits connect, directly or through others, form a class, of which
-the first occurrence in the corpus stays. In short lines a few edits make another line, so
-those form classes of equal lines only.
+line of its length or slightly less. Digits tell readings, dates and prices apart, so only
+lines with the same digits are compared. Where many different lines share a segment, those
+whose characters differ too much are told apart by 64 bits each. What is left is compared by
+a banded bit-parallel edit distance.
+
+Lines that edits connect, directly or through others, form a class. Its first line in the
+corpus stays, and those within the allowed edits of that line go. The rest of the class is
+too far from what stays and goes only where it repeats word for word.
 """
 
 from __future__ import annotations
@@ -26,8 +29,18 @@ from pyspark.sql import functions as F
 from aerolytics.llm.linking import classes
 from aerolytics.llm.text import among, identified, same_row, small_or_not, small_set, stored
 
-#: Edits that lines of a class may be apart, and the shortest line that may be edited at all.
-EDITS, SHORTEST = 2, 25
+#: The most edits that a repeated line may have, and the characters that a line has for each edit.
+EDITS, PER_EDIT = 2, 12
+
+
+def allowed(size: int, edits: int) -> int:
+    """Edits that may part two lines of which the shorter has ``size`` characters."""
+    return min(edits, size // PER_EDIT)
+
+
+def digits(line: str) -> str:
+    """All digits of ``line``."""
+    return "".join(filter(str.isdigit, line))
 
 
 def within(a: str, b: str, edits: int) -> bool:
@@ -68,13 +81,15 @@ def within(a: str, b: str, edits: int) -> bool:
 def _parts(size: int, edits: int) -> list[tuple[int, int, int]]:
     """Where a line of ``size`` characters is looked at: from, to, and which segment that is."""
     parts = []
-    for shorter in range(edits + 1):
-        length = size - shorter
-        step, start = length // (edits + 1), 0
-        for i in range(edits + 1):
-            end = start + step + (i > edits - length % (edits + 1))
-            low = max(0, start - i, start + shorter - (edits - i))
-            high = min(size - (end - start), start + i, start + shorter + (edits - i))
+    for length in range(size - edits, size + 1):
+        shorter, most = size - length, allowed(length, edits)
+        if shorter > most or not most:
+            continue
+        step, start = length // (most + 1), 0
+        for i in range(most + 1):
+            end = start + step + (i > most - length % (most + 1))
+            low = max(0, start - i, start + shorter - (most - i))
+            high = min(size - (end - start), start + i, start + shorter + (most - i))
             parts += [(at, at + end - start, length * (edits + 1) + i) for at in range(low, high + 1)]
             start = end
     return parts
@@ -82,7 +97,8 @@ def _parts(size: int, edits: int) -> list[tuple[int, int, int]]:
 
 def segment_keys(line: str, edits: int) -> set[int]:
     """The keys under which a line is filed and those by which it looks for others."""
-    return {xxhash.xxh3_64_intdigest(line[a:b], segment) for a, b, segment in _parts(len(line), edits)}
+    same = digits(line)
+    return {xxhash.xxh3_64_intdigest(line[a:b] + same, segment) for a, b, segment in _parts(len(line), edits)}
 
 
 def parities(line: str) -> int:
@@ -97,65 +113,74 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def _long_enough(line: Column) -> Column:
-    return F.char_length(F.trim(line)) >= SHORTEST
-
-
 def near_lines(docs: DataFrame, edits: int = EDITS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: the ``row``, its ``text`` and ``gone``, the lines to remove.
 
-    Lines end at line feeds and are numbered from 0. A line is removed if an earlier line, of
-    a document with a smaller id or before it in the same one, is of its class. Lines of fewer
-    than ``SHORTEST`` characters are of one class only if they are equal. Blank lines part
-    paragraphs and stay. Missing and empty texts lose nothing. Rows that repeat an id and a
-    text are one document; missing ids come first.
+    Lines end at line feeds and are numbered from 0. A line is removed if it equals an earlier
+    one, of a document with a smaller id or before it in the same one, or if it has the digits
+    of the first line of its class and few edits part the two: one for every ``PER_EDIT``
+    characters, ``edits`` at most. Blank lines part paragraphs and stay. Missing and empty
+    texts lose nothing. Rows that repeat an id and a text are one document; missing ids come
+    first.
     """
     rows = identified(docs, id_col, text_col)
     places = rows.select("id", "tag", F.posexplode(_lines(F.col("text"))).alias("nth", "line")).where(F.col("line").rlike(r"\S"))
     places = places.withColumn("node", F.xxhash64("line"))
-    long = places.where(_long_enough(F.col("line")))
+    long = places.where(F.char_length("line") >= PER_EDIT)
 
-    def keyed(known: Broadcast | None, marked: bool) -> DataFrame:
+    def keyed(known: Broadcast | None) -> DataFrame:
         def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 lines = dict(zip(batch.column("node").to_pylist(), batch.column("line").to_pylist(), strict=True))
                 sets = [segment_keys(line, edits) for line in lines.values()]
                 key = np.fromiter(chain.from_iterable(sets), "uint64").view("int64")
-                of = np.repeat(np.arange(len(sets)), [len(own) for own in sets])
+                of = np.repeat(np.fromiter(lines, "int64"), [len(own) for own in sets])
                 if known:
                     stay = among(key, known.value)
                     key, of = key[stay], of[stay]
-                columns = {"key": pa.array(key), "node": pa.array(np.fromiter(lines, "int64")[of])}
-                if marked:
-                    marks, texts = np.zeros(len(sets), "uint64"), list(lines.values())
-                    for i in np.unique(of):
-                        marks[i] = parities(texts[i])
-                    columns["marks"] = pa.array(marks.view("int64")[of])
-                yield pa.RecordBatch.from_pydict(columns)
+                yield pa.RecordBatch.from_pydict({"key": pa.array(key), "node": pa.array(of)})
 
-        return long.select("node", "line").mapInArrow(keys_of, "key long, node long" + ", marks long" * marked)
+        return long.select("node", "line").mapInArrow(keys_of, "key long, node long")
 
     # Most keys belong to one line and need no second look.
-    shared = stored(keyed(None, False).groupBy("key").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x <> y").select("key"))
+    shared = stored(keyed(None).groupBy("key").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x <> y").select("key"))
     known = small_set(shared)
-    keys = keyed(known, True) if known else keyed(None, True).join(shared, "key")
+    keys = keyed(known) if known else keyed(None).join(shared, "key")
+
+    def texts_of(nodes: DataFrame) -> DataFrame:
+        wanted = small_or_not(stored(nodes.select("node").distinct()))
+        return long.join(wanted, "node").groupBy("node").agg(F.min("line").alias("line"))
+
+    def marked(of: DataFrame) -> DataFrame:
+        def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                own = np.array([parities(line) for line in batch.column("line").to_pylist()], "uint64").view("int64")
+                yield pa.RecordBatch.from_pydict({"node": batch.column("node"), "marks": pa.array(own)})
+
+        of = stored(of)
+        return of.join(texts_of(of).mapInArrow(marks, "node long, marks long"), "node").withColumns(
+            {"marks": F.array("marks"), "room": F.lit(edits)})
 
     def linked(pairs: DataFrame) -> DataFrame:
         def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                good = [within(x, y, edits) for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True)]
+                good = [digits(x) == digits(y) and within(x, y, allowed(min(len(x), len(y)), edits)) for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True)]
                 yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-        wanted = stored(pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct())
-        texts = stored(long.join(small_or_not(wanted), "node").groupBy("node").agg(F.min("line").alias("line")))
+        pairs = stored(pairs)
+        texts = stored(texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node"))))
         return (pairs.join(texts.select(F.col("node").alias("a"), F.col("line").alias("x")), "a")
                 .join(texts.select(F.col("node").alias("b"), F.col("line").alias("y")), "b")
                 .where(F.abs(F.char_length("x") - F.char_length("y")) <= edits)
                 .select("a", "b", "x", "y").mapInArrow(near, "a long, b long"))
 
-    found = small_or_not(stored(classes(keys, linked, 2 * edits)))
-    at = places.select("node", F.struct("id", "tag", "nth").alias("at")).join(found, "node", "left").select(
-        F.coalesce("class", "node").alias("class"), "at")
+    at = places.select("node", F.struct("id", "tag", "nth").alias("at"))
+    found = small_or_not(stored(classes(keys, linked, marked)))
+    first = at.join(found, "node").groupBy("class").agg(F.min_by("node", "at").alias("a"))
+    # Only lines near the first of their class repeat it; the others count for themselves.
+    repeats = linked(found.join(first, "class").where("node <> a").select("a", F.col("node").alias("b")))
+    repeats = small_or_not(stored(repeats.select(F.col("b").alias("node"), F.col("a").alias("class"))))
+    at = at.join(repeats, "node", "left").select(F.coalesce("class", "node").alias("class"), "at")
     first = at.groupBy("class").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     gone = (at.join(first, "class").where("at > first").groupBy("at.id", "at.tag")
             .agg(F.sort_array(F.collect_set("at.nth")).alias("gone")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolytics.llm.text import stored
@@ -46,31 +46,33 @@ def components(links: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("node"), F.col("b").alias("class"))).distinct()
 
 
-def classes(keys: DataFrame, linked: Callable[[DataFrame], DataFrame], apart_by: int = 0) -> DataFrame:
+def classes(keys: DataFrame, linked: Callable[[DataFrame], DataFrame], marked: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``node``, ``class`` of every node that links to another.
 
     ``keys`` has ``key`` and ``node``. ``linked`` takes pairs ``a`` < ``b`` and returns those
-    that link. ``keys`` may also have ``marks``, 64 bits of each node, of which two nodes that
-    link differ in ``apart_by`` at most.
+    that link. ``marked`` adds ``marks``, an array of longs, and ``room`` to a table with
+    ``node``. Two nodes link only if their marks differ in no more bits than both have room.
     """
-    keys = stored((keys if "marks" in keys.columns else keys.withColumn("marks", F.lit(0).cast("long"))).distinct())
+    keys = stored(keys.distinct())
     pivots = keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("z")).where("a <> z").drop("z")
     stars = stored(keys.join(pivots, "key").where("node <> a").select("a", F.col("node").alias("b")).distinct())
     links = stored(linked(stars))
     found = components(links)
-    placed = keys.join(found, "node", "left").select("key", "node", "marks", F.coalesce("class", "node").alias("class"))
-    apart = placed.groupBy("key").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x <> y").select("key")
-    placed = stored(placed.join(apart, "key"))
-    # Marks that all of one class have and none of another tell the two classes apart.
-    groups = placed.groupBy("key", "class").agg(F.bit_and("marks").alias("all"), F.bit_or("marks").alias("any"))
-    side = lambda df, name: df.select("key", *[F.col(c).alias(f"{c}_{name}") for c in df.columns if c != "key"])
-    only = lambda x, y: F.col(f"all_{x}").bitwiseAND(F.bitwise_not(f"any_{y}"))
-    between = (side(groups, "x").join(side(groups, "y"), "key")
-               .where((F.col("class_x") < F.col("class_y")) & (F.bit_count(only("x", "y").bitwiseOR(only("y", "x"))) <= apart_by))
-               .select("key", "class_x", "class_y"))
-    pairs = (between.join(side(placed, "x"), ["key", "class_x"]).join(side(placed, "y"), ["key", "class_y"])
-             .where(F.bit_count(F.col("marks_x").bitwiseXOR(F.col("marks_y"))) <= apart_by)
+    placed = keys.join(found, "node", "left").select("key", "node", F.coalesce("class", "node").alias("class"))
+    # Of keys under which the same nodes meet, one is enough.
+    same = [F.count("*").alias("n"), *[F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"h{i}") for i in range(2)]]
+    apart = (placed.groupBy("key").agg(F.min("class").alias("x"), F.max("class").alias("y"), *same).where("x <> y")
+             .groupBy("n", "h0", "h1").agg(F.min("key").alias("key")).select("key"))
+    placed = stored(marked(placed.join(apart, "key")))
+    side = lambda name: placed.select("key", *[F.col(c).alias(f"{c}_{name}") for c in ("node", "class", "marks", "room")])
+    pairs = (side("x").join(side("y"), "key").where(F.col("class_x") < F.col("class_y"))
+             .where(differing("marks_x", "marks_y") <= F.col("room_x") + F.col("room_y") + 1e-6)
              .select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b")).distinct()
              .join(stars, ["a", "b"], "left_anti"))
     more = stored(linked(pairs))
     return found if more.isEmpty() else components(links.unionByName(more))
+
+
+def differing(x: str, y: str) -> Column:
+    """The number of bits in which two arrays of longs differ."""
+    return F.aggregate(F.zip_with(x, y, lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, n: total + n)

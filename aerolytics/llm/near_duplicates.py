@@ -5,8 +5,9 @@ the first fifth of each, in any one order of all shingles, and differ in size by
 at most. So nodes meet in tiles, one for each such shingle and size band. Shingles that many
 documents share come last in the order, which keeps common passages from filling tiles.
 
-Pairs in a tile are compared by bitmaps first: every bit in which two differ stands for a
-shingle in only one of the sets, which bounds the overlap from above. What passes is decided
+Pairs in a tile are compared by bitmaps first. A bit tells whether an odd number of shingles
+hash to it, so every bit in which two differ stands for a shingle in only one of the sets,
+which bounds the overlap from above. What passes is decided
 by intersecting the sets themselves.
 """
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolytics.llm import hashing
-from aerolytics.llm.linking import classes
+from aerolytics.llm.linking import classes, differing
 from aerolytics.llm.text import among, identified, same_row, small_or_not, small_set, stored
 
 #: Words of a shingle, and the overlap in percent from which two sets link.
@@ -50,27 +51,29 @@ def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own in _sets(batch):
             node.append(int(np.bitwise_xor.reduce(hashing.mix(own)).view("int64")) if len(own) else None)
             size.append(len(own))
-            flags = np.zeros(_BITS, bool)
-            flags[(own % np.uint64(_BITS)).astype("int64")] = True
-            bits.append(np.packbits(flags).view("int64").tolist())
+            odd = np.bincount((own % np.uint64(_BITS)).astype("int64"), minlength=_BITS) & 1
+            bits.append(np.packbits(odd.astype("uint8")).view("int64").tolist())
         yield pa.RecordBatch.from_pydict({
             "id": batch.column("id"), "tag": batch.column("tag"), "node": pa.array(node, pa.int64()),
             "n": pa.array(size, pa.int64()), "bits": pa.array(bits, pa.list_(pa.int64()))})
 
 
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of the texts at hand have each shingle."""
+    for batch in hashing.parts(batches):
+        shingles, n = np.unique(np.concatenate(list(_sets(batch))), return_counts=True)
+        yield pa.RecordBatch.from_pydict({"shingle": pa.array(shingles.view("int64")), "n": pa.array(n)})
+
+
 class Order:
-    """One order of all shingles: by how common they are known to be, then by hash.
+    """One order of all shingles: by how common they are, then by hash.
 
-    Whatever the order knows, sets that link meet in it. It only decides in how large tiles.
+    ``shingles``, sorted, are those that ``counts`` of the sets have; all others are rarer.
+    Sets that link meet in any order. This one decides in how large tiles.
     """
 
-    def __init__(self) -> None:
-        self.shingles, self.levels = np.zeros(0, "int64"), np.zeros(0, "int64")
-
-    def learn(self, shingles: np.ndarray, counts: np.ndarray) -> None:
-        """Move ``shingles``, which as many sets as ``counts`` have met at, to the end."""
-        shingles, at = np.unique(np.concatenate([shingles, self.shingles]), return_index=True)
-        self.shingles, self.levels = shingles, np.concatenate([np.log2(counts).astype("int64"), self.levels])[at]
+    def __init__(self, shingles: np.ndarray, counts: np.ndarray) -> None:
+        self.shingles, self.levels = shingles, np.log2(counts).astype("int64")
 
     def firsts(self, own: np.ndarray) -> np.ndarray:
         """Those shingles of a sorted set of which it shares one with every set it links to."""
@@ -118,18 +121,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
         return texts(picked).mapInArrow(places, "shingle long, node long, n long")
 
-    order, least = Order(), max(COMMON_LEAST, int(COMMON_SHARE * sets.count()))
-    while True:
-        # What is in one set only meets nothing.
-        repeated = stored(firsts(order, None).groupBy("shingle").count().where("count > 1"))
-        # Of shingles so common there are a few thousand for each in a text, at any size of the corpus.
-        common = repeated.where(F.col("count") >= least).toArrow()
-        shingles, counts = (common.column(i).to_numpy() for i in range(2))
-        new = ~among(shingles, order.shingles)
-        # The order is good once new common shingles make few pairs.
-        if (counts[new].astype(float) ** 2).sum() <= least * sets.count():
-            break
-        order.learn(shingles[new], counts[new])
+    least = max(COMMON_LEAST, int(COMMON_SHARE * sets.count()))
+    # Of shingles so common there are a few thousand for each in a text, at any size of the corpus.
+    common = (texts(picked).select("text").mapInArrow(_counts, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+              .where(F.col("n") >= least).toArrow().sort_by("shingle"))
+    order = Order(common.column("shingle").to_numpy(), common.column("n").to_numpy())
+    # What is in one set only meets nothing.
+    repeated = stored(firsts(order, None).groupBy("shingle").count().where("count > 1"))
     known = small_set(repeated.select("shingle"))
     places = firsts(order, known)
     if not known:
@@ -143,7 +141,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         side = lambda of, name: of.select(*[F.col(c).alias(name if c == "node" else f"{c}_{name}") for c in of.columns])
         small = sets.select("node", "n", "bits")
         both = F.col("n_a") + F.col("n_b")
-        apart = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+        apart = differing("bits_a", "bits_b")
         # 100 * overlap >= PERCENT * union, where union = both - overlap.
         enough = lambda overlap: (100 + PERCENT) * overlap >= PERCENT * both
         close = (pairs.join(side(small, "a"), "a").join(side(small, "b"), "b")
@@ -155,7 +153,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return (close.join(side(hashes, "a"), "a").join(side(hashes, "b"), "b")
                 .where(enough(F.size(F.array_intersect("own_a", "own_b")))).select("a", "b"))
 
-    found = classes(keys, linked)
+    # Sets of n and m shingles that link differ in (n + m) * (100 - PERCENT) / (100 + PERCENT) at most.
+    room = (F.col("n") * ((100 - PERCENT) / (100 + PERCENT))).alias("room")
+    found = classes(keys, linked, lambda of: of.join(sets.select("node", F.col("bits").alias("marks"), room), "node"))
     named = (sets.select("node", "as").join(found, "node", "left").withColumn("class", F.coalesce("class", "node")))
     smallest = named.groupBy("class").agg(F.min("as").alias("first"))
     names = named.join(smallest, "class").select("node", F.col("first.id").alias("component_id"), F.col("first.tag").alias("component_tag"))

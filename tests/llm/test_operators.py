@@ -117,8 +117,10 @@ def test_edit_distance_and_segments():
         for most in (1, 2, 3):
             near = edits(a, b) <= most
             assert lines.within(a, b, most) == near
+            # A line of the characters of one edit has room for it.
+            x, y = "q" * 12 * most + a, "q" * 12 * most + b
             if near and len(b) > most:
-                assert lines.segment_keys(a, most) & lines.segment_keys(b, most)
+                assert lines.segment_keys(x, most) & lines.segment_keys(y, most)
             if near:
                 assert (lines.parities(a) ^ lines.parities(b)).bit_count() <= 2 * most
 
@@ -131,6 +133,21 @@ def test_near_lines(spark):
     assert left == {1: rows[0][1], 2: "new words here and a few more of them", 4: None}
 
 
+def test_readings_stay_and_slips_go(spark):
+    # Made-up readings, some of them repeated with a slip of the pen.
+    texts = [f"Reading taken at station {i:04} of the river" for i in range(300)]
+    slips = [t.replace("taken", "takn") for t in texts[::10]] + [t.replace("station", "statiom") + "." for t in texts[::15]]
+    docs = spark.createDataFrame(list(enumerate(texts + slips)), "doc_id long, text string")
+    assert {r.text for r in lines.without_near_lines(docs).collect()} == set(texts)
+
+
+def test_lines_far_from_the_first_of_their_class_stay(spark):
+    # Made-up lines, each one edit longer than the one before.
+    texts = ["a line that is long enough " + "x" * i for i in range(9)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[6]])), "doc_id long, text string")
+    assert [r.text for r in lines.without_near_lines(docs).orderBy("doc_id").collect()] == [texts[0], *texts[3:]]
+
+
 def test_short_lines_go_only_if_equal(spark):
     rows = [(1, "short\n\nother\nshort"), (2, "shorn\n\nshort\nother "), (3, "short")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
