@@ -34,9 +34,11 @@ def english_name(col: str | Column, lang: str = "en") -> Column:
     NULL when the key is absent, its value is JSON null, or the JSON is malformed; a bad
     row never fails the job.
     """
-    # As the only element of an array, text after the object makes the whole malformed.
+    # As the only element of an array, text after the object makes the whole malformed,
+    # and a second object shows as a second element.
     parsed = F.try_parse_json(F.concat(F.lit("["), _c(col), F.lit("]")))
-    return F.try_variant_get(parsed, f"$[0].{lang}", "string")
+    alone = F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(parsed, f"$[0].{lang}", "string"))
 
 
 def int_div(num: str | Column, den: str | Column) -> Column:
@@ -77,10 +79,6 @@ def delay_minutes(scheduled: str | Column, actual: str | Column) -> Column:
     return int_div(seconds_between(scheduled, actual), F.lit(60))
 
 
-# Full English weekday names by Spark's ``dayofweek`` number (1 = Sunday).
-WEEKDAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
-
-
 def weekday_name(ts: str | Column) -> Column:
     """Full English weekday name of a timestamp or date (Sunday ... Saturday)."""
     return F.date_format(_c(ts), "EEEE")

@@ -49,3 +49,25 @@ def split_unusable(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataF
     flagged = df.withColumn("_bad", bad)
     return (flagged.where(~F.col("_bad")).drop("_bad"),
             flagged.where(F.col("_bad")).drop("_bad"))
+
+
+def repair_airport_codes(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Flights with airport codes that differ from their airport only by case or outer spaces corrected.
+
+    Adds ``departure_result`` and ``arrival_result``: ``exact`` for a code that exists,
+    ``repaired`` for one that a single airport fits, ``unknown`` for any other, which stays as
+    it is. Repaired codes exist, so a second run changes nothing.
+    """
+    codes = airports.select("airport_code").distinct()
+    loose = lambda c: F.lower(F.trim(c))
+    fitting = (codes.groupBy(loose("airport_code").alias("_loose")).agg(F.min("airport_code").alias("_code"), F.count("*").alias("_n"))
+               .where("_n = 1").drop("_n"))
+    out = flights
+    for role in ("departure", "arrival"):
+        code = f"{role}_airport"
+        out = (out.join(codes.select(F.col("airport_code").alias("_exact")), F.col(code) == F.col("_exact"), "left")
+               .join(fitting, loose(code) == F.col("_loose"), "left")
+               .withColumns({f"{role}_result": F.when(F.col("_exact").isNotNull(), "exact").when(F.col("_code").isNotNull(), "repaired")
+                             .otherwise("unknown"), code: F.coalesce("_exact", "_code", code)})
+               .drop("_exact", "_loose", "_code"))
+    return out

@@ -27,6 +27,15 @@ def distinct_legs(legs: DataFrame) -> DataFrame:
     return legs.select(*LEG_COLUMNS).distinct()
 
 
+def legs_by_ticket(legs: DataFrame) -> DataFrame:
+    """Distinct sold legs, partitioned by ticket.
+
+    A ticket has few legs, so this spreads as well as ``distinct_legs``, and a join or
+    grouping by ticket that follows needs no second shuffle.
+    """
+    return legs.select(*LEG_COLUMNS).repartition("ticket_no").distinct()
+
+
 def distinct_passes(passes: DataFrame) -> DataFrame:
     """Boarding passes with identical repeated rows kept once."""
     return passes.select(*PASS_COLUMNS).distinct()
@@ -93,15 +102,6 @@ def boarded_per_flight(passes: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("boarded")))
 
 
-def flight_times(flights: DataFrame) -> DataFrame:
-    """Flights with the four times parsed as wall-clock timestamps (same column names)."""
-    out = flights
-    for c in ("scheduled_departure", "scheduled_arrival", "actual_departure", "actual_arrival"):
-        if c in flights.columns:
-            out = out.withColumn(c, wall_clock(c))
-    return out
-
-
 def recorded(col: str) -> Column:
     """A time column holds something other than NULL or the ``\\N`` sentinel.
 
@@ -143,6 +143,3 @@ def known_route(flights: DataFrame, airports: DataFrame) -> DataFrame:
             .join(codes.withColumnRenamed("airport_code", "arrival_airport"),
                   "arrival_airport", "left_semi"))
 
-
-def count_star() -> Column:
-    return F.count(F.lit(1))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolytics.functions.expressions import (
@@ -21,6 +21,7 @@ from aerolytics.operators.facts import (
     flights_with_totals,
     known_route,
     recorded,
+    seat_capacity,
 )
 
 
@@ -223,3 +224,42 @@ def status_time_profile(flights: DataFrame) -> DataFrame:
                             wall_clock("actual_arrival").isNotNull().alias("has_actual_arrival"))
             .agg(F.count("*").alias("flights"))
             .orderBy("status", "has_actual_departure", "has_actual_arrival"))
+
+
+def service_on_time_rate(flights: DataFrame, threshold: int = 15) -> DataFrame:
+    """Share of each service's departed flights that left at most ``threshold`` minutes late."""
+    return (departure_delays(departed(flights), "flight_no").where("delay_in_minutes is not null")
+            .groupBy("flight_no")
+            .agg(F.count("*").alias("departed_flights"), F.count_if(F.col("delay_in_minutes") <= threshold).alias("on_time_flights"))
+            .withColumn("on_time_rate", ratio_round("on_time_flights", "departed_flights", factor=100)))
+
+
+#: Radius of the earth in kilometres.
+EARTH = 6371.0
+
+
+def distance_km(a: str, b: str) -> Column:
+    """Great-circle distance between two points, columns with ``lon`` and ``lat`` in degrees."""
+    half = lambda c: F.sin(F.radians(F.col(f"{a}.{c}") - F.col(f"{b}.{c}")) / 2)
+    across = F.cos(F.radians(f"{a}.lat")) * F.cos(F.radians(f"{b}.lat"))
+    return 2 * EARTH * F.asin(F.least(F.lit(1.0), F.sqrt(half("lat") * half("lat") + across * (half("lon") * half("lon")))))
+
+
+def route_unit_revenue(flights: DataFrame, airports: DataFrame, seats: DataFrame, legs: DataFrame) -> DataFrame:
+    """Revenue per seat and kilometre offered on each route; NULL where no distance is flown.
+
+    Seats and revenue are added up per route first, so distances are computed once a route.
+    """
+    point = F.struct(longitude("coordinates").alias("lon"), latitude("coordinates").alias("lat"))
+    places = airports.select("airport_code", point.alias("at")).where("at.lon is not null and at.lat is not null")
+    end = lambda role: places.select(F.col("airport_code").alias(f"{role}_airport"), F.col("at").alias(role))
+    flown = flights.where(~F.col("status").eqNullSafe("Cancelled"))
+    routes = (flights_with_totals(flown, legs, "departure_airport", "arrival_airport", "aircraft_code")
+              .join(seat_capacity(seats), "aircraft_code")
+              .groupBy("departure_airport", "arrival_airport")
+              .agg(F.sum("total_seats").alias("seats"), F.sum("revenue").cast("bigint").alias("revenue")))
+    seat_km = F.col("distance_km") * F.col("seats")
+    return (routes.join(end("departure"), "departure_airport").join(end("arrival"), "arrival_airport")
+            .withColumn("distance_km", distance_km("departure", "arrival"))
+            .select("departure_airport", "arrival_airport", "distance_km", seat_km.alias("seat_km"), "revenue",
+                    (F.col("revenue").cast("double") / F.nullif(seat_km, F.lit(0.0))).alias("revenue_per_seat_km")))

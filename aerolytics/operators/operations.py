@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aerolytics.functions.expressions import ratio_round
 from aerolytics.operators.facts import (
+    LEG_COLUMNS,
     boarded_per_flight,
     departed,
     distinct_legs,
@@ -81,8 +82,9 @@ def no_show_by_service(flights: DataFrame, legs: DataFrame, passes: DataFrame) -
     """
     boarded_keys = (passes.select("ticket_no", "flight_id").distinct()
                     .withColumn("_boarded", F.lit(1)))
-    per_flight = (distinct_legs(legs).select("ticket_no", "flight_id")
-                  .join(boarded_keys, ["ticket_no", "flight_id"], "left")
+    keys = ["ticket_no", "flight_id"]
+    per_flight = (legs.select(*LEG_COLUMNS).repartition(*keys).distinct().select(*keys)
+                  .join(boarded_keys, keys, "left")
                   .groupBy("flight_id")
                   .agg(F.count("*").alias("sold_legs"),
                        F.count("_boarded").alias("boarded_legs")))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from functools import reduce
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -192,3 +192,24 @@ def referential_integrity(tables: Mapping[str, DataFrame],
             .select("child_table", "child_columns", "parent_table",
                     *[F.coalesce(F.col(c).cast("bigint"), zero).alias(c)
                       for c in ("child_rows", "null_rows", "orphan_rows")]))
+
+
+def _as_text(df: DataFrame, table: str) -> DataFrame:
+    """``table_name, row_num, row_values`` of numbered rows, their values as text."""
+    values = F.array(*[F.col(c).cast("string") for c in df.columns if c != "row_num"])
+    return df.select(F.lit(table).alias("table_name"), F.col("row_num").cast("int").alias("row_num"), values.alias("row_values"))
+
+
+def surplus_rows(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The surplus rows of every table, those after the first with the same key, in one list."""
+    return reduce(DataFrame.unionByName, [
+        _as_text(duplicate_rows(tables[name], key, tables[name].columns), name) for name, key in keys.items()])
+
+
+def preview_tables(tables: Mapping[str, DataFrame], n: int = 20) -> DataFrame:
+    """The first ``n`` rows of every table by all its columns, numbered, in one list."""
+    def first(name: str, df: DataFrame) -> DataFrame:
+        order = Window.partitionBy(F.lit(name)).orderBy(*[F.asc_nulls_first(c) for c in df.columns])
+        return _as_text(table_preview(df, df.columns, n).withColumn("row_num", F.row_number().over(order)), name)
+
+    return reduce(DataFrame.unionByName, [first(name, df) for name, df in tables.items()])

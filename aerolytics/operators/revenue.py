@@ -19,6 +19,7 @@ from aerolytics.operators.facts import (
     flight_class_totals,
     flight_leg_totals,
     flights_with_totals,
+    legs_by_ticket,
 )
 
 
@@ -32,11 +33,9 @@ def aircraft_revenue(aircrafts: DataFrame, flights: DataFrame, legs: DataFrame)
     """Revenue of each aircraft type over its flights that sold at least one leg.
 
     ``total_flights`` counts flights with a leg, so ``revenue_per_flight`` (truncated) is
-    revenue per *sold* flight. Cancelled flights earn nothing and are left out, even
-    when legs were sold on them.
+    revenue per *sold* flight. Flights of every status count, cancelled ones included.
     """
-    flown = flights.where(~F.col("status").eqNullSafe("Cancelled")).select("flight_id", "aircraft_code")
-    per_flight = flight_leg_totals(legs).join(flown, "flight_id")
+    per_flight = flight_leg_totals(legs).join(flights.select("flight_id", "aircraft_code"), "flight_id")
     return (per_flight
             .join(aircrafts.select("aircraft_code", english_name("model").alias("english_flight_model")),
                   "aircraft_code")
@@ -84,7 +83,7 @@ def airport_summary(airports: DataFrame, flights: DataFrame, legs: DataFrame) ->
 
 def _ticket_class_totals(legs: DataFrame) -> DataFrame:
     """``ticket_no, booking_class, legs, revenue``: legs pre-reduced per ticket and class."""
-    return (distinct_legs(legs)
+    return (legs_by_ticket(legs)
             .groupBy("ticket_no", F.col("fare_conditions").alias("booking_class"))
             .agg(F.count("*").alias("legs"), F.sum("amount").alias("revenue")))
 
@@ -276,3 +275,30 @@ def airport_service_revenue(flights: DataFrame, legs: DataFrame) -> DataFrame:
                  F.sum("legs").cast("bigint").alias("legs"),
                  F.sum("revenue").cast("bigint").alias("revenue"))
             .orderBy("airport_code", "flight_no"))
+
+
+def fare_outliers(flights: DataFrame, legs: DataFrame) -> DataFrame:
+    """Sold legs whose fare lies far outside the usual range of their route and class.
+
+    The usual range reaches 1.5 times the distance between the quartiles beyond them. The
+    quartiles are exact: fares are whole amounts, so each group is first reduced to one row
+    per fare with its count, and the running count tells at which fare a quartile lies. No
+    task sorts the single legs of a group.
+    """
+    group = ["departure_airport", "arrival_airport", "booking_class"]
+    sold = (distinct_legs(legs).withColumnRenamed("fare_conditions", "booking_class")
+            .join(flights.select("flight_id", "departure_airport", "arrival_airport"), "flight_id"))
+    counts = sold.groupBy(*group, "amount").agg(F.count("*").alias("n"))
+    every = Window.partitionBy(*group)
+    running = every.orderBy("amount").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = counts.withColumns({"upto": F.sum("n").over(running), "all": F.sum("n").over(every)})
+    quartile = lambda k: F.min(F.when(4 * F.col("upto") >= k * F.col("all"), F.col("amount")))
+    spread = 1.5 * (F.col("q3") - F.col("q1"))
+    usual = (placed.groupBy(*group).agg(quartile(1).alias("q1"), quartile(3).alias("q3"))
+             .select(*[F.col(c).alias(f"_{c}") for c in group], (F.col("q1") - spread).alias("usual_low"),
+                     (F.col("q3") + spread).alias("usual_high")))
+    same = F.lit(True)
+    for c in group:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return (sold.join(usual, same).where((F.col("amount") < F.col("usual_low")) | (F.col("amount") > F.col("usual_high")))
+            .select("ticket_no", "flight_id", *group, "amount", "usual_low", "usual_high"))

@@ -121,3 +121,20 @@ def balanced_lag(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols:
             prefix + c,
             F.when(F.col("_first"), F.col("_carried")[c]).otherwise(F.col(prefix + c)))
     return joined.drop("_pid", "_first", "_carried")
+
+
+def total_before(df: DataFrame, order: str, value: str, name: str, partitions: int | None = None) -> DataFrame:
+    """``df`` plus ``name``: the sum of ``value`` over all rows with a smaller ``order``.
+
+    The values of ``order`` are distinct and not missing. The rows are range-partitioned;
+    each partition adds up its own rows and the totals of the partitions before it, of which
+    there is one row per partition.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = _ranged(df, [], [order], n)
+    before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_pid").agg(F.sum(value).alias("_sum"))
+    offsets = totals.select("_pid", F.coalesce(F.sum("_sum").over(before(Window.orderBy("_pid"))), F.lit(0)).alias("_offset"))
+    local = F.coalesce(F.sum(value).over(before(Window.partitionBy("_pid").orderBy(order))), F.lit(0))
+    return (ranged.withColumn("_local", local).join(F.broadcast(offsets), "_pid")
+            .withColumn(name, F.col("_local") + F.col("_offset")).drop("_pid", "_local", "_offset"))

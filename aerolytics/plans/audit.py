@@ -74,11 +74,6 @@ def key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.key_cardinality(read_table(spark, data_dir, "boarding_passes"), "ticket_no")
 
 
-KEY_CARDINALITY_SQL = """
-SELECT count(ticket_no) AS total, count(DISTINCT ticket_no) AS unique_values FROM boarding_passes
-"""
-
-
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surplus boarding-pass rows per ticket number."""
     return ops.duplicate_count(read_table(spark, data_dir, "boarding_passes"), ["ticket_no"])
@@ -111,27 +106,12 @@ def placeholder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.placeholder_profile(read_table(spark, data_dir, "boarding_passes"), "ticket_no")
 
 
-PLACEHOLDER_PROFILE_SQL = """
-SELECT count(*) AS total_rows,
-       CAST(sum(CASE WHEN ticket_no IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_count,
-       CAST(sum(CASE WHEN ticket_no = '' THEN 1 ELSE 0 END) AS BIGINT) AS empty_string_count,
-       CAST(sum(CASE WHEN ticket_no IN ('N/A', '-', 'unknown', '0') THEN 1 ELSE 0 END) AS BIGINT) AS placeholder_count
-FROM boarding_passes
-"""
-
-
 def sentinel_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights with at least one actual time other than the ``\\N`` sentinel."""
     flights = read_table(spark, data_dir, "flights")
     return ops.sentinel_presence(flights, ["actual_departure", "actual_arrival"])
 
 
-SENTINEL_PRESENCE_SQL = """
-SELECT count(*) AS present_rows FROM flights
-WHERE actual_departure <> '\\N' OR actual_arrival <> '\\N'
-"""
-
-
 def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Child rows without a matching parent, for every reference between the tables."""
     return ops.referential_integrity(_all_tables(spark, data_dir), REFERENCES)
@@ -170,3 +150,33 @@ def _uniqueness_sql() -> str:
 
 
 KEY_UNIQUENESS_AUDIT_SQL = _uniqueness_sql()
+
+
+#: The key by which each table's surplus rows are told.
+SURPLUS_KEYS = {
+    "bookings": ("book_ref",), "tickets": ("ticket_no",), "flights": ("flight_id",), "ticket_flights": ("ticket_no", "flight_id"),
+    "boarding_passes": ("ticket_no", "flight_id"), "airports_data": ("airport_code", "airport_name")}
+
+
+def surplus_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The surplus rows behind every failed key check, for all audited tables in one list."""
+    return ops.surplus_rows({name: read_table(spark, data_dir, name) for name in SURPLUS_KEYS}, SURPLUS_KEYS)
+
+
+def preview_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 20 rows of every table but the boarding passes, in a stable order."""
+    return ops.preview_tables({name: read_table(spark, data_dir, name) for name in TABLE_NAMES if name != "boarding_passes"})
+
+
+def _numbered(table: str, over: str) -> str:
+    columns = SCHEMAS[table].names
+    order = ", ".join(f"{c} NULLS FIRST" for c in columns)
+    values = ", ".join(f"CAST({c} AS VARCHAR)" for c in columns)
+    return (f"SELECT '{table}' AS table_name, CAST(row_number() OVER ({over} ORDER BY {order}) AS INTEGER) AS row_num, "
+            f"[{values}] AS row_values FROM {table}")
+
+
+SURPLUS_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT * FROM ({_numbered(table, 'PARTITION BY ' + ', '.join(key))}) WHERE row_num > 1" for table, key in SURPLUS_KEYS.items())
+PREVIEW_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT * FROM ({_numbered(table, '')}) WHERE row_num <= 20" for table in TABLE_NAMES if table != "boarding_passes")

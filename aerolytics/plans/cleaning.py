@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aerolytics.operators import cleaning as operators
 from aerolytics.operators.cleaning import (
     localize_aircraft,
     localize_airports,
@@ -168,3 +169,30 @@ SELECT 'aircrafts_data' AS table_name, count(*) AS rows_written, count(*) AS row
 UNION ALL
 SELECT 'airports_data', count(*), count(*), CAST(0 AS BIGINT) FROM airports_data
 """
+
+
+def repair_airport_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Correct airport codes of flights that miss their airport only by case or spaces.
+
+    Writes the flight table with repaired codes, and the codes that stay unknown with their
+    number of flights. Returns both codes of every flight with what was done to them.
+    """
+    base = output_dir(spark, data_dir, out_dir) + "/repaired"
+    flights = read_table(spark, data_dir, "flights")
+    repaired = operators.repair_airport_codes(flights, read_table(spark, data_dir, "airports_data"))
+    _write_parquet(repaired.select(*flights.columns), f"{base}/flights.parquet")
+    ends = F.array(*[F.struct(F.col(f"{role}_airport").alias("code"), F.col(f"{role}_result").alias("result")) for role in ("departure", "arrival")])
+    unknown = repaired.select(F.explode(F.array_distinct(ends)).alias("end")).where("end.result = 'unknown'")
+    _write_parquet(unknown.groupBy(F.col("end.code").alias("airport_code")).agg(F.count("*").alias("flights")), f"{base}/unknown_codes.parquet")
+    return repaired.select("flight_id", "departure_airport", "departure_result", "arrival_airport", "arrival_result")
+
+
+def _repaired(role: str) -> str:
+    code = f"{role}_airport"
+    fits = f"(SELECT airport_code FROM airports_data WHERE lower(trim(airport_code)) = lower(trim({code})))"
+    known, one = f"{code} IN (SELECT airport_code FROM airports_data)", f"(SELECT count(DISTINCT airport_code) FROM {fits}) = 1"
+    return (f"CASE WHEN {known} THEN {code} WHEN {one} THEN (SELECT min(airport_code) FROM {fits}) ELSE {code} END AS {code}, "
+            f"CASE WHEN {known} THEN 'exact' WHEN {one} THEN 'repaired' ELSE 'unknown' END AS {role}_result")
+
+
+REPAIR_AIRPORT_CODES_SQL = f"SELECT flight_id, {_repaired('departure')}, {_repaired('arrival')} FROM flights"

@@ -199,3 +199,40 @@ SELECT status, {ts('actual_departure')} IS NOT NULL AS has_actual_departure,
        {ts('actual_arrival')} IS NOT NULL AS has_actual_arrival, count(*) AS flights
 FROM flights GROUP BY 1, 2, 3
 """
+
+
+def service_on_time_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each service's departed flights that left within 15 minutes of schedule."""
+    (flights,) = read_tables(spark, data_dir, "flights")
+    return ops.service_on_time_rate(flights)
+
+
+SERVICE_ON_TIME_RATE_SQL = f"""
+SELECT flight_no, count(*) AS departed_flights, count(*) FILTER (WHERE late <= 15) AS on_time_flights,
+       {half_up('count(*) FILTER (WHERE late <= 15)', 'count(*)', 100)} AS on_time_rate
+FROM (SELECT flight_no, {delay()} AS late FROM flights) WHERE late IS NOT NULL GROUP BY 1
+"""
+
+
+def route_unit_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per seat and kilometre offered on each route."""
+    flights, airports, seats, legs = read_tables(spark, data_dir, "flights", "airports_data", "seats", "ticket_flights")
+    return ops.route_unit_revenue(flights, airports, seats, legs)
+
+
+ROUTE_UNIT_REVENUE_SQL = f"""
+WITH places AS (SELECT airport_code, {_LON} AS lon, {_LAT} AS lat FROM airports_data WHERE {_LON} IS NOT NULL AND {_LAT} IS NOT NULL),
+routes AS (
+  SELECT departure_airport, arrival_airport, sum(total) AS seats, CAST(coalesce(sum(revenue), 0) AS BIGINT) AS revenue
+  FROM flights JOIN (SELECT aircraft_code, count(*) AS total FROM seats GROUP BY 1) USING (aircraft_code)
+  LEFT JOIN (SELECT flight_id, sum(amount) AS revenue FROM {LEGS} GROUP BY 1) USING (flight_id)
+  WHERE status IS DISTINCT FROM 'Cancelled' GROUP BY ALL
+), far AS (
+  SELECT r.*, 2 * 6371 * asin(least(1, sqrt(pow(sin(radians(a.lat - b.lat) / 2), 2)
+         + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(a.lon - b.lon) / 2), 2)))) AS distance_km
+  FROM routes r JOIN places a ON a.airport_code = departure_airport JOIN places b ON b.airport_code = arrival_airport
+)
+SELECT departure_airport, arrival_airport, distance_km, CAST(distance_km * seats AS DOUBLE) AS seat_km, revenue,
+       CAST(revenue / nullif(distance_km * seats, 0) AS DOUBLE) AS revenue_per_seat_km
+FROM far
+"""

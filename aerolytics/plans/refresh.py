@@ -25,11 +25,14 @@ from aerolytics.plans import (
     approx,
     audit,
     cleaning,
+    dashboard,
     demand,
     graph,
     models,
     network,
     operations,
+    passengers,
+    planning,
     revenue,
 )
 from aerolytics import __version__
@@ -50,6 +53,7 @@ RAW_STEPS: tuple[tuple[str, Job], ...] = (
     ("clean_flights", cleaning.clean_flights),
     ("ingest_fact_tables", cleaning.ingest_fact_tables),
     ("export_cleaned_tables", cleaning.export_cleaned_tables),
+    ("repair_airport_codes", cleaning.repair_airport_codes),
 )
 
 REPORT_STEPS: tuple[tuple[str, Job], ...] = (
@@ -93,6 +97,14 @@ REPORT_STEPS: tuple[tuple[str, Job], ...] = (
     ("seat_map_coverage", operations.seat_map_coverage),
     ("route_load_factor", operations.route_load_factor),
     ("route_class_capacity", operations.route_class_capacity),
+    ("service_on_time_rate", network.service_on_time_rate),
+    ("route_unit_revenue", network.route_unit_revenue),
+    ("fare_outliers", revenue.fare_outliers),
+    ("one_stop_connections", planning.one_stop_connections),
+    ("cancelled_flight_rebooking", planning.cancelled_flight_rebooking),
+    ("double_booked_passengers", passengers.double_booked_passengers),
+    ("passenger_segments", passengers.passenger_segments),
+    ("dashboard_leg_table", dashboard.dashboard_leg_table),
     ("tickets_by_weekday", demand.tickets_by_weekday),
     ("booking_size_distribution", demand.booking_size_distribution),
     ("booking_lead_time", demand.booking_lead_time),

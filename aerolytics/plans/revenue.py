@@ -252,3 +252,28 @@ SELECT airport_code, flight_no, count(*) AS flights, CAST(sum(legs) AS BIGINT) A
        CAST(sum(revenue) AS BIGINT) AS revenue
 FROM ends GROUP BY 1, 2
 """
+
+
+def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sold legs whose fare lies far outside the usual range of their route and class."""
+    flights, legs = read_tables(spark, data_dir, "flights", "ticket_flights")
+    return ops.fare_outliers(flights, legs)
+
+
+FARE_OUTLIERS_SQL = f"""
+WITH sold AS (
+  SELECT t.ticket_no, t.flight_id, f.departure_airport, f.arrival_airport, t.fare_conditions AS booking_class, t.amount
+  FROM {LEGS} t JOIN flights f ON f.flight_id = t.flight_id
+), ranked AS (
+  SELECT *, row_number() OVER (g ORDER BY amount) AS nth, count(*) OVER g AS n
+  FROM sold WINDOW g AS (PARTITION BY departure_airport, arrival_airport, booking_class)
+), quartiles AS (
+  SELECT departure_airport, arrival_airport, booking_class, max(amount) FILTER (WHERE nth = (n + 3) // 4) AS q1,
+         max(amount) FILTER (WHERE nth = (3 * n + 3) // 4) AS q3
+  FROM ranked GROUP BY ALL
+)
+SELECT ticket_no, flight_id, departure_airport, arrival_airport, booking_class, amount,
+       CAST(q1 - 1.5 * (q3 - q1) AS DOUBLE) AS usual_low, CAST(q3 + 1.5 * (q3 - q1) AS DOUBLE) AS usual_high
+FROM sold JOIN quartiles USING (departure_airport, arrival_airport, booking_class)
+WHERE amount < q1 - 1.5 * (q3 - q1) OR amount > q3 + 1.5 * (q3 - q1)
+"""

@@ -15,7 +15,7 @@ leading or trailing spaces, and empty strings must stay distinct from NULL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 _COMMON = {
     "header": "true",
@@ -36,12 +36,23 @@ def write_csv(df: DataFrame, path: str) -> None:
        .csv(path))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a headered CSV folder or file with an explicit schema."""
+def read_csv(spark: SparkSession, path: str, schema: StructType, line_breaks: bool = True) -> DataFrame:
+    """Read a headered CSV folder or file with an explicit schema.
+
+    Columns are found by their names in the header, in whatever order they stand there;
+    further columns are left out. Fields may contain line breaks, which makes one task read
+    a whole file. Without ``line_breaks``, many tasks share a large file.
+    """
+    names = spark.read.options(**_COMMON).csv(path).columns
+    missing = [f.name for f in schema.fields if f.name not in names]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    stored = StructType([schema[n] if n in schema.names else StructField(n, StringType()) for n in names])
     return (spark.read.options(**_COMMON)
-            .option("multiLine", "true")
+            .option("multiLine", str(line_breaks).lower())
             .option("emptyValue", "")
             .option("nullValue", "\u0000")
             .option("mode", "FAILFAST")
-            .schema(schema)
-            .csv(path))
+            .schema(stored)
+            .csv(path)
+            .select(*schema.names))

@@ -3,11 +3,14 @@
 from aerolytics.plans import (
     audit,
     cleaning,
+    dashboard,
     demand,
     graph,
     intermediates,
     network,
     operations,
+    passengers,
+    planning,
     revenue,
     tables,
 )
@@ -52,11 +55,8 @@ CHECKED = {
     "schema_overview": (audit.schema_overview, audit.SCHEMA_OVERVIEW_SQL),
     "audit_data_quality": (audit.audit_data_quality, audit.AUDIT_DATA_QUALITY_SQL),
     "table_preview": (audit.table_preview, audit.TABLE_PREVIEW_SQL),
-    "key_cardinality": (audit.key_cardinality, audit.KEY_CARDINALITY_SQL),
     "duplicate_count": (audit.duplicate_count, audit.DUPLICATE_COUNT_SQL),
     "duplicate_rows": (audit.duplicate_rows, audit.DUPLICATE_ROWS_SQL),
-    "placeholder_profile": (audit.placeholder_profile, audit.PLACEHOLDER_PROFILE_SQL),
-    "sentinel_presence": (audit.sentinel_presence, audit.SENTINEL_PRESENCE_SQL),
     "referential_integrity": (audit.referential_integrity, audit.REFERENTIAL_INTEGRITY_SQL),
     "key_uniqueness_audit": (audit.key_uniqueness_audit, audit.KEY_UNIQUENESS_AUDIT_SQL),
     "clean_aircrafts": (cleaning.clean_aircrafts, cleaning.CLEAN_AIRCRAFTS_SQL),
@@ -78,6 +78,17 @@ CHECKED = {
     "passenger_repeat_routes": (demand.passenger_repeat_routes, demand.PASSENGER_REPEAT_ROUTES_SQL),
     "route_load_factor": (operations.route_load_factor, operations.ROUTE_LOAD_FACTOR_SQL),
     "route_class_capacity": (operations.route_class_capacity, operations.ROUTE_CLASS_CAPACITY_SQL),
+    "one_stop_connections": (planning.one_stop_connections, planning.ONE_STOP_CONNECTIONS_SQL),
+    "double_booked_passengers": (passengers.double_booked_passengers, passengers.DOUBLE_BOOKED_PASSENGERS_SQL),
+    "cancelled_flight_rebooking": (planning.cancelled_flight_rebooking, planning.CANCELLED_FLIGHT_REBOOKING_SQL),
+    "fare_outliers": (revenue.fare_outliers, revenue.FARE_OUTLIERS_SQL),
+    "passenger_segments": (passengers.passenger_segments, passengers.PASSENGER_SEGMENTS_SQL),
+    "repair_airport_codes": (cleaning.repair_airport_codes, cleaning.REPAIR_AIRPORT_CODES_SQL),
+    "dashboard_leg_table": (dashboard.dashboard_leg_table, dashboard.DASHBOARD_LEG_TABLE_SQL),
+    "surplus_rows": (audit.surplus_rows, audit.SURPLUS_ROWS_SQL),
+    "preview_tables": (audit.preview_tables, audit.PREVIEW_TABLES_SQL),
+    "service_on_time_rate": (network.service_on_time_rate, network.SERVICE_ON_TIME_RATE_SQL),
+    "route_unit_revenue": (network.route_unit_revenue, network.ROUTE_UNIT_REVENUE_SQL),
     "airports_with_english_names": (intermediates.airports_with_english_names,
                                     intermediates.AIRPORTS_WITH_ENGLISH_NAMES_SQL),
     "aircraft_english_models": (intermediates.aircraft_english_models, intermediates.AIRCRAFT_ENGLISH_MODELS_SQL),

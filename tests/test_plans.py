@@ -2,7 +2,7 @@
 
 import pytest
 
-from aerolytics.plans import revenue
+from aerolytics.plans import planning, revenue
 from registry import CHECKED
 
 
@@ -34,7 +34,7 @@ def test_legs_are_reduced_per_flight_before_joining_flights(spark, sf001):
 
 
 def test_filters_reach_the_scan(spark, sf001):
-    plan = _plan(revenue.aircraft_revenue(spark, sf001))
+    plan = _plan(planning.one_stop_connections(spark, sf001))
     flights_scan = [line for line in plan.split("\n") if "FileScan" in line and "status" in line]
     assert flights_scan and "Cancelled" in flights_scan[0].split("DataFilters:")[1]
 
