@@ -23,6 +23,8 @@ from aerolytics.llm.text import stored, text_of
 
 #: How the byte-level vocabulary splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The text that is a token of its own, with the id after those of the vocabulary.
+MARKER = "<|endoftext|>"
 #: Words whose ids a task remembers before it starts afresh.
 REMEMBERED = 400_000
 #: Fillings that the search for a better plan looks at.
@@ -44,12 +46,13 @@ class WordIds:
 
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encode = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self._encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={MARKER: len(ranks)})
         self._together = re.compile(r"\s\s").search
         self._known: dict[str, bytes] = {}
 
     def _bytes(self, text: str) -> bytes:
-        return np.array(self._encode(text), "<u4").tobytes()
+        ids = self._encoding.encode(text, allowed_special="all") if MARKER in text else self._encoding.encode_ordinary(text)
+        return np.array(ids, "<u4").tobytes()
 
     def __call__(self, text: str) -> bytes:
         if self._together(text) or not text:
@@ -243,7 +246,7 @@ def plan(counts: np.ndarray, size: int, effort: int = EFFORT) -> Plan:
 
 
 def packed(docs: DataFrame, ranks_file: str | None = None, size: int = 2048, id_col: str = "doc_id",
-           text_col: str = "text", with_ids: bool = False) -> DataFrame:
+           text_col: str = "text", with_ids: bool = False, effort: int = EFFORT) -> DataFrame:
     """Where every piece of every document stands: one row per piece.
 
     A document is its token ids and a final 0. One longer than ``size`` is cut into pieces
@@ -251,6 +254,7 @@ def packed(docs: DataFrame, ranks_file: str | None = None, size: int = 2048, id_
     ``crc32`` describe the piece, ``sequence_id`` and ``offset`` its place, and ``ids`` holds
     its token ids if asked for. A missing or empty text is the single id 0. Repeated rows
     and ids are packed once each. An empty table gives an empty result.
+    ``effort`` is the number of fillings that the search for a better plan looks at.
     """
     ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = stored(_pieces(docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text")), ranks_file, size, with_ids))
@@ -261,7 +265,7 @@ def packed(docs: DataFrame, ranks_file: str | None = None, size: int = 2048, id_
     # For each length, the pieces number `first` and on go to sequences `sequence` and on.
     slots: dict[int, list[tuple[int, int, int]]] = {}
     given, sequence = np.zeros(size + 1, "int64"), 0
-    for sizes, times in plan(counts, size):
+    for sizes, times in plan(counts, size, effort):
         offset = 0
         for x in sizes:
             slots.setdefault(x, []).append((int(given[x]), sequence, offset))

@@ -47,3 +47,15 @@ def test_small_plans_are_the_best():
     for _ in range(150):
         pieces = [pick.randint(3, 16) for _ in range(pick.randint(6, 11))]
         assert planned(pieces, 30) == least(pieces, 30)
+
+
+def test_markers_are_tokens_of_their_own():
+    import os
+
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    ids_of = packing.WordIds(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for text in ("end <|endoftext|> start", "<|endoftext|>", "a<|endoftext|>b  <|endoftext|>\n", "x <|endoftext|><|endoftext|> y", "<|endoftext| >"):
+        assert list(memoryview(ids_of(text)).cast("I")) == tokenizer.encode(text, add_special_tokens=False).ids
