@@ -10,7 +10,6 @@ from aerolytics.operators.facts import (
     LEG_COLUMNS,
     boarded_per_flight,
     departed,
-    distinct_legs,
     distinct_passes,
     flight_class_totals,
     flight_leg_totals,
