@@ -1,23 +1,21 @@
-"""Predictive jobs: departure-delay regression and booking-demand forecast.
+"""Predictive jobs: departure delays, no-shows and booking demand.
 
-Both train on Spark: the delay model is a distributed ``pyspark.ml`` pipeline, and the
-forecast is a seasonal profile computed with group-bys over the booking history.
+All of them learn from group-bys. Delays and no-shows are explained by effects of route,
+service, hour and the like; the forecast is a seasonal profile of the booking history.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.regression import LinearRegression
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolytics.functions.expressions import delay_minutes, wall_clock
-from aerolytics.operators.facts import distinct_legs
+from aerolytics.operators.effects import EffectsModel, category_counts, fit_effects
+from aerolytics.operators.facts import departed, distinct_legs, seat_capacity
 
 DELAY_CATEGORIES = ("route", "flight_no", "aircraft_code", "hour", "weekday")
+#: What the chance that a sold leg boards depends on.
+BOARDING_CATEGORIES = ("route", "flight_no", "fare_conditions", "hour", "weekday")
 #: Statuses of flights that will not depart any more.
 OVER = ("Departed", "Arrived", "Cancelled")
 
@@ -39,38 +37,14 @@ def delay_features(flights: DataFrame) -> DataFrame:
     ).where(F.col("scheduled_departure").isNotNull())
 
 
-def fit_delay_model(features: DataFrame, strengths: tuple[float, ...] = (1.0, 10.0, 100.0, 1e3, 1e4, 1e5),
-                    seed: int = 42) -> PipelineModel:
-    """Fit a ridge regression of delay on one-hot categories of flown flights.
+def fit_delay_model(features: DataFrame) -> EffectsModel:
+    """Fit the delay of flown flights as a mean plus effects of ``DELAY_CATEGORIES``."""
+    delay = F.col("delay")
+    counts = category_counts(features.where(delay.isNotNull()), DELAY_CATEGORIES, F.lit(1), delay, delay * delay)
+    return fit_effects(counts, DELAY_CATEGORIES)
 
-    The ridge penalty is chosen on a held-out fifth of the flown flights from
-    ``strengths``, each the number of pseudo-observations a category's effect is
-    shrunk towards the overall mean with; when the inputs carry no signal the chosen
-    model stays close to the mean delay instead of fitting noise. Categories unseen in
-    training map to an extra slot. Up to 4096 one-hot columns the normal equations are
-    accumulated across the cluster, one small matrix per task; a network with more
-    services or routes than that is fitted by L-BFGS instead, also distributed.
-    """
-    train = features.where(F.col("delay").isNotNull())
-    stats = train.agg(F.count("*").alias("n"), F.stddev("delay").alias("sd")).first()
-    n, sd = max(stats.n, 1), (stats.sd or 1.0)
-    cats = list(DELAY_CATEGORIES)
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
-                            handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in cats], outputCol="features")
-    regression = LinearRegression(featuresCol="features", labelCol="delay", predictionCol="prediction",
-                                  elasticNetParam=0.0, solver="auto", standardization=False)
-    pipeline = Pipeline(stages=[*indexers, encoder, assembler, regression])
-    # Spark divides regParam by the label's standard deviation and averages the loss
-    # over rows, so a shrinkage of k rows per category is regParam = k * sd / n.
-    grid = ParamGridBuilder().addGrid(regression.regParam, [k * sd / n for k in strengths]).build()
-    search = TrainValidationSplit(estimator=pipeline, estimatorParamMaps=grid, trainRatio=0.8, seed=seed,
-                                  evaluator=RegressionEvaluator(labelCol="delay", metricName="rmse"))
-    return search.fit(train).bestModel
-
-
-def predict_delays(model: PipelineModel, features: DataFrame) -> DataFrame:
+
+def predict_delays(model: EffectsModel, features: DataFrame) -> DataFrame:
     """Predicted delay in minutes for each row of ``features``."""
     return (model.transform(features)
             .select("flight_id", "flight_no", "departure_airport", "arrival_airport", "aircraft_code",
@@ -89,6 +63,64 @@ def delay_prediction(flights: DataFrame) -> DataFrame:
     return predict_delays(model, pending).orderBy("scheduled_departure", "flight_id")
 
 
+def boarding_counts(legs: DataFrame, passes: DataFrame) -> DataFrame:
+    """``flight_id, fare_conditions, sold, boarded``: sold legs and those with a boarding pass.
+
+    Legs meet their passes on ticket and flight together, so a crowded flight spreads over
+    many tasks. Repeated legs and passes count once.
+    """
+    keys = ["ticket_no", "flight_id"]
+    boarded = passes.select(*keys).distinct().withColumn("_boarded", F.lit(1))
+    return (legs.select(*keys, "fare_conditions", "amount").repartition(*keys).distinct()
+            .join(boarded, keys, "left")
+            .groupBy("flight_id", "fare_conditions")
+            .agg(F.count("*").alias("sold"), F.count("_boarded").alias("boarded")))
+
+
+def fit_boarding_model(sold: DataFrame) -> EffectsModel:
+    """Fit the chance that a leg boards from ``sold`` and ``boarded`` legs per flight and class."""
+    # A leg's outcome is 0 or 1, so its square is the outcome itself.
+    boarded = F.col("boarded")
+    return fit_effects(category_counts(sold, BOARDING_CATEGORIES, F.col("sold"), boarded, boarded), BOARDING_CATEGORIES)
+
+
+def boarding_chances(model: EffectsModel, sold: DataFrame) -> DataFrame:
+    """``sold`` plus ``chance``, the probability that one of its legs boards."""
+    return model.transform(sold).withColumn(
+        "chance", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "prediction"))).drop("prediction")
+
+
+def no_show_prediction(flights: DataFrame, seats: DataFrame, legs: DataFrame, passes: DataFrame,
+                       caution: float = 1.645) -> DataFrame:
+    """Expected boardings of every flight still to depart, and how many legs it can sell.
+
+    The chance that a leg boards is learned from departed flights. A flight's chances add up
+    to ``expected_boardings``. ``sell_up_to`` is the largest number of legs whose boardings,
+    plus ``caution`` standard deviations, fit the seats; with the default, one flight in
+    twenty would have to turn passengers away. It is NULL without a seat map or sold legs.
+    """
+    features = delay_features(flights)
+    places = boarding_counts(legs, passes)
+    past = features.join(departed(flights).select("flight_id"), "flight_id", "left_semi").join(places, "flight_id")
+    model = fit_boarding_model(past)
+    ahead = features.where(F.col("delay").isNull() & ~F.col("status").isin(*OVER))
+    known = ["flight_id", "flight_no", "route", "aircraft_code", "scheduled_departure"]
+    per_flight = (boarding_chances(model, ahead.join(places.drop("boarded"), "flight_id", "left"))
+                  .groupBy(*known)
+                  .agg(F.coalesce(F.sum("sold"), F.lit(0)).alias("sold_legs"),
+                       F.coalesce(F.sum(F.col("sold") * F.col("chance")), F.lit(0.0)).alias("expected_boardings"))
+                  .join(seat_capacity(seats), "aircraft_code", "left"))
+    chance = F.col("expected_boardings") / F.nullif(F.col("sold_legs"), F.lit(0))
+    # n * p + c * sqrt(n * p * (1 - p)) = seats, solved for the root of n.
+    spread = caution * F.sqrt(chance * (1 - chance))
+    root = (F.sqrt(spread * spread + 4 * chance * F.col("total_seats")) - spread) / F.nullif(2 * chance, F.lit(0.0))
+    return per_flight.select(
+        *known, "sold_legs", F.round("expected_boardings", 2).alias("expected_boardings"),
+        F.round(F.col("sold_legs") - F.col("expected_boardings"), 2).alias("expected_no_shows"),
+        F.col("total_seats").alias("seats"), F.floor(root * root + 1e-9).alias("sell_up_to"),
+    ).orderBy("scheduled_departure", "flight_id")
+
+
 def daily_class_demand(bookings: DataFrame, tickets: DataFrame, legs: DataFrame) -> DataFrame:
     """``booking_class, day, bookings, sales`` for every day of each class's history.
 

@@ -14,6 +14,11 @@ def delay_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.delay_prediction(flights)
 
 
+def no_show_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected boardings of every flight still to depart, and how many legs it can sell."""
+    return ops.no_show_prediction(*read_tables(spark, data_dir, "flights", "seats", "ticket_flights", "boarding_passes"))
+
+
 def booking_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four-week forecast of daily bookings and sales per booking class."""
     bookings, tickets, legs = read_tables(spark, data_dir, "bookings", "tickets", "ticket_flights")
