@@ -67,3 +67,19 @@ def path_tag(path: str) -> str:
 
     clean = os.path.normpath(path)
     return os.path.basename(clean) + "-" + hashlib.sha1(clean.encode()).hexdigest()[:8]
+
+
+def resumable(spark: SparkSession, folder: str) -> tuple[str, bool]:
+    """Where a job's result in ``folder`` is or should go, and whether it is complete.
+
+    Each attempt has a numbered sub-folder, complete once Spark's ``_SUCCESS`` marker is
+    there. What a stopped attempt left behind stays untouched; the next one goes elsewhere.
+    """
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path_of(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    attempt = 0
+    while files.exists(path_of(f"{folder}/{attempt}")):
+        if files.exists(path_of(f"{folder}/{attempt}/_SUCCESS")):
+            return f"{folder}/{attempt}", True
+        attempt += 1
+    return f"{folder}/{attempt}", False
