@@ -97,11 +97,11 @@ def host_rates(rows: DataFrame) -> DataFrame:
     chance = F.col("mean") * (1 - F.col("mean"))
     prior = (hosts.agg(F.avg(share).alias("mean"), F.coalesce(F.var_samp(share), F.lit(0.0)).alias("variance"),
                        F.avg(1 / F.col("n")).alias("inverse"))
-             .select("mean", F.least(F.lit(1000.0), F.greatest(F.lit(1.0), chance / F.greatest(
-                 F.col("variance") - chance * F.col("inverse"), F.lit(1e-6)) - 1)).alias("weight")))
+             .withColumn("excess", F.col("variance") - chance * F.col("inverse")))
     # The prior is a single row, so joining it to every host multiplies nothing.
-    return hosts.join(F.broadcast(prior), F.lit(True)).select(
-        "host", ((F.col("failed") + F.col("mean") * F.col("weight")) / (F.col("n") + F.col("weight"))).alias("rate"))
+    weight = F.greatest(F.lit(0.0), chance / F.col("excess") - 1)
+    return hosts.join(F.broadcast(prior), F.lit(True)).select("host", F.when(
+        F.col("excess") > 0, (F.col("failed") + F.col("mean") * weight) / (F.col("n") + weight)).otherwise(F.col("mean")).alias("rate"))
 
 
 def judged(rows: DataFrame, hosts: DataFrame) -> DataFrame:
