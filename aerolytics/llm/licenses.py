@@ -2,6 +2,8 @@
 
 A signature is a regular expression over a text's lower-case words. Hundreds of them come
 from two hand-written tables: how a license is named, and how a text says that it applies.
+Others know a license by a sentence of its own text, or a short name such as "MIT" by the
+list of licenses that it stands in.
 A signature runs only where its keyword occurs. Where detections overlap, one that lies
 inside another of the same or a higher priority is dropped, so "CC BY-NC 4.0" is not also
 reported as a lesser name in it.
@@ -16,6 +18,8 @@ from aerolytics.llm.text import text_of
 
 #: What may stand before the number of a version: "2", "v2", "v 2", "version 2".
 V = "(?: version| v)?(?: | v)"
+#: How a notice may go on between the name of a license and its version.
+P = "(?: as published by the free software foundation)?(?: either)?"
 #: label, keyword that must occur, and the license's names as words in lower case. Every name
 #: of a row has its keyword as a word of its own.
 LICENSES = [
@@ -40,23 +44,23 @@ LICENSES = [
     ("artistic-2.0", "artistic", rf"artistic license(?:{V}2 0)?"),
     ("unlicense", "unlicense", r"unlicense"),
     ("wtfpl", "wtfpl", r"wtfpl"),
-    ("gpl-2.0", "general", rf"(?:gnu )?general public license{V}2(?: 0)?"),
-    ("gpl-3.0", "general", rf"(?:gnu )?general public license{V}3(?: 0)?"),
+    ("gpl-2.0", "general", rf"(?:gnu )?general public license{P}{V}2(?: 0)?"),
+    ("gpl-3.0", "general", rf"(?:gnu )?general public license{P}{V}3(?: 0)?"),
     ("gpl", "general", r"(?:gnu )?general public license"),
     ("gpl-2.0", "gpl", rf"(?:gnu )?gpl{V}2(?: 0)?"),
     ("gpl-3.0", "gpl", rf"(?:gnu )?gpl{V}3(?: 0)?"),
     ("gpl-2.0", "gplv2", r"(?:gnu )?gplv2(?: 0)?"),
     ("gpl-3.0", "gplv3", r"(?:gnu )?gplv3(?: 0)?"),
     ("gpl", "gpl", r"(?:gnu )?gpl"),
-    ("lgpl-2.1", "lesser", rf"(?:gnu )?lesser general public license{V}2(?: 1)?"),
-    ("lgpl-3.0", "lesser", rf"(?:gnu )?lesser general public license{V}3(?: 0)?"),
+    ("lgpl-2.1", "lesser", rf"(?:gnu )?lesser general public license{P}{V}2(?: 1)?"),
+    ("lgpl-3.0", "lesser", rf"(?:gnu )?lesser general public license{P}{V}3(?: 0)?"),
     ("lgpl", "lesser", r"(?:gnu )?lesser general public license"),
     ("lgpl-2.1", "lgpl", rf"(?:gnu )?lgpl{V}2(?: 1)?"),
     ("lgpl-3.0", "lgpl", rf"(?:gnu )?lgpl{V}3(?: 0)?"),
     ("lgpl-2.1", "lgplv2", r"(?:gnu )?lgplv2(?: 1)?"),
     ("lgpl-3.0", "lgplv3", r"(?:gnu )?lgplv3(?: 0)?"),
     ("lgpl", "lgpl", r"(?:gnu )?lgpl"),
-    ("agpl-3.0", "affero", rf"(?:gnu )?affero general public license(?:{V}3(?: 0)?)?"),
+    ("agpl-3.0", "affero", rf"(?:gnu )?affero general public license(?:{P}{V}3(?: 0)?)?"),
     ("agpl-3.0", "agpl", rf"(?:gnu )?agpl(?:{V}3(?: 0)?)?"),
     ("agpl-3.0", "agplv3", r"(?:gnu )?agplv3(?: 0)?"),
     ("gfdl", "documentation", r"(?:gnu )?free documentation license"),
@@ -70,6 +74,11 @@ LICENSES = [
     ("cc-by-nd-4.0", "cc", r"cc by nd 4 0"),
     ("cc-by-nc-sa-4.0", "cc", r"cc by nc sa 4 0"),
     ("cc-by-nc-nd-4.0", "cc", r"cc by nc nd 4 0"),
+    ("cc-by-sa", "cc", r"cc by sa"),
+    ("cc-by-nc", "cc", r"cc by nc"),
+    ("cc-by-nd", "cc", r"cc by nd"),
+    ("cc-by-nc-sa", "cc", r"cc by nc sa"),
+    ("cc-by-nc-nd", "cc", r"cc by nc nd"),
     ("cc-by-sa", "creative", r"creative commons attribution share ?alike"),
     ("cc-by-nc", "creative", r"creative commons attribution non ?commercial"),
     ("cc-by", "creative", r"creative commons attribution"),
@@ -77,6 +86,23 @@ LICENSES = [
     ("ofl-1.1", "sil", rf"sil open font license(?:{V}1 1)?"),
     ("public-domain", "domain", r"public domain"),
 ]
+#: Sentences by which a license's own text is known, with the label and a keyword as above.
+BSD = r"redistribution and use in source and binary forms with or without modification are permitted"
+ENDORSE = r"(?: [^ ]+){20,160}? may be used to endorse or promote products"
+TEXTS = [
+    ("mit", "hereby", r"permission is hereby granted free of charge to any person obtaining a copy"),
+    ("boost-1.0", "hereby", r"permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("isc", "hereby", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd-3-clause", "redistribution", BSD + ENDORSE),
+    ("bsd-2-clause", "redistribution", f"{BSD}(?!{ENDORSE})"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+]
+#: Names too short to count anywhere. They count in a list of licenses that a text applies,
+#: as in "licensed under the MIT and BSD licenses", and beside a license with its version.
+SHORT = {"mit": "mit", "isc": "isc", "zlib": "zlib", "bsd": "bsd(?! [23] clause)"}
+LISTED = r"(?: (?:the|an?|both|either|terms|of|or|and|licen[cs]es?|clause|only|later|v?[0-9]|apache|mit|bsd|isc|zlib|l?gpl|mpl))?" * 9
+APPLIED = rf"(?: (?:licen[cs]ed|released|distributed|published|available|provided) under| license identifier){LISTED}"
+VERSIONED = r"(?:apache 2 0|[al]?gpl [23] [01]|mpl 2 0|bsd [23] clause)"
 #: How a text applies a license, its priority from 0 to 2 and how sure the statement is.
 STATEMENTS = [
     (r"(?:licen[cs]ed|released|distributed|published|available|provided) under (?:the |an? )?(?:terms of (?:the )?)?{}", 2, 1.0),
@@ -87,8 +113,10 @@ STATEMENTS = [
 ]
 #: Phrases that always count, wherever they stand.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+#: Words of which a text must hold one for a signature to be tried.
+KEYWORDS = sorted({keyword for _, keyword, _ in LICENSES + TEXTS} | set(SHORT))
 #: A text without any of these words holds no license statement and no phrase.
-HINTS = sorted({keyword for _, keyword, _ in LICENSES} | {max(phrase.split(), key=len) for phrase in PHRASES})
+HINTS = sorted({*KEYWORDS, *(max(phrase.split(), key=len) for phrase in PHRASES)})
 
 
 def _strings(values: list[str]) -> Column:
@@ -96,10 +124,17 @@ def _strings(values: list[str]) -> Column:
 
 
 def _signatures() -> Column:
+    """Every signature: its keyword, expression, label, priority and how sure it is."""
+    named = [(keyword, form.format(name), label, priority, sure)
+             for label, keyword, name in LICENSES for form, priority, sure in STATEMENTS]
+    texts = [(keyword, text, label, 2, 1.0) for label, keyword, text in TEXTS]
+    # What stands before is looked at only where the short name itself was found.
+    short = [(word, rf"{name}(?:(?<=(?:{APPLIED}| {VERSIONED} or) {word})|(?= or {VERSIONED}))", word, 2, 0.9)
+             for word, name in SHORT.items()]
     return F.array(*[
-        F.struct(F.lit(keyword).alias("keyword"), F.lit(f" {form.format(name)}(?= )").alias("pattern"),
+        F.struct(F.lit(keyword).alias("keyword"), F.lit(f" {pattern}(?= )").alias("pattern"),
                  F.lit(label).alias("label"), F.lit(priority).alias("priority"), F.lit(sure).alias("sure"))
-        for label, keyword, name in LICENSES for form, priority, sure in STATEMENTS])
+        for keyword, pattern, label, priority, sure in [*named, *texts, *short]])
 
 
 def _n_words(part: Column) -> Column:
@@ -158,7 +193,7 @@ def license_statements(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = rows.select("id", F.size("words").cast("long").alias("n_words"), F.when(
         F.arrays_overlap("words", _strings(HINTS)), F.struct(
             F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("text"),
-            F.array_intersect("words", _strings(sorted({k for _, k, _ in LICENSES}))).alias("keywords"))).alias("hit"))
+            F.array_intersect("words", _strings(KEYWORDS)).alias("keywords"))).alias("hit"))
     text = F.col("hit.text")
 
     def phrase_places(phrase: str) -> Column:
