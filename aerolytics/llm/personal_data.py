@@ -40,6 +40,17 @@ DISGUISED = rf"{_AT}(?:{_LABEL}{_DOT})+[A-Za-z]{{2,4}}(?![A-Za-z0-9])"
 _DISGUISED, _WHOLE = re.compile(DISGUISED), re.compile(rf"{_LABEL}(?:{_DOT}{_LABEL})*{DISGUISED}")
 #: Where a text may hold personal data that no pattern describes.
 _HINT = re.compile(rf"@|(?<![\w.+-])\(?[0-9][0-9 ().-]{{6,}}[0-9](?![\w-])|{DISGUISED}|{_SPELLED}")
+#: Words that stand before "at" without being anyone's name, as in "visit us at example.com".
+NO_NAMES = frozenset("us me it them him her you we they met visit here available online look is are was be "
+                     "found out now again more live only sold store shop office".split())
+#: A new sentence after a plain point, as in "we met at noon.Then".
+_SENTENCE = re.compile(r"[^\s.]\.[A-Z][a-z]")
+#: Numbers that look like a phone number or an address but are dates, times or book numbers.
+_DATE = re.compile(r"(?<![0-9])(?:(?:19|20)[0-9]{2}[-./][0-9]{1,2}[-./][0-9]{1,2}|[0-9]{1,2}[-./][0-9]{1,2}[-./](?:19|20)[0-9]{2})(?![0-9])")
+_BOOK = re.compile(r"97[89][0-9]{10}")
+_BOOK_AHEAD = re.compile(r"is[bs]n\W*(?:1[03]\W*)?[0-9 -]*$")
+#: Characters kept on both sides of a find from which the model learns.
+AROUND = 60
 
 Span = tuple[str, int, int]
 
@@ -105,20 +116,33 @@ def _possible(span: str) -> bool:
     if len(span) < 7 or not (span[0].isalnum() or span[0] in "+("):
         return False
     if any(c.isalpha() for c in span):
-        return "@" in span or " at " in span and " dot " in span or bool(_WHOLE.fullmatch(span))
+        plain = _WHOLE.fullmatch(span) and " dot " not in span.lower() and not any(c in span for c in "([")
+        if plain and (span.split(" ")[0].lower() in NO_NAMES or _SENTENCE.search(span)):
+            return False
+        return "@" in span or bool(_WHOLE.fullmatch(span))
     digits = _NOT_DIGIT.sub("", span)
+    if _DATE.search(span) or _BOOK.fullmatch(digits):
+        return False
     return span[-1].isdigit() and (
         len(digits) <= 15 and bool(_NOT_DIGIT.search(span[1:])) or 16 <= len(digits) <= 19 and luhn(digits))
 
 
+def _within_number(text: str, start: int, end: int) -> bool:
+    """Whether digits go on beyond a span, as in a date or time, or it belongs to a book number."""
+    before, after = text[max(0, start - 2):start], text[end:end + 2]
+    return (len(before) == 2 and before[0].isdigit() and before[1] in "-./:" or len(after) == 2 and after[0] in "-./:" and after[1].isdigit()
+            or bool(_BOOK_AHEAD.search(text[max(0, start - 30):start].lower())))
+
+
 def _chart(text: str) -> tuple[list[tuple[int, int]], dict[tuple[int, int], np.ndarray]]:
     """The parts of a short text, and the features of every span that could be an entity."""
     parts = [m.span() for m in _PART.finditer(text)]
     spans = {}
     for i in range(len(parts)):
         for j in range(i + 1, min(len(parts), i + LONGEST) + 1):
-            span = text[parts[i][0]:parts[j - 1][1]]
-            if _possible(span):
+            start, end = parts[i][0], parts[j - 1][1]
+            span = text[start:end]
+            if _possible(span) and not (span[-1].isdigit() and _within_number(text, start, end)):
                 spans[i, j] = _features(text, parts, i, j)
     return parts, spans
 
@@ -184,6 +208,22 @@ def train(texts: list[str], rounds: int = 30, rate: float = 0.3, penalty: float
     return weights
 
 
+def surroundings(text: str) -> list[str]:
+    """The parts of a text from which the model learns: finds and likely places with what is around them."""
+    places = sorted([(a, b) for _, a, b in pattern_spans(text)] + [m.span() for m in _HINT.finditer(text)])
+    out: list[list[int]] = []
+    for a, b in places:
+        # Begin and end between words where one ends nearby.
+        left = text.rfind(" ", max(0, a - 2 * AROUND), max(0, a - AROUND)) + 1 or max(0, a - 2 * AROUND)
+        right = text.find(" ", b + AROUND, b + 2 * AROUND)
+        right = right if right >= 0 else b + 2 * AROUND
+        if out and left <= out[-1][1]:
+            out[-1][1] = max(out[-1][1], right)
+        else:
+            out.append([left, right])
+    return [text[a:b] for a, b in out]
+
+
 def _decoded(text: str, weights: np.ndarray) -> list[Span]:
     """The best segmentation of a short text."""
     parts, spans = _chart(text)
@@ -232,18 +272,35 @@ def added_spans(text: str, known: list[Span], weights: np.ndarray) -> list[Span]
     return out
 
 
-def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", examples: int = 300) -> DataFrame:
+def _learned(rows: DataFrame, id_type: str, examples: int, finds: int) -> np.ndarray:
+    """The model's weights, from at most ``finds`` short parts of the ``examples`` first texts."""
+    ids = [r.id for r in rows.select("id").orderBy("id").limit(examples).collect()]
+    known = [i for i in ids if i is not None]
+    first = F.col("id").isNull() | (F.col("id") <= F.lit(known[-1])) if known else F.col("id").isNull()
+
+    def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = batch["text"].map(surroundings)
+            yield pd.DataFrame({"id": batch["id"], "part": found}).explode("part").dropna(subset="part")
+
+    sample = rows.where(first).mapInPandas(parts, f"id {id_type}, part string").orderBy("id", "part").limit(finds)
+    return train([r.part for r in sample.collect()])
+
+
+def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", examples: int = 300,
+                   finds: int = 3000) -> DataFrame:
     """One row per row of ``docs``: the id, ``base`` and ``added`` spans of its whole text.
 
     A span is ``kind``, ``start`` and ``end`` in characters. The model learns from the
-    ``examples`` texts of smallest id that hold a digit or an at sign, spelled out or not; that bounds what the
-    driver reads. A missing or empty text has no spans. Repeated rows repeat their result,
-    and an empty table gives an empty one.
+    ``examples`` texts of smallest id that hold a digit or an at sign, spelled out or not.
+    Spark's driver reads their ids and at most ``finds`` short parts of them, whatever the
+    size of the table. A missing or empty text has no spans. Repeated rows repeat their
+    result, and an empty table gives an empty one.
     """
     rows = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
     some = F.col("text").rlike(f"[0-9@]|{_SPELLED}|{DISGUISED}")
-    sample = rows.where(some).orderBy("id", F.length("text")).limit(examples)
-    weights = train([r.text for r in sample.select(F.substring("text", 1, 20_000).alias("text")).collect()])
+    id_type = rows.schema["id"].dataType.simpleString()
+    weights = _learned(rows.where(some), id_type, examples, finds)
     order = {kind: i for i, kind in enumerate(KINDS)}
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -254,7 +311,6 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield pd.DataFrame({"id": batch["id"], "base": as_rows(base), "added": as_rows(more)})
 
     spans = "array<struct<kind:string,start:int,end:int>>"
-    id_type = rows.schema["id"].dataType.simpleString()
     none = F.array().cast(spans)
     return (rows.where(some).mapInPandas(find, f"id {id_type}, base {spans}, added {spans}")
             .unionByName(rows.where(~some).select("id", none.alias("base"), none.alias("added"))))
