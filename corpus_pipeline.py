@@ -1,7 +1,11 @@
 """From raw documents to training sequences: filter, deduplicate, mix and pack.
 
-Each stage reads what the one before it has written, so a stopped run loses one stage at
-most, and every stage can be run and looked at by itself.
+Each stage reads what the one before it has written, and every stage can be run and looked
+at by itself. A run that is given a folder goes on with the first stage not finished there.
+
+Missing and empty texts, like all that are too short, end at the first stage. Repeated rows
+are near duplicates, of which one stays. An empty table gives an empty result, and further
+columns of the documents pass through every stage but the last.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolytics.llm import lines, mixing, near_duplicates, packing, quality
 from aerolytics.llm.queries import WEIGHTS, source_levels
-from aerolytics.session import job_dir
+from aerolytics.session import job_dir, resumable
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,11 +51,17 @@ STAGES: list[tuple[str, Stage]] = [
     ("source mixing", mixed_documents), ("sequence packing", sequences)]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply every stage to the documents of ``data_dir`` and return the last one's result."""
-    docs, folder = spark.read.parquet(f"{data_dir}/documents.parquet"), job_dir(spark, "corpus", uuid.uuid4().hex)
+def run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply every stage to the documents of ``data_dir`` and return the last one's result.
+
+    ``folder`` keeps the stages' results; use a new one whenever the documents change. By
+    default each run has a folder of its own in the shared working folder.
+    """
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    folder = folder or job_dir(spark, "corpus", uuid.uuid4().hex)
     for i, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{i}"
-        stage(spark, docs, data_dir).write.parquet(path)
+        path, complete = resumable(spark, f"{folder}/{i}")
+        if not complete:
+            stage(spark, docs, data_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
