@@ -78,13 +78,16 @@ def mixed(docs: DataFrame, levels: dict[str, Column], weights: dict[tuple[str, .
 
     ``levels`` names the tree's levels from the top and says how a row's node is found. A
     missing value is a node named "unknown". A word counts as a token. The document in
-    which a source's budget ends is left out, so no source exceeds its budget. Documents
+    which a source's budget ends is used if half of it or more fits, so what sources miss and
+    what they exceed cancels out over many of them. Documents
     without words cost nothing and are used as often as their source's whole passes, or
     once where their place in the order lies within the budget. Repeated rows tie and are
-    used or left out one by one. An empty table gives an empty result.
+    used or left out one by one. Documents without an id are ordered by their text. An empty table gives an empty result.
     """
     names = list(levels)
-    fraction = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 1)
+    # A missing value leaves a hash as it is.
+    unnamed = F.when(F.col(id_col).isNull(), F.col(text_col))
+    fraction = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col), unnamed), 1)
     rows = docs.select(F.struct("*").alias("row"), fraction.alias("at"), text_of(text_col).alias("text"),
                        *[F.coalesce(c.cast("string"), F.lit("unknown")).alias(k) for k, c in levels.items()])
     rows = rows.withColumns({
@@ -111,5 +114,5 @@ def mixed(docs: DataFrame, levels: dict[str, Column], weights: dict[tuple[str, .
         "epoch", F.explode(F.sequence(F.lit(0), F.col("passes") - F.when(F.col("slice") < F.col("last"), 0).otherwise(1))))
     one_by_one = Window.partitionBy(*names).orderBy("at", "tokens").rowsBetween(Window.unboundedPreceding, 0)
     edge = (placed.where(F.col("slice") == F.col("last")).withColumn("sum", F.sum("tokens").over(one_by_one))
-            .where(F.col("sum") <= F.col("rest")).withColumn("epoch", F.col("passes")))
+            .where(F.col("sum") - F.col("tokens") / 2 <= F.col("rest")).withColumn("epoch", F.col("passes")))
     return whole.select(*used).unionByName(edge.select(*used))

@@ -47,7 +47,7 @@ WEIGHTS = {("hub",): 1.0, ("sites",): 3.0, ("hub", "en"): 2.0, ("sites", "en"):
 
 
 def source_levels() -> dict[str, Column]:
-    """Domain, language and site; the hub that most documents come from is its own domain."""
+    """Domain, language and site; the site ``src0`` is a domain of its own, called hub."""
     domain = F.when(F.col("source") == "src0", "hub").when(F.col("source").isNotNull(), "sites")
     return {"domain": domain, "language": F.col("lang"), "site": F.col("source")}
 
