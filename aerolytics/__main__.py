@@ -14,6 +14,7 @@ import sys
 
 from aerolytics.plans import audit, intermediates
 from aerolytics.plans.imports import import_csv_tables
+from aerolytics.plans.publishing import pseudonymize_tables
 from aerolytics.plans.refresh import STEPS, analysis_refresh
 from aerolytics.session import build_session
 from aerolytics.streaming import jobs as streams
@@ -22,6 +23,7 @@ JOBS = dict(STEPS)
 JOBS.update({
     "analysis_refresh": analysis_refresh,
     "import_csv_tables": import_csv_tables,
+    "pseudonymize_tables": pseudonymize_tables,
     "schema_overview": audit.schema_overview,
     "table_preview": audit.table_preview,
     "preview_tables": audit.preview_tables,

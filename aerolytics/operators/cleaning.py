@@ -71,3 +71,18 @@ def repair_airport_codes(flights: DataFrame, airports: DataFrame) -> DataFrame:
                              .otherwise("unknown"), code: F.coalesce("_exact", "_code", code)})
                .drop("_exact", "_loose", "_code"))
     return out
+
+
+def merged_rows(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
+    """``stored`` with the rows of ``delivered`` put in by ``key``, plus ``outcome``.
+
+    A delivered row replaces the stored one ("changed", or "unchanged" if they are equal) or is
+    "added"; all others are "kept". Of different delivered rows with one key, the greatest
+    counts, compared column by column.
+    """
+    row = F.struct(*stored.columns)
+    new = delivered.groupBy(key).agg(F.max(row).alias("new"))
+    outcome = (F.when(F.col("new").isNull(), "kept").when(F.col("old").isNull(), "added")
+               .when(F.col("old").eqNullSafe(F.col("new")), "unchanged").otherwise("changed"))
+    return (stored.select(key, row.alias("old")).join(new, key, "full")
+            .select(F.coalesce("new", "old").alias("row"), outcome.alias("outcome")).select("row.*", "outcome"))

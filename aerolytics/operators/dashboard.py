@@ -1,12 +1,14 @@
-"""One wide table of sold legs for dashboards."""
+"""Tables for dashboards: single sold legs, and totals for every choice of filters."""
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolytics.functions.expressions import delay_minutes, english_name, wall_clock
-from aerolytics.operators.facts import legs_by_ticket
+from aerolytics.operators.facts import flight_class_totals, legs_by_ticket
 
 #: Tasks that share the legs of one flight.
 SPREAD = 16
@@ -38,3 +40,28 @@ def dashboard_leg_table(legs: DataFrame, tickets: DataFrame, bookings: DataFrame
                     "departure_airport", "arrival_airport", "origin_city", "destination_city", "english_flight_model",
                     F.col("fare_conditions").alias("booking_class"), "amount", "departure_delay_minutes",
                     F.coalesce("boarded", F.lit(False)).alias("boarded")))
+
+
+def dashboard_cube(flights: DataFrame, legs: DataFrame) -> DataFrame:
+    """Flights, legs and revenue for every combination of month, airport, aircraft and class.
+
+    ``summed_over`` names the filters that a total leaves open. Legs are reduced to one row
+    per flight and class, then to one per combination of all filters; only these are added up
+    for the subtotals. A flight has one month, airport and aircraft but can have several
+    classes, so totals over all classes count it from rows of their own.
+    """
+    of_flight = ["month", "departure_airport", "aircraft_code"]
+    per_class = flight_class_totals(legs).select("flight_id", "booking_class", "legs", "revenue", F.lit(False).alias("all_classes"))
+    cases = per_class.unionByName(per_class.groupBy("flight_id").agg(F.sum("legs").alias("legs"), F.sum("revenue").alias("revenue"))
+                                  .withColumn("all_classes", F.lit(True)), allowMissingColumns=True)
+    month = F.trunc(wall_clock("scheduled_departure").cast("date"), "month").alias("month")
+    cells = (cases.join(flights.select("flight_id", month, *of_flight[1:]), "flight_id")
+             .groupBy(*of_flight, "booking_class", "all_classes")
+             .agg(F.count("*").alias("flights"), F.sum("legs").alias("legs"), F.sum("revenue").alias("revenue")))
+    fixed = ["booking_class", "all_classes"]
+    subsets = [[F.col(c) for c in (*chosen, *fixed)] for n in range(4) for chosen in combinations(of_flight, n)]
+    left_open = [F.when(F.grouping(c) == 1, c) for c in of_flight]
+    return (cells.groupingSets(subsets, *of_flight, *fixed)
+            .agg(F.concat_ws(",", *left_open).alias("open"), *[F.sum(c).alias(c) for c in ("flights", "legs", "revenue")])
+            .select(F.concat_ws(",", F.nullif("open", F.lit("")), F.when(F.col("all_classes"), "booking_class")).alias("summed_over"),
+                    *of_flight, "booking_class", "flights", "legs", "revenue"))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolytics.functions.expressions import int_div, seconds_between, wall_clock, weekday_name
-from aerolytics.operators.facts import distinct_legs
-from aerolytics.operators.windows import balanced_lag
+from aerolytics.functions.expressions import int_div, ratio_round, seconds_between, wall_clock, weekday_name
+from aerolytics.operators.facts import distinct_legs, legs_by_ticket
+from aerolytics.operators.windows import balanced_lag, total_before
 
+#: The longest wait in seconds between two flights of one journey.
+LAYOVER = 86400
 
 
 def tickets_by_weekday(bookings: DataFrame, tickets: DataFrame) -> DataFrame:
@@ -143,3 +145,68 @@ def passenger_repeat_routes(tickets: DataFrame, legs: DataFrame, flights: DataFr
     return (per_leg.groupBy("passenger_id", "departure_airport", "arrival_airport")
             .agg(F.count("*").alias("legs"), F.sum("amount").cast("bigint").alias("spend"))
             .where(F.col("legs") > 1))
+
+
+def _lead_days(departure: str) -> Column:
+    return int_div(seconds_between("booked", departure), F.lit(86400)).alias("lead_days")
+
+
+def booking_class_mix_by_lead_time(bookings: DataFrame, tickets: DataFrame, legs: DataFrame, flights: DataFrame) -> DataFrame:
+    """Legs per class, and their share, by whole days between booking and first departure.
+
+    Legs are counted per ticket and class, then per booking and class, before bookings are
+    joined. A booking then has one row per class, over which its first departure is taken.
+    """
+    leaves = flights.select("flight_id", wall_clock("scheduled_departure").alias("leaves"))
+    totals = [F.sum("legs").alias("legs"), F.min("leaves").alias("leaves")]
+    per_class = (legs_by_ticket(legs).join(leaves, "flight_id").withColumn("legs", F.lit(1))
+                 .groupBy("ticket_no", F.col("fare_conditions").alias("booking_class")).agg(*totals)
+                 .join(tickets.select("ticket_no", "book_ref"), "ticket_no").groupBy("book_ref", "booking_class").agg(*totals))
+    mix = (per_class.withColumn("first", F.min("leaves").over(Window.partitionBy("book_ref")))
+           .join(bookings.select("book_ref", wall_clock("book_date").alias("booked")), "book_ref")
+           .groupBy(_lead_days("first"), "booking_class").agg(F.sum("legs").alias("legs")).where("lead_days is not null"))
+    share = ratio_round("legs", F.sum("legs").over(Window.partitionBy("lead_days")), factor=100)
+    return mix.withColumn("leg_share_pct", share)
+
+
+def route_fare_curve(bookings: DataFrame, tickets: DataFrame, legs: DataFrame, flights: DataFrame) -> DataFrame:
+    """Average fare per route and class by whole days between purchase and departure.
+
+    Legs sold in the same second for the same flight and class are added up before flights
+    are joined.
+    """
+    booked = tickets.select("ticket_no", "book_ref").join(
+        bookings.select("book_ref", wall_clock("book_date").alias("booked")).where("booked is not null"), "book_ref")
+    sold = (legs_by_ticket(legs).join(booked, "ticket_no")
+            .groupBy("flight_id", F.col("fare_conditions").alias("booking_class"), "booked")
+            .agg(F.count("*").alias("legs"), F.sum("amount").alias("amount")))
+    route = ["departure_airport", "arrival_airport"]
+    return (sold.join(flights.select("flight_id", *route, wall_clock("scheduled_departure").alias("leaves")), "flight_id")
+            .groupBy(*route, "booking_class", _lead_days("leaves")).agg(F.sum("legs").alias("legs"), F.sum("amount").alias("amount"))
+            .where("lead_days is not null").withColumn("avg_amount", ratio_round("amount", "legs")).drop("amount"))
+
+
+def market_demand(legs: DataFrame, flights: DataFrame, layover: int = LAYOVER) -> DataFrame:
+    """Journeys and revenue by where passengers start and end, connecting flights joined.
+
+    A leg continues the one before it if it leaves from where that arrives, at most
+    ``layover`` seconds later, and does not turn back. Journeys are numbered by a running
+    count of their first legs over all tickets in order, so a ticket number that many legs
+    share is split over tasks like any other range of rows.
+    """
+    order = ["starts", "flight_id", "fare_conditions", "amount"]
+    flown = flights.select("flight_id", "departure_airport", "arrival_airport", wall_clock("scheduled_departure").alias("starts"),
+                           wall_clock("scheduled_arrival").alias("ends")).where("starts is not null and ends is not null")
+    lined = balanced_lag(distinct_legs(legs).join(flown, "flight_id"), ["ticket_no"], order,
+                         ["departure_airport", "arrival_airport", "ends"])
+    onward = ((F.col("departure_airport") == F.col("prev_arrival_airport")) & (F.col("arrival_airport") != F.col("prev_departure_airport"))
+              & seconds_between("prev_ends", "starts").between(0, layover))
+    at = F.struct("ticket_no", *order)
+    numbered = total_before(
+        lined.select(at.alias("at"), "departure_airport", "arrival_airport", "amount", (~F.coalesce(onward, F.lit(False))).cast("int").alias("first")),
+        "at", "first", "earlier")
+    journeys = numbered.groupBy(F.col("earlier") + F.col("first")).agg(
+        F.min_by("departure_airport", "at").alias("origin_airport"), F.max_by("arrival_airport", "at").alias("destination_airport"),
+        F.count("*").alias("legs"), F.sum("amount").alias("amount"))
+    return (journeys.groupBy("origin_airport", "destination_airport")
+            .agg(F.count("*").alias("journeys"), F.count_if(F.col("legs") == 1).alias("direct_journeys"), F.sum("amount").alias("revenue")))

@@ -1,7 +1,9 @@
-"""The table that feeds the dashboard."""
+"""The tables that feed the dashboard."""
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolytics.operators import dashboard as ops
@@ -29,3 +31,24 @@ LEFT JOIN flights f ON f.flight_id = l.flight_id LEFT JOIN airports_data a ON a.
 LEFT JOIN airports_data b ON b.airport_code = arrival_airport LEFT JOIN aircrafts_data c ON c.aircraft_code = f.aircraft_code
 LEFT JOIN (SELECT DISTINCT ticket_no, flight_id FROM boarding_passes) p ON p.ticket_no = l.ticket_no AND p.flight_id = l.flight_id
 """
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the totals for every combination of the dashboard's filters, replacing earlier ones."""
+    path = output_dir(spark, data_dir, out_dir) + "/dashboard/cube.parquet"
+    ops.dashboard_cube(*read_tables(spark, data_dir, "flights", "ticket_flights")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+_FILTERS = {"month": f"CAST(date_trunc('month', {ts('scheduled_departure')}) AS DATE)", "departure_airport": "departure_airport",
+            "aircraft_code": "aircraft_code", "booking_class": "fare_conditions"}
+
+
+def _totals(chosen: tuple[bool, ...]) -> str:
+    left_open = ",".join(name for name, keep in zip(_FILTERS, chosen, strict=True) if not keep)
+    columns = ", ".join(f"{value if keep else 'NULL'} AS {name}" for (name, value), keep in zip(_FILTERS.items(), chosen, strict=True))
+    return (f"SELECT '{left_open}' AS summed_over, {columns}, count(DISTINCT flight_id) AS flights, count(*) AS legs,"
+            f" CAST(sum(amount) AS BIGINT) AS revenue FROM {LEGS} JOIN flights USING (flight_id) GROUP BY 1, 2, 3, 4, 5 HAVING count(*) > 0")
+
+
+DASHBOARD_CUBE_SQL = " UNION ALL ".join(map(_totals, product((True, False), repeat=4)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolytics.operators import demand as ops
-from aerolytics.plans.sql import LEGS, ts
+from aerolytics.plans.sql import LEGS, half_up, ts
 from aerolytics.sources.tables import read_tables
 
 
@@ -128,3 +128,62 @@ JOIN tickets t ON t.ticket_no = tf.ticket_no
 WHERE t.passenger_id IS NOT NULL
 GROUP BY 1, 2, 3 HAVING count(*) > 1
 """
+
+
+def booking_class_mix_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the class mix shifts with the days between booking and first flight."""
+    return ops.booking_class_mix_by_lead_time(*read_tables(spark, data_dir, "bookings", "tickets", "ticket_flights", "flights"))
+
+
+BOOKING_CLASS_MIX_BY_LEAD_TIME_SQL = f"""
+WITH j AS (
+  SELECT fare_conditions AS booking_class, {ts('book_date')} AS booked,
+         min({ts('scheduled_departure')}) OVER (PARTITION BY book_ref) AS leaves
+  FROM {LEGS} JOIN flights USING (flight_id) JOIN tickets USING (ticket_no) JOIN bookings USING (book_ref)
+), mix AS (
+  SELECT CAST(date_diff('second', booked, leaves) // 86400 AS BIGINT) AS lead_days, booking_class, count(*) AS legs
+  FROM j GROUP BY 1, 2
+)
+SELECT *, {half_up('legs', 'sum(legs) OVER (PARTITION BY lead_days)', 100)} AS leg_share_pct FROM mix WHERE lead_days IS NOT NULL
+"""
+
+
+def route_fare_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fares change on each route and class as departure approaches."""
+    return ops.route_fare_curve(*read_tables(spark, data_dir, "bookings", "tickets", "ticket_flights", "flights"))
+
+
+ROUTE_FARE_CURVE_SQL = f"""
+WITH j AS (
+  SELECT departure_airport, arrival_airport, fare_conditions AS booking_class, amount,
+         CAST(date_diff('second', {ts('book_date')}, {ts('scheduled_departure')}) // 86400 AS BIGINT) AS lead_days
+  FROM {LEGS} JOIN flights USING (flight_id) JOIN tickets USING (ticket_no) JOIN bookings USING (book_ref)
+)
+SELECT departure_airport, arrival_airport, booking_class, lead_days, count(*) AS legs, {half_up('sum(amount)', 'count(*)')} AS avg_amount
+FROM j WHERE lead_days IS NOT NULL GROUP BY 1, 2, 3, 4
+"""
+
+
+def market_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Journeys and revenue between the places where passengers really start and end."""
+    return ops.market_demand(*read_tables(spark, data_dir, "ticket_flights", "flights"))
+
+
+MARKET_DEMAND_SQL = f"""
+WITH l AS (
+  SELECT *, {ts('scheduled_departure')} AS starts, {ts('scheduled_arrival')} AS ends FROM {LEGS} JOIN flights USING (flight_id)
+), lined AS (
+  SELECT *, row_number() OVER w AS nth,
+         coalesce(departure_airport = lag(arrival_airport) OVER w AND arrival_airport <> lag(departure_airport) OVER w
+                  AND starts - lag(ends) OVER w BETWEEN INTERVAL 0 HOUR AND INTERVAL 24 HOUR, false) AS onward
+  FROM l WHERE starts IS NOT NULL AND ends IS NOT NULL
+  WINDOW w AS (PARTITION BY ticket_no ORDER BY starts, flight_id, fare_conditions, amount)
+), numbered AS (SELECT *, count(*) FILTER (WHERE NOT onward) OVER (PARTITION BY ticket_no ORDER BY nth) AS journey FROM lined),
+journeys AS (
+  SELECT arg_min(departure_airport, nth) AS a, arg_max(arrival_airport, nth) AS b, count(*) AS legs, sum(amount) AS amount
+  FROM numbered GROUP BY ticket_no, journey
+)
+SELECT a AS origin_airport, b AS destination_airport, count(*) AS journeys, count(*) FILTER (WHERE legs = 1) AS direct_journeys,
+       CAST(sum(amount) AS BIGINT) AS revenue
+FROM journeys GROUP BY 1, 2
+"""

@@ -34,6 +34,7 @@ from aerolytics.plans import (
     passengers,
     planning,
     revenue,
+    schedule,
 )
 from aerolytics import __version__
 from aerolytics.operators.facts import LEG_COLUMNS, PASS_COLUMNS
@@ -105,6 +106,12 @@ REPORT_STEPS: tuple[tuple[str, Job], ...] = (
     ("double_booked_passengers", passengers.double_booked_passengers),
     ("passenger_segments", passengers.passenger_segments),
     ("dashboard_leg_table", dashboard.dashboard_leg_table),
+    ("booking_class_mix_by_lead_time", demand.booking_class_mix_by_lead_time),
+    ("route_fare_curve", demand.route_fare_curve),
+    ("market_demand", demand.market_demand),
+    ("dashboard_cube", dashboard.dashboard_cube),
+    ("fleet_size_needed", schedule.fleet_size_needed),
+    ("delay_by_congestion", schedule.delay_by_congestion),
     ("tickets_by_weekday", demand.tickets_by_weekday),
     ("booking_size_distribution", demand.booking_size_distribution),
     ("booking_lead_time", demand.booking_lead_time),

@@ -83,3 +83,19 @@ def resumable(spark: SparkSession, folder: str) -> tuple[str, bool]:
             return f"{folder}/{attempt}", True
         attempt += 1
     return f"{folder}/{attempt}", False
+
+
+def table_versions(spark: SparkSession, folder: str) -> tuple[str | None, str]:
+    """The newest complete version of the table in ``folder``, if any, and where the next one goes.
+
+    Versions are numbered sub-folders. One that a stopped job left behind is never complete,
+    stays untouched and counts as taken.
+    """
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path_of(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    current, version = None, 0
+    while files.exists(path_of(f"{folder}/{version}")):
+        if files.exists(path_of(f"{folder}/{version}/_SUCCESS")):
+            current = f"{folder}/{version}"
+        version += 1
+    return current, f"{folder}/{version}"

@@ -12,6 +12,7 @@ from aerolytics.plans import (
     passengers,
     planning,
     revenue,
+    schedule,
     tables,
 )
 from aerolytics.streaming import jobs as streams
@@ -85,6 +86,12 @@ CHECKED = {
     "passenger_segments": (passengers.passenger_segments, passengers.PASSENGER_SEGMENTS_SQL),
     "repair_airport_codes": (cleaning.repair_airport_codes, cleaning.REPAIR_AIRPORT_CODES_SQL),
     "dashboard_leg_table": (dashboard.dashboard_leg_table, dashboard.DASHBOARD_LEG_TABLE_SQL),
+    "booking_class_mix_by_lead_time": (demand.booking_class_mix_by_lead_time, demand.BOOKING_CLASS_MIX_BY_LEAD_TIME_SQL),
+    "route_fare_curve": (demand.route_fare_curve, demand.ROUTE_FARE_CURVE_SQL),
+    "market_demand": (demand.market_demand, demand.MARKET_DEMAND_SQL),
+    "dashboard_cube": (dashboard.dashboard_cube, dashboard.DASHBOARD_CUBE_SQL),
+    "fleet_size_needed": (schedule.fleet_size_needed, schedule.FLEET_SIZE_NEEDED_SQL),
+    "delay_by_congestion": (schedule.delay_by_congestion, schedule.DELAY_BY_CONGESTION_SQL),
     "surplus_rows": (audit.surplus_rows, audit.SURPLUS_ROWS_SQL),
     "preview_tables": (audit.preview_tables, audit.PREVIEW_TABLES_SQL),
     "service_on_time_rate": (network.service_on_time_rate, network.SERVICE_ON_TIME_RATE_SQL),
