@@ -5,7 +5,7 @@ stands unchanged in the other, and not far from its own place. So each line is f
 its segments and looked up by the few substrings of its own that can match a segment of a
 line of its length or slightly less. Digits tell readings, dates and prices apart, so only
 lines with the same digits are compared. Where many different lines share a segment, those
-whose characters differ too much are told apart by 64 bits each. What is left is compared by
+whose characters and pairs of characters differ too much are told apart by a few bits each. What is left is compared by
 a banded bit-parallel edit distance.
 
 Lines that edits connect, directly or through others, form a class. Its first line in the
@@ -31,6 +31,8 @@ from aerolytics.llm.text import among, identified, same_row, small_or_not, small
 
 #: The most edits that a repeated line may have, and the characters that a line has for each edit.
 EDITS, PER_EDIT = 2, 12
+#: How many bits of ``parities`` an edit can turn.
+TURNED = 6
 
 
 def allowed(size: int, edits: int) -> int:
@@ -101,12 +103,15 @@ def segment_keys(line: str, edits: int) -> set[int]:
     return {xxhash.xxh3_64_intdigest(line[a:b] + same, segment) for a, b, segment in _parts(len(line), edits)}
 
 
-def parities(line: str) -> int:
-    """64 bits that tell which characters a line has an odd number of. An edit turns two at most."""
-    bits = 0
-    for c in set(line):
-        bits ^= (line.count(c) & 1) << (ord(c) & 63)
-    return bits
+def parities(line: str) -> np.ndarray:
+    """Five longs whose bits tell which characters and pairs of neighbours stand an odd number of times.
+
+    An edit turns at most two bits of characters and four bits of pairs.
+    """
+    codes = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), "uint32")
+    pairs = (codes[:-1] * np.uint32(2654435761) ^ codes[1:] * np.uint32(2246822519)) >> 13
+    odd = [np.bincount(codes & 63, minlength=64) & 1, np.bincount(pairs & 255, minlength=256) & 1]
+    return np.packbits(np.concatenate(odd).astype("uint8")).view("int64")
 
 
 def _lines(text: Column) -> Column:
@@ -154,12 +159,12 @@ def near_lines(docs: DataFrame, edits: int = EDITS, id_col: str = "doc_id", text
     def marked(of: DataFrame) -> DataFrame:
         def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                own = np.array([parities(line) for line in batch.column("line").to_pylist()], "uint64").view("int64")
-                yield pa.RecordBatch.from_pydict({"node": batch.column("node"), "marks": pa.array(own)})
+                own = [parities(line) for line in batch.column("line").to_pylist()]
+                yield pa.RecordBatch.from_pydict({"node": batch.column("node"), "marks": pa.array(own, pa.list_(pa.int64()))})
 
         of = stored(of)
-        return of.join(texts_of(of).mapInArrow(marks, "node long, marks long"), "node").withColumns(
-            {"marks": F.array("marks"), "room": F.lit(edits)})
+        return of.join(texts_of(of).mapInArrow(marks, "node long, marks array<long>"), "node").withColumn(
+            "room", F.lit(TURNED * edits / 2))
 
     def linked(pairs: DataFrame) -> DataFrame:
         def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

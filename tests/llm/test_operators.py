@@ -122,7 +122,7 @@ def test_edit_distance_and_segments():
             if near and len(b) > most:
                 assert lines.segment_keys(x, most) & lines.segment_keys(y, most)
             if near:
-                assert (lines.parities(a) ^ lines.parities(b)).bit_count() <= 2 * most
+                assert sum(x.bit_count() for x in (lines.parities(a) ^ lines.parities(b)).view("uint64").tolist()) <= lines.TURNED * most
 
 
 def test_near_lines(spark):
