@@ -3,7 +3,9 @@
 Documents with equal sets are one node. Two sets that overlap enough share a shingle among
 the first fifth of each, in any one order of all shingles, and differ in size by a quarter
 at most. So nodes meet in tiles, one for each such shingle and size band. Shingles that many
-documents share come last in the order, which keeps common passages from filling tiles.
+documents share come late in the order, which keeps common passages from filling tiles. How
+common they are is counted by the first bits of their hashes, in a table whose size does not
+grow with the corpus: shingles that share a counter raise all counters alike.
 
 Pairs in a tile are compared by bitmaps first. A bit tells whether an odd number of shingles
 hash to it, so every bit in which two differ stands for a shingle in only one of the sets,
@@ -27,8 +29,8 @@ from aerolytics.llm.text import among, identified, same_row, small_or_not, small
 
 #: Words of a shingle, and the overlap in percent from which two sets link.
 SHINGLE, PERCENT = 5, 80
-#: A shingle is common from this share of all documents on, and from this many at least.
-COMMON_SHARE, COMMON_LEAST = 0.0001, 20
+#: Bits of a hash that choose a shingle's counter, and how many counters travel in one row.
+_COUNTER_BITS, _IN_ROW = 20, 1 << 12
 _BITS = 512
 
 
@@ -58,31 +60,33 @@ def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "n": pa.array(size, pa.int64()), "bits": pa.array(bits, pa.list_(pa.int64()))})
 
 
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    """The counter of every shingle."""
+    return (shingles >> np.uint64(64 - _COUNTER_BITS)).astype("int64")
+
+
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many of the texts at hand have each shingle."""
+    """The counters for the texts at hand, in rows of ``_IN_ROW``."""
+    counts = np.zeros(1 << _COUNTER_BITS, "int32")
     for batch in hashing.parts(batches):
-        shingles, n = np.unique(np.concatenate(list(_sets(batch))), return_counts=True)
-        yield pa.RecordBatch.from_pydict({"shingle": pa.array(shingles.view("int64")), "n": pa.array(n)})
+        counts += np.bincount(_counter(np.concatenate(list(_sets(batch)))), minlength=len(counts)).astype("int32")
+    rows = [row.tobytes() for row in counts.reshape(-1, _IN_ROW)]
+    yield pa.RecordBatch.from_pydict({"place": pa.array(range(len(rows)), pa.int64()), "counts": pa.array(rows, pa.binary())})
 
 
-class Order:
-    """One order of all shingles: by how common they are, then by hash.
+def _total(rows: pa.Table) -> pa.Table:
+    """The sum of rows of counters for the same place."""
+    total = sum(np.frombuffer(row.as_py(), "int32").astype("int64") for row in rows.column("counts"))
+    return pa.table({"place": rows.column("place")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
-    ``shingles``, sorted, are those that ``counts`` of the sets have; all others are rarer.
-    Sets that link meet in any order. This one decides in how large tiles.
-    """
 
-    def __init__(self, shingles: np.ndarray, counts: np.ndarray) -> None:
-        self.shingles, self.levels = shingles, np.log2(counts).astype("int64")
+def _firsts(own: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Those shingles of a sorted set of which it shares one with every set it links to.
 
-    def firsts(self, own: np.ndarray) -> np.ndarray:
-        """Those shingles of a sorted set of which it shares one with every set it links to."""
-        own = own.view("int64")
-        level = np.zeros(len(own), "int64")
-        if len(self.shingles):
-            at = np.minimum(np.searchsorted(self.shingles, own), len(self.shingles) - 1)
-            level = np.where(self.shingles[at] == own, self.levels[at], 0)
-        return own[np.argsort(level, kind="stable")[:len(own) * (100 - PERCENT) // 100 + 1]]
+    Sets that link meet in any one order of all shingles. This one, by ``counts`` and then by
+    hash, decides in how large tiles.
+    """
+    return own[np.argsort(counts[_counter(own)], kind="stable")[:len(own) * (100 - PERCENT) // 100 + 1]].view("int64")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -107,12 +111,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def texts(of: DataFrame) -> DataFrame:
         return rows.join(of, F.col("id").eqNullSafe(F.col("_id")) & (F.col("tag") == F.col("_tag"))).select("node", "text")
 
-    def firsts(order: Order, known: Broadcast | None) -> DataFrame:
+    counted = texts(picked).select("text").mapInArrow(_counts, "place long, counts binary").groupBy("place").applyInArrow(
+        _total, "place long, counts binary").toArrow().sort_by("place")
+    counts = docs.sparkSession.sparkContext.broadcast(np.frombuffer(b"".join(counted.column("counts").to_pylist()), "int64"))
+
+    def firsts(known: Broadcast | None) -> DataFrame:
         """``shingle``, ``node``, ``n`` for the first shingles of every set, or the ``known`` of them."""
         def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in hashing.parts(batches):
                 sets = list(_sets(batch))
-                own = [order.firsts(x) for x in sets]
+                own = [_firsts(x, counts.value) for x in sets]
                 many, shingle = [len(x) for x in own], np.concatenate(own)
                 stay = among(shingle, known.value) if known else np.ones(len(shingle), bool)
                 yield pa.RecordBatch.from_pydict({
@@ -121,15 +129,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
         return texts(picked).mapInArrow(places, "shingle long, node long, n long")
 
-    least = max(COMMON_LEAST, int(COMMON_SHARE * sets.count()))
-    # Of shingles so common there are a few thousand for each in a text, at any size of the corpus.
-    common = (texts(picked).select("text").mapInArrow(_counts, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-              .where(F.col("n") >= least).toArrow().sort_by("shingle"))
-    order = Order(common.column("shingle").to_numpy(), common.column("n").to_numpy())
     # What is in one set only meets nothing.
-    repeated = stored(firsts(order, None).groupBy("shingle").count().where("count > 1"))
+    repeated = stored(firsts(None).groupBy("shingle").count().where("count > 1"))
     known = small_set(repeated.select("shingle"))
-    places = firsts(order, known)
+    places = firsts(known)
     if not known:
         places = places.join(repeated.select("shingle"), "shingle")
     # Sets that link differ by one band at most, so each also stands in the next band's tile.

@@ -1,5 +1,7 @@
 """Which row of a group of near copies stays, with missing and repeated ids."""
 
+import pyarrow as pa
+
 from aerolytics.llm import near_duplicates
 
 
@@ -15,3 +17,11 @@ def test_one_row_of_each_group_stays(spark):
     assert len(twins) == 1 and twins[0][0] == 3 and twins[0][2] == "x"
     assert sorted(map(str, set(left) - set(twins))) == sorted(map(str, [rows[0], rows[2], rows[4], rows[8], rows[10], rows[11]]))
     assert len(left) == 7
+
+
+def test_counts_of_shingles_do_not_grow_with_the_texts():
+    def rows(texts):
+        batch = pa.RecordBatch.from_pydict({"text": [" ".join(f"w{i}x{j}" for j in range(300)) for i in range(texts)]})
+        return sum(counted.num_rows for counted in near_duplicates._counts(iter([batch])))
+
+    assert rows(1) == rows(100)
