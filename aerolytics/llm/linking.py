@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from aerolytics.llm.text import stored
 
+#: Each node knows so many of its keys, the smallest.
+_LEAST = 32
+
 
 def components(links: DataFrame) -> DataFrame:
     """``node``, ``class`` of every node of the links ``a``, ``b``; a class is its smallest node.
@@ -63,10 +66,15 @@ def classes(keys: DataFrame, linked: Callable[[DataFrame], DataFrame], marked: C
     same = [F.count("*").alias("n"), *[F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"h{i}") for i in range(2)]]
     apart = (placed.groupBy("key").agg(F.min("class").alias("x"), F.max("class").alias("y"), *same).where("x <> y")
              .groupBy("n", "h0", "h1").agg(F.min("key").alias("key")).select("key"))
-    placed = stored(marked(placed.join(apart, "key")))
-    side = lambda name: placed.select("key", *[F.col(c).alias(f"{c}_{name}") for c in ("node", "class", "marks", "room")])
+    placed = stored(placed.join(apart, "key"))
+    least = placed.groupBy("node").agg(F.slice(F.sort_array(F.collect_set("key")), 1, _LEAST).alias("least"))
+    placed = stored(marked(placed.join(least, "node")))
+    side = lambda name: placed.select("key", *[F.col(c).alias(f"{c}_{name}") for c in ("node", "class", "marks", "room", "least")])
+    # A pair that meets under several keys is compared under the first that both know, if there is one.
+    first = F.coalesce(F.array_min(F.array_intersect("least_x", "least_y")), "key")
     pairs = (side("x").join(side("y"), "key").where(F.col("class_x") < F.col("class_y"))
              .where(differing("marks_x", "marks_y") <= F.col("room_x") + F.col("room_y") + 1e-6)
+             .where(F.col("key") <= first)
              .select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b")).distinct()
              .join(stars, ["a", "b"], "left_anti"))
     more = stored(linked(pairs))
@@ -74,5 +82,15 @@ def classes(keys: DataFrame, linked: Callable[[DataFrame], DataFrame], marked: C
 
 
 def differing(x: str, y: str) -> Column:
-    """The number of bits in which two arrays of longs differ."""
-    return F.aggregate(F.zip_with(x, y, lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, n: total + n)
+    """The number of bits in which two bitmaps, arrays of longs, differ.
+
+    One of them may be twice as long; its halves are then laid over each other, as a bitmap
+    of half the length would have both bits in one place.
+    """
+    xor = lambda a, b: F.zip_with(a, b, lambda i, j: i.bitwiseXOR(j))
+
+    def folded(of: str, other: str) -> Column:
+        half = F.size(other)
+        return F.when(F.size(of) > half, xor(F.slice(of, 1, half), F.slice(of, half + 1, half))).otherwise(F.col(of))
+
+    return F.aggregate(xor(folded(x, y), folded(y, x)), F.lit(0), lambda total, n: total + F.bit_count(n))

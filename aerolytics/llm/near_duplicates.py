@@ -9,7 +9,7 @@ grow with the corpus: shingles that share a counter raise all counters alike.
 
 Pairs in a tile are compared by bitmaps first. A bit tells whether an odd number of shingles
 hash to it, so every bit in which two differ stands for a shingle in only one of the sets,
-which bounds the overlap from above. What passes is decided
+which bounds the overlap from above. Larger sets have longer bitmaps. What passes is decided
 by intersecting the sets themselves.
 """
 
@@ -31,6 +31,7 @@ from aerolytics.llm.text import among, identified, same_row, small_or_not, small
 SHINGLE, PERCENT = 5, 80
 #: Bits of a hash that choose a shingle's counter, and how many counters travel in one row.
 _COUNTER_BITS, _IN_ROW = 20, 1 << 12
+#: Bits of the smallest bitmap.
 _BITS = 512
 
 
@@ -53,7 +54,9 @@ def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own in _sets(batch):
             node.append(int(np.bitwise_xor.reduce(hashing.mix(own)).view("int64")) if len(own) else None)
             size.append(len(own))
-            odd = np.bincount((own % np.uint64(_BITS)).astype("int64"), minlength=_BITS) & 1
+            # At least one bit for each shingle; powers of two, so that a longer bitmap folds into a shorter one.
+            width = max(_BITS, 1 << max(0, len(own) - 1).bit_length())
+            odd = np.bincount((own % np.uint64(width)).astype("int64"), minlength=width) & 1
             bits.append(np.packbits(odd.astype("uint8")).view("int64").tolist())
         yield pa.RecordBatch.from_pydict({
             "id": batch.column("id"), "tag": batch.column("tag"), "node": pa.array(node, pa.int64()),

@@ -3,6 +3,7 @@
 import pyarrow as pa
 
 from aerolytics.llm import near_duplicates
+from aerolytics.llm.linking import differing
 
 
 def test_one_row_of_each_group_stays(spark):
@@ -25,3 +26,16 @@ def test_counts_of_shingles_do_not_grow_with_the_texts():
         return sum(counted.num_rows for counted in near_duplicates._counts(iter([batch])))
 
     assert rows(1) == rows(100)
+
+
+def test_bitmaps_of_two_lengths_are_compared(spark):
+    rows = [([1, 2, 4, 8], [5, 10]), ([5, 10], [1, 2, 4, 8]), ([5, 11], [1, 2, 4, 8]), ([1, 2], [3, 2])]
+    found = spark.createDataFrame(rows, "x array<long>, y array<long>").select(differing("x", "y")).collect()
+    assert [r[0] for r in found] == [0, 0, 1, 1]
+
+
+def test_sets_with_bitmaps_of_two_lengths_link(spark):
+    words = [f"w{i}" for i in range(560)]
+    rows = [(1, " ".join(words[:505])), (2, " ".join(words[:530])), (3, " ".join(words[300:]))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.id: r.component_id for r in found} == {1: 1, 2: 1, 3: 3}
