@@ -54,7 +54,7 @@ def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     return up[:n], down[:n]
 
 
-def _runs(items: np.ndarray, base: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def runs(items: np.ndarray, base: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The hash of the items from each of ``starts`` up to each of ``ends``."""
     up, down = _powers(base, len(items) + 1)
     sums = np.zeros(len(items) + 1, "uint64")
@@ -83,7 +83,7 @@ def words(texts: pa.StringArray, fold_case: bool = False) -> tuple[np.ndarray, n
     cut[offsets] = True
     starts = np.flatnonzero(~space[1:] & (space[:-1] | cut))
     ends = np.flatnonzero(~space[:-1] & (space[1:] | cut))
-    return _runs(table[data], _BYTE_BASE, starts, ends), np.searchsorted(starts, offsets)
+    return runs(table[data], _BYTE_BASE, starts, ends), np.searchsorted(starts, offsets)
 
 
 def windows(hashes: np.ndarray, bounds: np.ndarray, width: int, base: int = WORD_BASES[0]) -> tuple[np.ndarray, np.ndarray]:
@@ -91,4 +91,4 @@ def windows(hashes: np.ndarray, bounds: np.ndarray, width: int, base: int = WORD
     starts = np.arange(max(0, len(hashes) - width + 1))
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[:len(starts)]
     starts = starts[starts + width <= bounds[text + 1]]
-    return _runs(hashes, base, starts, starts + width), starts
+    return runs(hashes, base, starts, starts + width), starts

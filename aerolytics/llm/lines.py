@@ -15,17 +15,18 @@ too far from what stays and goes only where it repeats word for word.
 
 from __future__ import annotations
 
+import os
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerolytics.llm import hashing
 from aerolytics.llm.linking import classes
 from aerolytics.llm.text import among, identified, same_row, small_or_not, small_set, stored
 
@@ -49,8 +50,11 @@ def within(a: str, b: str, edits: int) -> bool:
     """Whether ``edits`` insertions, deletions and replacements turn ``a`` into ``b``.
 
     One machine word holds the differences along a band of the distance table: column by
-    column it moves down the diagonal, then along the last row.
+    column it moves down the diagonal, then along the last row. What both lines begin with
+    needs no edits.
     """
+    alike = len(os.path.commonprefix([a, b]))
+    a, b = a[alike:], b[alike:]
     if len(a) < len(b):
         a, b = b, a
     n, m = len(a), len(b)
@@ -80,8 +84,8 @@ def within(a: str, b: str, edits: int) -> bool:
 
 
 @lru_cache(1 << 14)
-def _parts(size: int, edits: int) -> list[tuple[int, int, int]]:
-    """Where a line of ``size`` characters is looked at: from, to, and which segment that is."""
+def _parts(size: int, edits: int) -> np.ndarray:
+    """Where a line of ``size`` characters is looked at: rows of from, to, and which segment that is."""
     parts = []
     for length in range(size - edits, size + 1):
         shorter, most = size - length, allowed(length, edits)
@@ -94,13 +98,36 @@ def _parts(size: int, edits: int) -> list[tuple[int, int, int]]:
             high = min(size - (end - start), start + i, start + shorter + (most - i))
             parts += [(at, at + end - start, length * (edits + 1) + i) for at in range(low, high + 1)]
             start = end
-    return parts
+    return np.array(parts, "int64").reshape(-1, 3)
+
+
+@lru_cache(1)
+def _is_digit() -> np.ndarray:
+    """Whether each code point is a digit."""
+    return np.fromiter((chr(code).isdigit() for code in range(sys.maxunicode + 1)), bool)
+
+
+def keys_of_lines(lines: list[str], edits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys under which lines are filed and by which they look for others, and how many each line has.
+
+    A key is a hash of a segment, of which segment it is and of all digits of the line.
+    """
+    codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), "uint32")
+    bounds = np.cumsum([0, *map(len, lines)])
+    digit = np.flatnonzero(_is_digit()[codes])
+    cuts = np.searchsorted(digit, bounds)
+    same = hashing.runs(codes[digit], hashing.WORD_BASES[1], cuts[:-1], cuts[1:])
+    parts = [_parts(len(line), edits) for line in lines]
+    many = [len(own) for own in parts]
+    start, end, segment = np.concatenate(parts).T
+    first = np.repeat(bounds[:-1], many)
+    found = hashing.runs(codes, hashing.WORD_BASES[0], first + start, first + end)
+    return hashing.mix(found + hashing.mix(np.repeat(same, many) + segment.astype("uint64"))).view("int64"), np.array(many)
 
 
 def segment_keys(line: str, edits: int) -> set[int]:
-    """The keys under which a line is filed and those by which it looks for others."""
-    same = digits(line)
-    return {xxhash.xxh3_64_intdigest(line[a:b] + same, segment) for a, b, segment in _parts(len(line), edits)}
+    """The different keys of one line."""
+    return set(keys_of_lines([line], edits)[0].tolist())
 
 
 def parities(line: str) -> np.ndarray:
@@ -135,11 +162,10 @@ def near_lines(docs: DataFrame, edits: int = EDITS, id_col: str = "doc_id", text
 
     def keyed(known: Broadcast | None) -> DataFrame:
         def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                lines = dict(zip(batch.column("node").to_pylist(), batch.column("line").to_pylist(), strict=True))
-                sets = [segment_keys(line, edits) for line in lines.values()]
-                key = np.fromiter(chain.from_iterable(sets), "uint64").view("int64")
-                of = np.repeat(np.fromiter(lines, "int64"), [len(own) for own in sets])
+            different = (batch.take(pa.array(np.unique(batch.column("node"), return_index=True)[1])) for batch in batches)
+            for batch in hashing.parts(different, "line"):
+                key, many = keys_of_lines(batch.column("line").to_pylist(), edits)
+                of = np.repeat(batch.column("node").to_numpy(), many)
                 if known:
                     stay = among(key, known.value)
                     key, of = key[stay], of[stay]

@@ -5,6 +5,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 
 from aerolytics.llm import exact_dedup, licenses, lines, linking, mixing, near_duplicates, packing, passages, personal_data, quality, urls
@@ -125,6 +126,16 @@ def test_edit_distance_and_segments():
                 assert sum(x.bit_count() for x in (lines.parities(a) ^ lines.parities(b)).view("uint64").tolist()) <= lines.TURNED * most
 
 
+def test_keys_of_many_lines_at_once():
+    # Made-up lines with digits of several scripts.
+    texts = ["on 12 May a line of text", "on 13 May a line of text", "short", "\u0663 \u00b2 und l\u00e4nger als zw\u00f6lf", "on 12 May a line of test"]
+    keys, many = lines.keys_of_lines(texts, 2)
+    ends = np.cumsum(many)
+    found = [set(keys[end - n:end].tolist()) for end, n in zip(ends, many, strict=True)]
+    assert found == [lines.segment_keys(text, 2) for text in texts]
+    assert found[0] & found[4] and not found[0] & found[1] and not found[2]
+
+
 def test_near_lines(spark):
     long = "a line that is long enough to compare"
     rows = [(1, f"{long}\nshort"), (2, f"new words here and a few more of them\n{long}!\nshort"), (3, long), (4, None)]
