@@ -21,7 +21,7 @@ _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
 #: Bytes of text that are hashed at once; the arithmetic takes about fifty times as much memory.
-AT_ONCE = 1 << 20
+AT_ONCE = 1 << 18
 
 
 def parts(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:

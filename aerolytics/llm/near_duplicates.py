@@ -72,7 +72,7 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The counters for the texts at hand, in rows of ``_IN_ROW``."""
     counts = np.zeros(1 << _COUNTER_BITS, "int32")
     for batch in hashing.parts(batches):
-        counts += np.bincount(_counter(np.concatenate(list(_sets(batch)))), minlength=len(counts)).astype("int32")
+        np.add.at(counts, _counter(np.concatenate(list(_sets(batch)))), 1)
     rows = [row.tobytes() for row in counts.reshape(-1, _IN_ROW)]
     yield pa.RecordBatch.from_pydict({"place": pa.array(range(len(rows)), pa.int64()), "counts": pa.array(rows, pa.binary())})
 
