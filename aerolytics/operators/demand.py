@@ -173,7 +173,8 @@ def route_fare_curve(bookings: DataFrame, tickets: DataFrame, legs: DataFrame, f
     """Average fare per route and class by whole days between purchase and departure.
 
     Legs sold in the same second for the same flight and class are added up before flights
-    are joined.
+    are joined. Only flights are held in memory for that join, not the legs, as one flight may
+    have a large share of them.
     """
     booked = tickets.select("ticket_no", "book_ref").join(
         bookings.select("book_ref", wall_clock("book_date").alias("booked")).where("booked is not null"), "book_ref")
@@ -181,7 +182,8 @@ def route_fare_curve(bookings: DataFrame, tickets: DataFrame, legs: DataFrame, f
             .groupBy("flight_id", F.col("fare_conditions").alias("booking_class"), "booked")
             .agg(F.count("*").alias("legs"), F.sum("amount").alias("amount")))
     route = ["departure_airport", "arrival_airport"]
-    return (sold.join(flights.select("flight_id", *route, wall_clock("scheduled_departure").alias("leaves")), "flight_id")
+    leaves = flights.select("flight_id", *route, wall_clock("scheduled_departure").alias("leaves")).hint("shuffle_hash")
+    return (sold.join(leaves, "flight_id")
             .groupBy(*route, "booking_class", _lead_days("leaves")).agg(F.sum("legs").alias("legs"), F.sum("amount").alias("amount"))
             .where("lead_days is not null").withColumn("avg_amount", ratio_round("amount", "legs")).drop("amount"))
 

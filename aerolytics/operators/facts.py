@@ -31,9 +31,11 @@ def legs_by_ticket(legs: DataFrame) -> DataFrame:
     """Distinct sold legs, partitioned by ticket.
 
     A ticket has few legs, so this spreads as well as ``distinct_legs``, and a join or
-    grouping by ticket that follows needs no second shuffle.
+    grouping by ticket that follows needs no second shuffle. Naming the number of partitions
+    keeps Spark from merging them, as the steps that follow hold a partition several times.
     """
-    return legs.select(*LEG_COLUMNS).repartition("ticket_no").distinct()
+    parts = int(legs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return legs.select(*LEG_COLUMNS).repartition(parts, "ticket_no").distinct()
 
 
 def distinct_passes(passes: DataFrame) -> DataFrame:

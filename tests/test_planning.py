@@ -174,3 +174,11 @@ def test_legs_are_shuffled_once_before_bookings(spark, sf001):
         scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "fare_conditions" in line)
         join = max(i for i, line in enumerate(lines[:scan]) if "Join" in line)
         assert sum("Exchange hashpartitioning" in line for line in lines[join:scan]) == 1
+
+
+def test_legs_by_ticket_keep_their_partitions(spark):
+    from aerolytics.operators.facts import legs_by_ticket
+
+    legs = spark.range(100).selectExpr("cast(id as string) as ticket_no", "1L as flight_id", "'Economy' as fare_conditions", "5 as amount")
+    parts = legs_by_ticket(legs.union(legs))
+    assert parts.count() == 100 and parts.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
