@@ -55,6 +55,24 @@ def test_refresh_resumes_and_matches_direct_runs(spark, odd, scratch):
                                                          key=str)
 
 
+def test_reports_of_a_refresh_share_the_totals_per_flight(spark, odd, scratch):
+    from aerolytics.plans import refresh, revenue
+
+    plans = []
+
+    def job(session, data_dir):
+        out = revenue.aircraft_revenue(session, data_dir)
+        plans.append(out._jdf.queryExecution().withCachedData().toString())
+        return out
+
+    run = refresh.analysis_refresh(spark, odd, scratch, steps=(("first", job), ("second", job))).collect()
+    assert len(plans) == 2 and all("InMemoryRelation" in plan for plan in plans)
+    direct = revenue.aircraft_revenue(spark, odd)
+    assert "InMemoryRelation" not in direct._jdf.queryExecution().withCachedData().toString()
+    for row in run:
+        assert sorted(map(str, spark.read.parquet(row.path).collect())) == sorted(map(str, direct.collect()))
+
+
 def test_refresh_runs_again_once_a_table_has_changed(spark, odd, scratch):
     from aerolytics.plans import refresh, revenue
     from aerolytics.schemas import TABLE_NAMES
