@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerolytics.llm import hashing
 from aerolytics.llm.text import stored, text_of
 
 #: How the byte-level vocabulary splits a text before it merges bytes.
@@ -26,7 +27,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: The text that is a token of its own, with the id after those of the vocabulary.
 MARKER = "<|endoftext|>"
 #: Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 #: Fillings that the search for a better plan looks at.
 EFFORT = 20_000
 
@@ -76,7 +77,8 @@ def _pieces(docs: DataFrame, ranks_file: str, size: int, with_ids: bool) -> Data
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, seen = WordIds(ranks_file), TaskContext.get().partitionId(), np.zeros(size + 1, "int64")
-        for batch in batches:
+        # The ids of few texts at a time keep what a task holds small.
+        for batch in hashing.parts(batches):
             rows: list[list] = [[] for _ in range(8 + with_ids)]
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 ids = encode(text) + bytes(4)
@@ -274,20 +276,19 @@ def packed(docs: DataFrame, ranks_file: str | None = None, size: int = 2048, id_
         sequence += times
     table = {x: np.array(rows).T for x, rows in slots.items()}
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length, nth = (batch.column(c).to_numpy() for c in ("length", "nth"))
-            at, offset = np.empty(len(nth), "int64"), np.empty(len(nth), "int64")
-            for x in np.unique(length):
-                own = length == x
-                first, sequences, offsets = table[int(x)]
-                k = np.searchsorted(first, nth[own], "right") - 1
-                at[own], offset[own] = sequences[k] + nth[own] - first[k], offsets[k]
-            keep = batch.select([c for c in batch.schema.names if c not in ("nth", "part")])
-            yield keep.append_column("sequence_id", pa.array(at)).append_column("offset", pa.array(offset))
+    # Only lengths and numbers leave the JVM; the token ids, by far the most bytes, stay there.
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(length: pa.Array, nth: pa.Array) -> pa.Array:
+        length, nth = length.to_numpy(zero_copy_only=False), nth.to_numpy(zero_copy_only=False)
+        at, offset = np.empty(len(nth), "int64"), np.empty(len(nth), "int64")
+        for x in np.unique(length):
+            own = length == x
+            first, sequences, offsets = table[int(x)]
+            k = np.searchsorted(first, nth[own], "right") - 1
+            at[own], offset[own] = sequences[k] + nth[own] - first[k], offsets[k]
+        return pa.StructArray.from_arrays([pa.array(at), pa.array(offset)], ["sequence_id", "offset"])
 
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     earlier = per_part.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
-    numbered = pieces.join(earlier, ["length", "part"]).withColumn("nth", F.col("nth") + F.col("earlier")).select(*pieces.columns)
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in numbered.schema if f.name not in ("nth", "part"))
-    return numbered.mapInArrow(place, fields + ", sequence_id long, offset long")
+    placed = pieces.join(earlier, ["length", "part"]).withColumn("place", place("length", F.col("nth") + F.col("earlier")))
+    return placed.select(*[c for c in pieces.columns if c not in ("nth", "part")], "place.*")

@@ -59,3 +59,11 @@ def test_markers_are_tokens_of_their_own():
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     for text in ("end <|endoftext|> start", "<|endoftext|>", "a<|endoftext|>b  <|endoftext|>\n", "x <|endoftext|><|endoftext|> y", "<|endoftext| >"):
         assert list(memoryview(ids_of(text)).cast("I")) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_token_ids_are_placed_without_leaving_the_jvm(spark):
+    docs = spark.createDataFrame([(i, f"text number {i}") for i in range(20)], "doc_id long, text string")
+    placed = packing.packed(docs, size=16, with_ids=True)
+    steps = [line for line in placed._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Arrow" in line]
+    assert len(steps) == 1 and "place(length" in steps[0] and "ids" not in steps[0].split("place(")[1].split(")")[0]
+    assert len({(row.sequence_id, row.offset) for row in placed.collect()}) == 20
