dashboard_leg_table: boarding passes are found without another shuffle of the wide legs

Symptom: dashboard_leg_table shuffled each leg three times, the last time with all columns of its flight, only to look up its boarding pass.
Evidence: At sf0.1 on three executors it shuffled 59 MB and took 1447 CPU seconds a GB. At ten times that, run locally, Spark's event log shows 588 MB shuffled, 238 MB of it by that last step.
Fix: Boarding passes are dealt to the same tasks as the legs, by flight and copy, before flights are joined. A window over ticket and flight then marks boarded legs.
Effect: at 1 GB of input CPU 1170 -> 885 s, shuffle 6.59 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.78 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 277 -> 243 MB; at 6 GB of input CPU 4741 -> 4073 s, shuffle 39.48 -> 23.79 GB, spill 0.00 -> 0.00 GB, read 11.42 -> 10.73 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 537 -> 621 MB; with hot keys, at 1 GB of input CPU 1107 -> 925 s, shuffle 6.57 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.77 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 277 -> 243 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolytics.functions.expressions import delay_minutes, english_name, wall_clock
@@ -20,7 +20,8 @@ def dashboard_leg_table(legs: DataFrame, tickets: DataFrame, bookings: DataFrame
 
     All joins are outer ones, so no leg drops out and the fares still add up to the total
     revenue. One flight can hold a large part of all legs. Each flight therefore stands in the
-    flight table ``spread`` times, and its legs are dealt over these copies by ticket.
+    flight table ``spread`` times, and its legs are dealt over these copies by ticket. Boarding
+    passes are dealt along with the legs, so legs need not move again to find theirs.
     """
     times = {c: wall_clock(c) for c in ("scheduled_departure", "actual_departure")}
     city = lambda role: airports.select(F.col("airport_code").alias(f"{role[0]}_airport"), english_name("city").alias(f"{role[1]}_city"))
@@ -31,15 +32,15 @@ def dashboard_leg_table(legs: DataFrame, tickets: DataFrame, bookings: DataFrame
              .join(aircrafts.select("aircraft_code", english_name("model").alias("english_flight_model")), "aircraft_code", "left")
              .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))))
     bought = tickets.join(bookings.select("book_ref", wall_clock("book_date").alias("book_date")), "book_ref", "left")
-    boarded = passes.select("ticket_no", "flight_id").distinct().withColumn("boarded", F.lit(True))
-    return (legs_by_ticket(legs).join(bought, "ticket_no", "left")
-            .withColumn("_copy", F.pmod(F.hash("ticket_no"), F.lit(spread)))
+    sold = legs_by_ticket(legs).join(bought, "ticket_no", "left").withColumn("_pass", F.lit(False))
+    boarded = passes.where("ticket_no is not null and flight_id is not null").select("ticket_no", "flight_id", F.lit(True).alias("_pass"))
+    return (sold.unionByName(boarded, allowMissingColumns=True)
+            .withColumn("_copy", F.pmod(F.hash("ticket_no"), F.lit(spread))).repartition("flight_id", "_copy")
+            .withColumn("boarded", F.max("_pass").over(Window.partitionBy("flight_id", "_copy", "ticket_no"))).where("not _pass")
             .join(known, ["flight_id", "_copy"], "left")
-            .join(boarded, ["ticket_no", "flight_id"], "left")
             .select("ticket_no", "flight_id", "book_ref", "passenger_id", "book_date", "flight_no", "status", "scheduled_departure",
                     "departure_airport", "arrival_airport", "origin_city", "destination_city", "english_flight_model",
-                    F.col("fare_conditions").alias("booking_class"), "amount", "departure_delay_minutes",
-                    F.coalesce("boarded", F.lit(False)).alias("boarded")))
+                    F.col("fare_conditions").alias("booking_class"), "amount", "departure_delay_minutes", "boarded"))
 
 
 def dashboard_cube(flights: DataFrame, legs: DataFrame) -> DataFrame:

@@ -166,6 +166,26 @@ def test_dashboard_keeps_every_leg_and_splits_the_busiest_flight(spark, sf001):
     assert shuffles and all("_copy" in s.split(")")[0] for s in shuffles)
 
 
+def test_dashboard_finds_boarding_passes_without_moving_legs_again(spark, sf001):
+    names = ("ticket_flights", "tickets", "bookings", "flights", "airports_data", "aircrafts_data", "boarding_passes")
+    plan = dashboard.dashboard_leg_table(*[read_table(spark, sf001, n) for n in names])._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line.split("hashpartitioning(")[1].split(")")[0] for line in plan.split("\n") if "Exchange hashpartitioning(" in line]
+    assert shuffles and not any("ticket_no" in s and "flight_id" in s for s in shuffles)
+
+
+def test_boarding_of_odd_legs(spark):
+    legs = [("T1", 1, "Economy", 10), ("T1", 1, "Business", 20), ("T1", 2, "Economy", 10), ("T2", 1, "Economy", 10), (None, 1, "Economy", 10),
+            ("T3", None, "Economy", 10), ("T4", 9, "Economy", 10)]
+    passes = [("T1", 1, 1, "1A"), ("T1", 1, 2, "1B"), (None, 1, 3, "1C"), ("T3", None, 4, "1D"), ("T4", 9, 5, "1E"), ("T5", 1, 6, "1F")]
+    rows = {"ticket_flights": legs * 2, "boarding_passes": passes * 2, "flights": [flight(1), flight(2)], "tickets": [("T1", "B1", "P1")],
+            "bookings": [], "airports_data": [], "aircrafts_data": []}
+    names = ("ticket_flights", "tickets", "bookings", "flights", "airports_data", "aircrafts_data", "boarding_passes")
+    got = dashboard.dashboard_leg_table(*[table(spark, n, rows[n]) for n in names]).collect()
+    boarded = {("T1", 1), ("T4", 9)}
+    assert sorted(map(str, [(r.ticket_no, r.flight_id, r.booking_class, r.amount, r.boarded) for r in got])) == sorted(
+        str((*leg, leg[:2] in boarded)) for leg in legs)
+
+
 def test_legs_are_shuffled_once_before_bookings(spark, sf001):
     for job in (revenue_jobs.monthly_class_sales, revenue_jobs.monthly_class_overview):
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
