market_demand: legs are put in order once for previous legs and for journey numbers

Symptom: market_demand shuffled 732 MB for 0.03 GB of tables, as finding the previous leg and numbering journeys each sorted all legs over the cluster anew.
Evidence: At ten times sf0.1 on three executors there were two range shuffles with a checkpoint each, three more of all legs, and one row per ticket shuffled to find tickets cut between partitions.
Fix: Numbering works on the partitions that balanced_lag made, each held by one task. Only the last row of a partition is passed on to the next one, in connection_times as well. Journeys are grouped without their ticket numbers.
Effect: at 1 GB of input CPU 1403 -> 858 s, shuffle 7.25 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 671 -> 336 MB; at 6 GB of input CPU 5387 -> 3770 s, shuffle 43.56 -> 19.91 GB, spill 0.85 -> 0.41 GB, read 1.54 -> 1.54 GB, longest task 20 -> 25 s, peak JVM execution memory of a task 2283 -> 2283 MB; with hot keys, at 1 GB of input CPU 1087 -> 875 s, shuffle 7.21 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 671 -> 430 MB.

@@ -200,15 +200,15 @@ def market_demand(legs: DataFrame, flights: DataFrame, layover: int = LAYOVER) -
     flown = flights.select("flight_id", "departure_airport", "arrival_airport", wall_clock("scheduled_departure").alias("starts"),
                            wall_clock("scheduled_arrival").alias("ends")).where("starts is not null and ends is not null")
     lined = balanced_lag(distinct_legs(legs).join(flown, "flight_id"), ["ticket_no"], order,
-                         ["departure_airport", "arrival_airport", "ends"])
+                         ["departure_airport", "arrival_airport", "ends"], part="part")
     onward = ((F.col("departure_airport") == F.col("prev_arrival_airport")) & (F.col("arrival_airport") != F.col("prev_departure_airport"))
               & seconds_between("prev_ends", "starts").between(0, layover))
-    at = F.struct("ticket_no", *order)
-    numbered = total_before(
-        lined.select(at.alias("at"), "departure_airport", "arrival_airport", "amount", (~F.coalesce(onward, F.lit(False))).cast("int").alias("first")),
-        "at", "first", "earlier")
+    numbered = total_before(lined.withColumn("first", (~F.coalesce(onward, F.lit(False))).cast("int")),
+                            ["ticket_no", *order], "first", "earlier", part="part")
+    # A journey has one first leg and one ticket.
     journeys = numbered.groupBy(F.col("earlier") + F.col("first")).agg(
-        F.min_by("departure_airport", "at").alias("origin_airport"), F.max_by("arrival_airport", "at").alias("destination_airport"),
+        F.max(F.when(F.col("first") == 1, F.col("departure_airport"))).alias("origin_airport"),
+        F.max_by("arrival_airport", F.struct(*order)).alias("destination_airport"),
         F.count("*").alias("legs"), F.sum("amount").alias("amount"))
     return (journeys.groupBy("origin_airport", "destination_airport")
             .agg(F.count("*").alias("journeys"), F.count_if(F.col("legs") == 1).alias("direct_journeys"), F.sum("amount").alias("revenue")))

@@ -85,7 +85,7 @@ def balanced_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str]
 
 
 def balanced_lag(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str],
-                 prefix: str = "prev_", partitions: int | None = None) -> DataFrame:
+                 prefix: str = "prev_", partitions: int | None = None, part: str | None = None) -> DataFrame:
     """``df`` plus ``prefix + c`` for each of ``cols``: that column of the previous row in
     the same ``keys`` group, in ``order`` (ascending, NULL first); NULL on a group's
     first row. ``order`` should make rows of a group distinct, or ties are broken
@@ -93,48 +93,43 @@ def balanced_lag(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols:
 
     Like ``balanced_row_number``, the rows are range-partitioned on the grouping and
     ordering columns together, so one huge group is split over many tasks in its sort
-    order. Each partition takes the previous row locally; the first row of a group in a
-    partition takes the group's last row from the nearest earlier partition holding it.
-    Only groups that span a partition boundary need that, at most one per boundary, so
-    the table of such tails is bounded by the partition count and is broadcast.
+    order. Each partition takes the previous row locally; its very first row may continue
+    the group that the partition before it ends with. One row per partition tells how each
+    ends, and this table is broadcast. ``part`` names a column that keeps the number of each
+    row's partition, for ``total_before``.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order_cols = [F.asc_nulls_first(c) for c in order]
     ranged = _ranged(df, keys, order, n)
-    local_w = Window.partitionBy("_pid", *keys).orderBy(*order_cols)
-    local = ranged.withColumn("_first", F.row_number().over(local_w) == 1)
+    local_w = Window.partitionBy("_pid", *keys).orderBy(*[F.asc_nulls_first(c) for c in order])
+    # One partition per task, which also serves later steps that work on ``_pid``.
+    local = ranged.repartitionById(n, "_pid").withColumn("_first", F.row_number().over(local_w) == 1)
     for c in cols:
         local = local.withColumn(prefix + c, F.lag(c).over(local_w))
-    tails = (ranged.groupBy("_pid", *keys)
-             .agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_tail")))
-    spanning = (tails.groupBy(*keys).agg(F.count("*").alias("_parts"))
-                .where(F.col("_parts") > 1).drop("_parts"))
-    before = Window.partitionBy(*keys).orderBy("_pid")
-    carried = (semi_on_keys(tails, spanning, keys)
-               .withColumn("_carried", F.lag("_tail").over(before))
-               .where(F.col("_carried").isNotNull())
-               .select("_pid", *keys, "_carried"))
-    joined = _join_on_group(local, carried, keys, "left")
-    for c in cols:
-        joined = joined.withColumn(
-            prefix + c,
-            F.when(F.col("_first"), F.col("_carried")[c]).otherwise(F.col(prefix + c)))
-    return joined.drop("_pid", "_first", "_carried")
+    group = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)])
+    ends = ranged.groupBy("_pid").agg(F.max_by(F.struct(group.alias("group"), F.struct(*cols).alias("row")), F.struct(*keys, *order)).alias("_end"))
+    carried = ends.select("_pid", F.lag("_end").over(Window.orderBy("_pid")).alias("_carried"))
+    continues = F.col("_first") & F.col("_carried.group").eqNullSafe(group)
+    joined = local.join(F.broadcast(carried), "_pid").withColumns(
+        {prefix + c: F.when(continues, F.col("_carried.row")[c]).otherwise(F.col(prefix + c)) for c in cols})
+    return (joined.withColumnRenamed("_pid", part) if part else joined.drop("_pid")).drop("_first", "_carried")
 
 
-def total_before(df: DataFrame, order: str, value: str, name: str, partitions: int | None = None) -> DataFrame:
+def total_before(df: DataFrame, order: str | Sequence[str], value: str, name: str, partitions: int | None = None,
+                 part: str | None = None) -> DataFrame:
     """``df`` plus ``name``: the sum of ``value`` over all rows with a smaller ``order``.
 
     The values of ``order`` are distinct and not missing. The rows are range-partitioned;
     each partition adds up its own rows and the totals of the partitions before it, of which
-    there is one row per partition.
+    there is one row per partition. Rows that ``balanced_lag`` has put in this order already
+    stay where they are; ``part`` is their column with the number of the partition.
     """
+    order = [order] if isinstance(order, str) else [*order]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = _ranged(df, [], [order], n)
+    ranged = df.withColumn("_pid", F.col(part)) if part else _ranged(df, [], order, n)
     before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
     totals = ranged.groupBy("_pid").agg(F.sum(value).alias("_sum"))
     offsets = totals.select("_pid", F.coalesce(F.sum("_sum").over(before(Window.orderBy("_pid"))), F.lit(0)).alias("_offset"))
-    local = F.coalesce(F.sum(value).over(before(Window.partitionBy("_pid").orderBy(order))), F.lit(0))
+    local = F.coalesce(F.sum(value).over(before(Window.partitionBy("_pid").orderBy(*order))), F.lit(0))
     return (ranged.withColumn("_local", local).join(F.broadcast(offsets), "_pid")
             .withColumn(name, F.col("_local") + F.col("_offset")).drop("_pid", "_local", "_offset"))

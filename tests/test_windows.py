@@ -3,10 +3,11 @@
 The rows are made up for the tests.
 """
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from aerolytics.operators.windows import balanced_lag, balanced_row_number
+from aerolytics.operators.windows import balanced_lag, balanced_row_number, total_before
 
 
 def _plain(df, keys, order):
@@ -60,3 +61,19 @@ def test_row_numbers_agree_across_many_parts_and_null_groups(spark):
     for parts in (16, 64):
         got = {(r.k, r.v): r.row_num for r in balanced_row_number(df, ["k"], ["v"], partitions=parts).collect()}
         assert got == want
+
+
+@pytest.mark.parametrize("parts", [1, 5, 40])
+def test_totals_stay_in_the_parts_of_the_previous_rows(spark, parts):
+    rows = [("HOT", i) for i in range(900)] + [(f"T{i % 90}", i) for i in range(300)] + [(None, i) for i in range(100)]
+    df = spark.createDataFrame(rows, "k string, v bigint")
+    lagged = balanced_lag(df, ["k"], ["v"], ["v"], partitions=parts, part="part").withColumn("first", F.col("prev_v").isNull().cast("int"))
+    numbered = total_before(lagged, ["k", "v"], "first", "earlier", part="part")
+    ordered, groups, want = sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", r[1])), set(), {}
+    for k, v in ordered:
+        want[k, v] = len(groups)
+        groups.add(k)
+    assert {(r.k, r.v): r.earlier for r in numbered.collect()} == want
+    # One shuffle puts every part into a task of its own; both steps work there.
+    plan = numbered._jdf.queryExecution().executedPlan().toString().split("Scan ExistingRDD")[0]
+    assert plan.count("- Exchange ") == 1
